@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from spokeflow.operators import coercion, dedup
 from spokeflow.schemas import CORE_COLUMNS, TRIPS_SCHEMA
-from spokeflow.session import dataset_key, job_dir
+from spokeflow.session import checkpointed, dataset_key, job_dir
 from spokeflow.sources import exports
 from spokeflow.sources.sinks import VersionedTable
 from spokeflow.sources.tables import Tables
@@ -57,9 +57,12 @@ class IngestPlan:
 
 
 def plan_ingest(landing: Landing) -> IngestPlan:
-    listing = exports.list_trip_files(landing.files)
-    encodings = exports.detect_file_encoding(landing.files, landing.lines)
-    header_map = exports.trip_header_map(landing.files, landing.lines, encodings)
+    """Build the ingest plan. The per-file tables (listing, encodings, header map; one
+    row per file or header cell) are checkpointed once, so the size checks before
+    their broadcasts and every later use read them back instead of re-scanning lines."""
+    listing = checkpointed(exports.list_trip_files(landing.files))
+    encodings = checkpointed(exports.detect_file_encoding(landing.files, landing.lines))
+    header_map = checkpointed(exports.trip_header_map(landing.files, landing.lines, encodings))
     csv_lines = exports.csv_data_lines(landing.files, landing.lines, encodings, header_map)
     parsed = csv_lines.where(~F.col("rejected")).select(
         "file_id", "line_no", "source_file", *exports._bound_columns(F.col("values"))
@@ -76,9 +79,9 @@ def file_load_report(landing: Landing, plan: IngestPlan | None = None) -> DataFr
     'empty' (header, no data rows) or 'loaded', with rows read and rows rejected."""
     files = landing.files
     if plan is None:
-        listing = exports.list_trip_files(files, fail_when_empty=False)
-        encodings = exports.detect_file_encoding(files, landing.lines)
-        header_map = exports.trip_header_map(files, landing.lines, encodings)
+        listing = checkpointed(exports.list_trip_files(files, fail_when_empty=False))
+        encodings = checkpointed(exports.detect_file_encoding(files, landing.lines))
+        header_map = checkpointed(exports.trip_header_map(files, landing.lines, encodings))
         csv_lines = exports.csv_data_lines(files, landing.lines, encodings, header_map)
     else:
         listing, header_map, csv_lines = plan.listing, plan.header_map, plan.csv_lines

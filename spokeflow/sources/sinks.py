@@ -8,7 +8,8 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
+
+from spokeflow.session import path_exists
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> DataFrame:
@@ -54,10 +55,10 @@ class VersionedTable:
         self.path = path.rstrip("/")
 
     def _commits(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(_COMMIT_SCHEMA).json(f"{self.path}/_commits")
-        except AnalysisException:
+        path = f"{self.path}/_commits"
+        if not path_exists(self.spark, path):
             return None
+        return self.spark.read.schema(_COMMIT_SCHEMA).json(path)
 
     def latest(self):
         """The latest commit record (a Row), or None before the first commit."""
