@@ -237,3 +237,29 @@ def run_models(spark: SparkSession, tables_dir: str) -> DataFrame:
             log.info("published %s %s with %d rows", kind, name, rows)
             report.append((name, kind, rows))
     return spark.createDataFrame(report, "name string, kind string, rows bigint")
+
+
+# Network analytics and forecasting.
+
+def route_graph_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from spokeflow.operators.graph import route_graph_components as components
+
+    return components(_core(spark, tables_dir))
+
+
+def station_flow_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from spokeflow.operators.graph import station_flow_rank as flow_rank
+
+    return flow_rank(_core(spark, tables_dir))
+
+
+def hourly_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecast the final fourteen days; the test error beside the baseline is logged."""
+    from spokeflow.operators.forecast import forecast_departures, forecast_report
+
+    dense = marts.station_hourly_dense(_station_hourly(spark, tables_dir))
+    predictions = forecast_departures(dense)
+    report = forecast_report(dense, predictions).first()
+    log.info("forecast over %d test rows: MAE %.4f, seasonal-mean baseline MAE %.4f",
+             report.test_rows, report.model_mae or 0.0, report.baseline_mae or 0.0)
+    return predictions
