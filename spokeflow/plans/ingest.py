@@ -60,6 +60,7 @@ def plan_ingest(landing: Landing) -> IngestPlan:
     """Build the ingest plan. The per-file tables (listing, encodings, header map; one
     row per file or header cell) are checkpointed once, so the size checks before
     their broadcasts and every later use read them back instead of re-scanning lines."""
+    exports.assume_files_small(landing.files)
     listing = checkpointed(exports.list_trip_files(landing.files))
     encodings = checkpointed(exports.detect_file_encoding(landing.files, landing.lines))
     header_map = checkpointed(exports.trip_header_map(landing.files, landing.lines, encodings))
@@ -79,6 +80,7 @@ def file_load_report(landing: Landing, plan: IngestPlan | None = None) -> DataFr
     'empty' (header, no data rows) or 'loaded', with rows read and rows rejected."""
     files = landing.files
     if plan is None:
+        exports.assume_files_small(files)
         listing = checkpointed(exports.list_trip_files(files, fail_when_empty=False))
         encodings = checkpointed(exports.detect_file_encoding(files, landing.lines))
         header_map = checkpointed(exports.trip_header_map(files, landing.lines, encodings))

@@ -53,9 +53,14 @@ def small_side(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFra
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint in the shared checkpoint folder."""
+    """Cut lineage with a reliable checkpoint in the shared checkpoint folder. The input
+    is persisted while the checkpoint is written, so it is computed once, not twice."""
     work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    df.persist()
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
 
 
 def dataset_key(tables_dir: str) -> str:

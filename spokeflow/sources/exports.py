@@ -27,6 +27,30 @@ _CSV_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 
 TEXT_ROW_COLUMNS = ["file_id", "line_no", "source_file"] + CORE_COLUMNS
 
+# Largest file count for which per-file tables (one row per file, or per header cell)
+# are broadcast without counting each of them again.
+MAX_BROADCAST_FILES = 200_000
+
+
+class _PerFile:
+    """Broadcast decision for per-file tables, made once from the file listing: every
+    such table has at most one row per file (a header map, one per header cell)."""
+
+    small: bool | None = None
+
+
+def assume_files_small(files: DataFrame) -> bool:
+    """Count the file listing once; per-file tables derived from it are then broadcast
+    without further counts when it is small."""
+    _PerFile.small = files.limit(MAX_BROADCAST_FILES + 1).count() <= MAX_BROADCAST_FILES
+    return _PerFile.small
+
+
+def per_file(df: DataFrame) -> DataFrame:
+    if _PerFile.small is True:
+        return F.broadcast(df)
+    return small_side(df)
+
 
 class NoTripFilesError(RuntimeError):
     """Raised when the landing folder lists no trip export, or none of them loads."""
@@ -71,7 +95,7 @@ def detect_file_encoding(files: DataFrame, lines: DataFrame) -> DataFrame:
     """'UTF-8' for listed .csv files whose every line is valid UTF-8 (a byte-order mark
     is valid), else 'ISO-8859-1', which accepts every byte. Files with no lines are absent.
     One partially aggregated pass over the lines."""
-    csv_ids = small_side(_listed_with(files, ".csv").select("file_id"))
+    csv_ids = per_file(_listed_with(files, ".csv").select("file_id"))
     return (
         lines.join(csv_ids, "file_id", "left_semi")
         .groupBy("file_id")
@@ -83,7 +107,7 @@ def detect_file_encoding(files: DataFrame, lines: DataFrame) -> DataFrame:
 def decoded_lines(lines: DataFrame, encodings: DataFrame) -> DataFrame:
     """Lines of the profiled CSV files as text, decoded by their file's encoding, without
     the trailing carriage return (and, on line 0, without a leading byte-order mark)."""
-    enc = small_side(encodings)
+    enc = per_file(encodings)
     raw = F.col("content")
     text = F.when(F.col("encoding") == UTF8, raw.cast("string")).otherwise(F.decode(raw, LATIN1))
     text = F.regexp_replace(text, "\r$", "")
@@ -147,16 +171,17 @@ def _bound_columns(values: Column) -> list[Column]:
 
 def split_csv_line(text: Column) -> Column:
     """Fields of one CSV line: comma-separated, double quotes protect commas and
-    '""' stands for a quote. Missing-value tokens become null."""
-    fields = F.split(text, _CSV_SPLIT, -1)
-    unquoted = F.transform(
-        fields,
+    '""' stands for a quote. Missing-value tokens become null. Lines without any quote
+    (nearly all) take a plain split; only quoted lines pay for the quote-aware one."""
+    quoted = F.transform(
+        F.split(text, _CSV_SPLIT, -1),
         lambda x: F.when(
             x.rlike(r'^".*"$') & (F.length(x) >= 2),
             F.replace(F.substring(x, F.lit(2), F.length(x) - 2), F.lit('""'), F.lit('"')),
         ).otherwise(x),
     )
-    return F.transform(unquoted, lambda x: F.when(~x.isin(*MISSING_TOKENS), x))
+    fields = F.when(text.contains('"'), quoted).otherwise(F.split(text, ",", -1))
+    return F.transform(fields, lambda x: F.when(~x.isin(*MISSING_TOKENS), x))
 
 
 def csv_data_lines(files: DataFrame, lines: DataFrame, encodings: DataFrame | None = None,
@@ -168,8 +193,8 @@ def csv_data_lines(files: DataFrame, lines: DataFrame, encodings: DataFrame | No
         encodings = detect_file_encoding(files, lines)
     if header_map is None:
         header_map = trip_header_map(files, lines, encodings)
-    positions = small_side(column_positions(header_map))
-    names = small_side(_listed_with(files, ".csv").select("file_id", base_name(F.col("path")).alias("source_file")))
+    positions = per_file(column_positions(header_map))
+    names = per_file(_listed_with(files, ".csv").select("file_id", base_name(F.col("path")).alias("source_file")))
     data = decoded_lines(lines.where(F.col("line_no") > 0), encodings).where(F.col("text") != "")
     data = data.withColumn("values", split_csv_line(F.col("text")))
     return (
@@ -209,7 +234,7 @@ def _excel_serial_text(value: Column) -> Column:
 
 def workbook_header_map(files: DataFrame, cells: DataFrame) -> DataFrame:
     """Header cells (row 0 of the first sheet) of listed .xlsx files with their canonical column."""
-    xlsx = small_side(_listed_with(files, ".xlsx").select("file_id"))
+    xlsx = per_file(_listed_with(files, ".xlsx").select("file_id"))
     head = cells.where((F.col("sheet_no") == 0) & (F.col("row_no") == 0)).join(xlsx, "file_id", "left_semi")
     return head.select(
         "file_id", F.col("col_no").alias("position"),
@@ -221,8 +246,8 @@ def workbook_header_map(files: DataFrame, cells: DataFrame) -> DataFrame:
 def workbook_data_cells(files: DataFrame, cells: DataFrame) -> DataFrame:
     """Data cells (first sheet, rows after the header) of listed .xlsx files, each with
     its canonical column and its value as export text."""
-    xlsx = small_side(_listed_with(files, ".xlsx").select("file_id"))
-    header = small_side(
+    xlsx = per_file(_listed_with(files, ".xlsx").select("file_id"))
+    header = per_file(
         workbook_header_map(files, cells).select("file_id", F.col("position").alias("col_no"), "column")
     )
     data = (
@@ -254,11 +279,11 @@ def read_trip_workbooks(files: DataFrame, cells: DataFrame) -> DataFrame:
         aggs.append(F.min_by(F.when(hit, F.col("text")), F.when(hit, F.col("col_no"))).alias(c))
     rows = data.groupBy("file_id", "row_no").agg(*aggs)
     header = workbook_header_map(files, cells)
-    per_file = small_side(
+    file_info = per_file(
         header.groupBy("file_id").agg(F.count_if(F.col("column") == "electric_bike").alias("_n_electric"))
         .join(files.select("file_id", base_name(F.col("path")).alias("source_file")), "file_id")
     )
-    rows = rows.join(per_file, "file_id")
+    rows = rows.join(file_info, "file_id")
     cols = [F.col(c) for c in CORE_COLUMNS]
     cols[CORE_COLUMNS.index("electric_bike")] = F.when(
         F.col("_n_electric") == 0, F.lit("False")
@@ -269,9 +294,9 @@ def read_trip_workbooks(files: DataFrame, cells: DataFrame) -> DataFrame:
 def workbook_raw_rows(files: DataFrame, cells: DataFrame) -> DataFrame:
     """Each first-sheet data row of listed .xlsx files as text: cell values of columns
     0 to the header's last, absent cells empty, joined by ','."""
-    xlsx = small_side(_listed_with(files, ".xlsx").select("file_id"))
+    xlsx = per_file(_listed_with(files, ".xlsx").select("file_id"))
     sheet = cells.where(F.col("sheet_no") == 0).join(xlsx, "file_id", "left_semi")
-    width = small_side(sheet.where(F.col("row_no") == 0).groupBy("file_id").agg(F.max("col_no").alias("last_col")))
+    width = per_file(sheet.where(F.col("row_no") == 0).groupBy("file_id").agg(F.max("col_no").alias("last_col")))
     rows = sheet.where(F.col("row_no") > 0).groupBy("file_id", "row_no").agg(
         F.map_from_entries(F.collect_list(F.struct("col_no", "value"))).alias("cells")
     )

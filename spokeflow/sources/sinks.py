@@ -53,6 +53,7 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._head = None
 
     def _commits(self) -> DataFrame | None:
         path = f"{self.path}/_commits"
@@ -78,7 +79,7 @@ class VersionedTable:
         return self.latest() is not None
 
     def read(self, schema: T.StructType | None = None) -> DataFrame:
-        head = self.latest()
+        head = self._head or self.latest()
         if head is None:
             if schema is None:
                 raise FileNotFoundError(f"no committed version under {self.path}")
@@ -95,12 +96,9 @@ class VersionedTable:
         df.write.mode("overwrite").parquet(f"{self.path}/part={version}")
         parts = [version] if mode == "overwrite" or head is None else list(head.parts) + [version]
         record = {"version": version, "parts": parts, "tag": tag, "committed_at": time.time()}
-        (
-            self.spark.createDataFrame([record], _COMMIT_SCHEMA)
-            .coalesce(1)
-            .write.mode("append")
-            .json(f"{self.path}/_commits")
-        )
+        rows = self.spark.createDataFrame([record], _COMMIT_SCHEMA)
+        rows.coalesce(1).write.mode("append").json(f"{self.path}/_commits")
+        self._head = rows.first()
         return version
 
 

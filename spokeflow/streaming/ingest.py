@@ -40,6 +40,7 @@ def batch_survivors(files: DataFrame, lines: DataFrame, cells: DataFrame) -> Dat
     """First copy per trip key among the rows of ``files``, in arrival order, typed,
     with the key and a completeness flag."""
     listed = files.where(exports.is_listed(F.col("path")))
+    exports.assume_files_small(listed)
     ids = small_side(listed.select("file_id"))
     lines = lines.join(ids, "file_id", "left_semi")
     cells = cells.join(ids, "file_id", "left_semi")
