@@ -46,6 +46,7 @@ class Landing:
 class IngestPlan:
     """Every intermediate relation of one ingest, as lazy DataFrames."""
 
+    small: bool
     listing: DataFrame
     encodings: DataFrame
     header_map: DataFrame
@@ -60,19 +61,19 @@ def plan_ingest(landing: Landing) -> IngestPlan:
     """Build the ingest plan. The per-file tables (listing, encodings, header map; one
     row per file or header cell) are checkpointed once, so the size checks before
     their broadcasts and every later use read them back instead of re-scanning lines."""
-    exports.assume_files_small(landing.files)
+    small = exports.files_fit(landing.files)
     listing = checkpointed(exports.list_trip_files(landing.files))
-    encodings = checkpointed(exports.detect_file_encoding(landing.files, landing.lines))
-    header_map = checkpointed(exports.trip_header_map(landing.files, landing.lines, encodings))
-    csv_lines = exports.csv_data_lines(landing.files, landing.lines, encodings, header_map)
+    encodings = checkpointed(exports.detect_file_encoding(landing.files, landing.lines, small))
+    header_map = checkpointed(exports.trip_header_map(landing.files, landing.lines, encodings, small))
+    csv_lines = exports.csv_data_lines(landing.files, landing.lines, encodings, header_map, small)
     parsed = csv_lines.where(~F.col("rejected")).select(
         "file_id", "line_no", "source_file", *exports._bound_columns(F.col("values"))
     )
-    text_rows = parsed.unionByName(exports.read_trip_workbooks(landing.files, landing.cells))
-    survivors = dedup.surviving_rows(text_rows, listing)
+    text_rows = parsed.unionByName(exports.read_trip_workbooks(landing.files, landing.cells, small))
+    survivors = dedup.surviving_rows(text_rows, listing, small)
     coerced = coercion.coerce_trip_fields(survivors)
     loaded = coercion.trips_layout(coerced.where(coercion.is_complete()))
-    return IngestPlan(listing, encodings, header_map, csv_lines, text_rows, survivors, coerced, loaded)
+    return IngestPlan(small, listing, encodings, header_map, csv_lines, text_rows, survivors, coerced, loaded)
 
 
 def file_load_report(landing: Landing, plan: IngestPlan | None = None) -> DataFrame:
@@ -80,22 +81,22 @@ def file_load_report(landing: Landing, plan: IngestPlan | None = None) -> DataFr
     'empty' (header, no data rows) or 'loaded', with rows read and rows rejected."""
     files = landing.files
     if plan is None:
-        exports.assume_files_small(files)
+        small = exports.files_fit(files)
         listing = checkpointed(exports.list_trip_files(files, fail_when_empty=False))
-        encodings = checkpointed(exports.detect_file_encoding(files, landing.lines))
-        header_map = checkpointed(exports.trip_header_map(files, landing.lines, encodings))
-        csv_lines = exports.csv_data_lines(files, landing.lines, encodings, header_map)
+        encodings = checkpointed(exports.detect_file_encoding(files, landing.lines, small))
+        header_map = checkpointed(exports.trip_header_map(files, landing.lines, encodings, small))
+        csv_lines = exports.csv_data_lines(files, landing.lines, encodings, header_map, small)
     else:
-        listing, header_map, csv_lines = plan.listing, plan.header_map, plan.csv_lines
+        small, listing, header_map, csv_lines = plan.small, plan.listing, plan.header_map, plan.csv_lines
     csv_stats = csv_lines.groupBy("file_id").agg(
         F.count(F.lit(1)).alias("data_rows"),
         F.count_if(~F.col("rejected")).alias("read_rows"),
         F.count_if(F.col("rejected")).alias("rejected_rows"),
     )
     csv_heads = header_map.select("file_id").distinct()
-    wb_heads = exports.workbook_header_map(files, landing.cells).select("file_id").distinct()
+    wb_heads = exports.workbook_header_map(files, landing.cells, small).select("file_id").distinct()
     wb_stats = (
-        exports.read_trip_workbooks(files, landing.cells)
+        exports.read_trip_workbooks(files, landing.cells, small)
         .groupBy("file_id").agg(F.count(F.lit(1)).alias("data_rows"))
         .select("file_id", "data_rows", F.col("data_rows").alias("read_rows"), F.lit(0).cast("long").alias("rejected_rows"))
     )
@@ -130,7 +131,7 @@ def quarantine_rows(landing: Landing, plan: IngestPlan | None = None) -> DataFra
     csv = plan.csv_lines.select("file_id", "line_no", F.col("text").alias("raw"), "rejected")
     rejected = csv.where("rejected").select("file_id", "line_no", F.lit("too_many_fields").alias("reason"), "raw")
     candidates = csv.where(~F.col("rejected")).drop("rejected").unionByName(
-        exports.workbook_raw_rows(landing.files, landing.cells)
+        exports.workbook_raw_rows(landing.files, landing.cells, plan.small)
     )
     kept = plan.coerced.select("file_id", "line_no", coercion.is_complete().alias("complete"))
     others = candidates.join(kept, ["file_id", "line_no"], "left").select(
@@ -175,10 +176,10 @@ def ingest_trips(spark: SparkSession, landing: Landing, target: str, mode: str =
     parsed = csv_lines.where(~F.col("rejected")).select(
         "file_id", "line_no", "source_file", *exports._bound_columns(F.col("values"))
     )
-    text_rows = parsed.unionByName(exports.read_trip_workbooks(landing.files, landing.cells))
+    text_rows = parsed.unionByName(exports.read_trip_workbooks(landing.files, landing.cells, plan.small))
     read_rows_obs = Observation("read_rows")
     text_rows = text_rows.observe(read_rows_obs, F.count(F.lit(1)).alias("rows"))
-    coerced = coercion.coerce_trip_fields(dedup.surviving_rows(text_rows, plan.listing))
+    coerced = coercion.coerce_trip_fields(dedup.surviving_rows(text_rows, plan.listing, plan.small))
     coerced = coerced.observe(
         kept_obs,
         F.count(F.lit(1)).alias("rows"),
@@ -236,8 +237,15 @@ def trip_header_map_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def parse_trip_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parsed CSV rows; the per-file counts of rejected lines are logged (one row per file)."""
     land = Landing.from_tables(spark, tables_dir)
-    return exports.parse_trip_lines(land.files, land.lines)
+    small = exports.files_fit(land.files)
+    encodings = checkpointed(exports.detect_file_encoding(land.files, land.lines, small))
+    header_map = checkpointed(exports.trip_header_map(land.files, land.lines, encodings, small))
+    rejected = exports.rejected_line_counts(land.files, land.lines, encodings, header_map, small)
+    for row in rejected.where(F.col("rows_rejected") > 0).collect():
+        log.info("file %d: %d lines rejected for too many fields", row.file_id, row.rows_rejected)
+    return exports.parse_trip_lines(land.files, land.lines, encodings, header_map, small)
 
 
 def read_trip_workbooks_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -58,7 +58,8 @@ def int_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def station_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _station_hourly(spark, tables_dir)
+    """The station-hour table, persisted as a table the marts can share."""
+    return _publish_table(spark, tables_dir, "station_hourly", _station_hourly(spark, tables_dir))
 
 
 def route_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -258,8 +259,9 @@ def hourly_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     from spokeflow.operators.forecast import forecast_departures, forecast_report
 
     dense = marts.station_hourly_dense(_station_hourly(spark, tables_dir))
-    predictions = forecast_departures(dense)
-    report = forecast_report(dense, predictions).first()
+    predictions = _publish_table(spark, tables_dir, "hourly_demand_forecast", forecast_departures(dense))
+    report = _publish_table(spark, tables_dir, "hourly_demand_forecast_report", forecast_report(dense, predictions))
+    row = report.first()
     log.info("forecast over %d test rows: MAE %.4f, seasonal-mean baseline MAE %.4f",
-             report.test_rows, report.model_mae or 0.0, report.baseline_mae or 0.0)
+             row.test_rows, row.model_mae or 0.0, row.baseline_mae or 0.0)
     return predictions

@@ -32,24 +32,19 @@ TEXT_ROW_COLUMNS = ["file_id", "line_no", "source_file"] + CORE_COLUMNS
 MAX_BROADCAST_FILES = 200_000
 
 
-class _PerFile:
-    """Broadcast decision for per-file tables, made once from the file listing: every
-    such table has at most one row per file (a header map, one per header cell)."""
+def files_fit(files: DataFrame) -> bool:
+    """Count the file listing once. Every per-file table derived from it has at most one
+    row per file (a header map, one per header cell), so when the listing is small they
+    can all be broadcast without counting each again."""
+    return files.limit(MAX_BROADCAST_FILES + 1).count() <= MAX_BROADCAST_FILES
 
-    small: bool | None = None
 
-
-def assume_files_small(files: DataFrame) -> bool:
-    """Count the file listing once; per-file tables derived from it are then broadcast
-    without further counts when it is small."""
-    _PerFile.small = files.limit(MAX_BROADCAST_FILES + 1).count() <= MAX_BROADCAST_FILES
-    return _PerFile.small
-
-
-def per_file(df: DataFrame) -> DataFrame:
-    if _PerFile.small is True:
-        return F.broadcast(df)
-    return small_side(df)
+def per_file(df: DataFrame, small: bool | None = None) -> DataFrame:
+    """A per-file table for a join: broadcast when the listing is known small, counted
+    first when nothing is known, left to a shuffle join when the listing is large."""
+    if small is None:
+        return small_side(df)
+    return F.broadcast(df) if small else df
 
 
 class NoTripFilesError(RuntimeError):
@@ -91,11 +86,11 @@ def _listed_with(files: DataFrame, ext: str) -> DataFrame:
     return files.where(is_listed(F.col("path")) & F.col("path").endswith(ext))
 
 
-def detect_file_encoding(files: DataFrame, lines: DataFrame) -> DataFrame:
+def detect_file_encoding(files: DataFrame, lines: DataFrame, small: bool | None = None) -> DataFrame:
     """'UTF-8' for listed .csv files whose every line is valid UTF-8 (a byte-order mark
     is valid), else 'ISO-8859-1', which accepts every byte. Files with no lines are absent.
     One partially aggregated pass over the lines."""
-    csv_ids = per_file(_listed_with(files, ".csv").select("file_id"))
+    csv_ids = per_file(_listed_with(files, ".csv").select("file_id"), small)
     return (
         lines.join(csv_ids, "file_id", "left_semi")
         .groupBy("file_id")
@@ -104,10 +99,10 @@ def detect_file_encoding(files: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def decoded_lines(lines: DataFrame, encodings: DataFrame) -> DataFrame:
+def decoded_lines(lines: DataFrame, encodings: DataFrame, small: bool | None = None) -> DataFrame:
     """Lines of the profiled CSV files as text, decoded by their file's encoding, without
     the trailing carriage return (and, on line 0, without a leading byte-order mark)."""
-    enc = per_file(encodings)
+    enc = per_file(encodings, small)
     raw = F.col("content")
     text = F.when(F.col("encoding") == UTF8, raw.cast("string")).otherwise(F.decode(raw, LATIN1))
     text = F.regexp_replace(text, "\r$", "")
@@ -127,12 +122,13 @@ def normalise_header(cell: Column) -> Column:
     return F.lower(strip_unicode(cell))
 
 
-def trip_header_map(files: DataFrame, lines: DataFrame, encodings: DataFrame | None = None) -> DataFrame:
+def trip_header_map(files: DataFrame, lines: DataFrame, encodings: DataFrame | None = None,
+                    small: bool | None = None) -> DataFrame:
     """One row per header cell of each listed CSV file: 0-based position, the cell
     stripped and lower-cased, and the canonical column it maps to (or null)."""
     if encodings is None:
-        encodings = detect_file_encoding(files, lines)
-    header_lines = decoded_lines(lines.where(F.col("line_no") == 0), encodings)
+        encodings = detect_file_encoding(files, lines, small)
+    header_lines = decoded_lines(lines.where(F.col("line_no") == 0), encodings, small)
     cells = header_lines.select("file_id", F.posexplode(F.split("text", ",", -1)).alias("position", "cell"))
     return cells.select(
         "file_id",
@@ -185,17 +181,17 @@ def split_csv_line(text: Column) -> Column:
 
 
 def csv_data_lines(files: DataFrame, lines: DataFrame, encodings: DataFrame | None = None,
-                   header_map: DataFrame | None = None) -> DataFrame:
+                   header_map: DataFrame | None = None, small: bool | None = None) -> DataFrame:
     """Every non-empty data line of the listed CSV files, split into fields and joined
     with its file's column positions; ``rejected`` marks lines with more fields than
     their header. Keeps the decoded text for quarantine reports."""
     if encodings is None:
-        encodings = detect_file_encoding(files, lines)
+        encodings = detect_file_encoding(files, lines, small)
     if header_map is None:
-        header_map = trip_header_map(files, lines, encodings)
-    positions = per_file(column_positions(header_map))
-    names = per_file(_listed_with(files, ".csv").select("file_id", base_name(F.col("path")).alias("source_file")))
-    data = decoded_lines(lines.where(F.col("line_no") > 0), encodings).where(F.col("text") != "")
+        header_map = trip_header_map(files, lines, encodings, small)
+    positions = per_file(column_positions(header_map), small)
+    names = per_file(_listed_with(files, ".csv").select("file_id", base_name(F.col("path")).alias("source_file")), small)
+    data = decoded_lines(lines.where(F.col("line_no") > 0), encodings, small).where(F.col("text") != "")
     data = data.withColumn("values", split_csv_line(F.col("text")))
     return (
         data.join(positions, "file_id")
@@ -205,18 +201,18 @@ def csv_data_lines(files: DataFrame, lines: DataFrame, encodings: DataFrame | No
 
 
 def parse_trip_lines(files: DataFrame, lines: DataFrame, encodings: DataFrame | None = None,
-                     header_map: DataFrame | None = None) -> DataFrame:
+                     header_map: DataFrame | None = None, small: bool | None = None) -> DataFrame:
     """Data lines of the listed CSV files as the 13 canonical columns, as text."""
-    data = csv_data_lines(files, lines, encodings, header_map)
+    data = csv_data_lines(files, lines, encodings, header_map, small)
     return data.where(~F.col("rejected")).select(
         "file_id", "line_no", "source_file", *_bound_columns(F.col("values"))
     )
 
 
 def rejected_line_counts(files: DataFrame, lines: DataFrame, encodings: DataFrame | None = None,
-                         header_map: DataFrame | None = None) -> DataFrame:
+                         header_map: DataFrame | None = None, small: bool | None = None) -> DataFrame:
     """Per CSV file, data lines rejected for having more fields than the header."""
-    data = csv_data_lines(files, lines, encodings, header_map)
+    data = csv_data_lines(files, lines, encodings, header_map, small)
     return data.groupBy("file_id").agg(F.count_if("rejected").alias("rows_rejected"))
 
 
@@ -232,9 +228,9 @@ def _excel_serial_text(value: Column) -> Column:
     return F.date_format(ts, "yyyy-MM-dd HH:mm:ss")
 
 
-def workbook_header_map(files: DataFrame, cells: DataFrame) -> DataFrame:
+def workbook_header_map(files: DataFrame, cells: DataFrame, small: bool | None = None) -> DataFrame:
     """Header cells (row 0 of the first sheet) of listed .xlsx files with their canonical column."""
-    xlsx = per_file(_listed_with(files, ".xlsx").select("file_id"))
+    xlsx = per_file(_listed_with(files, ".xlsx").select("file_id"), small)
     head = cells.where((F.col("sheet_no") == 0) & (F.col("row_no") == 0)).join(xlsx, "file_id", "left_semi")
     return head.select(
         "file_id", F.col("col_no").alias("position"),
@@ -243,12 +239,12 @@ def workbook_header_map(files: DataFrame, cells: DataFrame) -> DataFrame:
     )
 
 
-def workbook_data_cells(files: DataFrame, cells: DataFrame) -> DataFrame:
+def workbook_data_cells(files: DataFrame, cells: DataFrame, small: bool | None = None) -> DataFrame:
     """Data cells (first sheet, rows after the header) of listed .xlsx files, each with
     its canonical column and its value as export text."""
-    xlsx = per_file(_listed_with(files, ".xlsx").select("file_id"))
+    xlsx = per_file(_listed_with(files, ".xlsx").select("file_id"), small)
     header = per_file(
-        workbook_header_map(files, cells).select("file_id", F.col("position").alias("col_no"), "column")
+        workbook_header_map(files, cells, small).select("file_id", F.col("position").alias("col_no"), "column"), small
     )
     data = (
         cells.where((F.col("sheet_no") == 0) & (F.col("row_no") > 0))
@@ -265,23 +261,24 @@ def workbook_data_cells(files: DataFrame, cells: DataFrame) -> DataFrame:
     return data.select("file_id", "row_no", "col_no", "column", "value", text.alias("text"))
 
 
-def read_trip_workbooks(files: DataFrame, cells: DataFrame) -> DataFrame:
+def read_trip_workbooks(files: DataFrame, cells: DataFrame, small: bool | None = None) -> DataFrame:
     """First-sheet rows of listed .xlsx files as the 13 canonical columns, as text.
 
     Cells are grouped per (file, row): for each canonical column the leftmost non-null
     value wins. Only the cells of one row meet in a group, so groups stay small however
     large a workbook is. Listed .xls files carry no readable cells and yield no rows.
     """
-    data = workbook_data_cells(files, cells)
+    data = workbook_data_cells(files, cells, small)
     aggs = []
     for c in CORE_COLUMNS:
         hit = (F.col("column") == c) & F.col("text").isNotNull()
         aggs.append(F.min_by(F.when(hit, F.col("text")), F.when(hit, F.col("col_no"))).alias(c))
     rows = data.groupBy("file_id", "row_no").agg(*aggs)
-    header = workbook_header_map(files, cells)
+    header = workbook_header_map(files, cells, small)
     file_info = per_file(
         header.groupBy("file_id").agg(F.count_if(F.col("column") == "electric_bike").alias("_n_electric"))
-        .join(files.select("file_id", base_name(F.col("path")).alias("source_file")), "file_id")
+        .join(files.select("file_id", base_name(F.col("path")).alias("source_file")), "file_id"),
+        small,
     )
     rows = rows.join(file_info, "file_id")
     cols = [F.col(c) for c in CORE_COLUMNS]
@@ -291,12 +288,14 @@ def read_trip_workbooks(files: DataFrame, cells: DataFrame) -> DataFrame:
     return rows.select("file_id", F.col("row_no").cast("long").alias("line_no"), "source_file", *cols)
 
 
-def workbook_raw_rows(files: DataFrame, cells: DataFrame) -> DataFrame:
+def workbook_raw_rows(files: DataFrame, cells: DataFrame, small: bool | None = None) -> DataFrame:
     """Each first-sheet data row of listed .xlsx files as text: cell values of columns
     0 to the header's last, absent cells empty, joined by ','."""
-    xlsx = per_file(_listed_with(files, ".xlsx").select("file_id"))
+    xlsx = per_file(_listed_with(files, ".xlsx").select("file_id"), small)
     sheet = cells.where(F.col("sheet_no") == 0).join(xlsx, "file_id", "left_semi")
-    width = per_file(sheet.where(F.col("row_no") == 0).groupBy("file_id").agg(F.max("col_no").alias("last_col")))
+    width = per_file(
+        sheet.where(F.col("row_no") == 0).groupBy("file_id").agg(F.max("col_no").alias("last_col")), small
+    )
     rows = sheet.where(F.col("row_no") > 0).groupBy("file_id", "row_no").agg(
         F.map_from_entries(F.collect_list(F.struct("col_no", "value"))).alias("cells")
     )
@@ -309,6 +308,6 @@ def workbook_raw_rows(files: DataFrame, cells: DataFrame) -> DataFrame:
 
 
 def export_text_rows(files: DataFrame, lines: DataFrame, cells: DataFrame,
-                     encodings: DataFrame | None = None) -> DataFrame:
+                     encodings: DataFrame | None = None, small: bool | None = None) -> DataFrame:
     """All export rows of listed files as canonical text columns: CSV lines and workbook rows."""
-    return parse_trip_lines(files, lines, encodings).unionByName(read_trip_workbooks(files, cells))
+    return parse_trip_lines(files, lines, encodings, small=small).unionByName(read_trip_workbooks(files, cells, small))

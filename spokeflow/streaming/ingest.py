@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from spokeflow.operators import coercion, dedup
 from spokeflow.schemas import CORE_COLUMNS, TRIP_COLUMNS, TRIPS_SCHEMA
-from spokeflow.session import checkpointed, small_side
+from spokeflow.session import checkpointed
 from spokeflow.sources import exports
 from spokeflow.sources.sinks import VersionedTable
 from spokeflow.streaming.sinks import run_until_caught_up
@@ -40,16 +40,16 @@ def batch_survivors(files: DataFrame, lines: DataFrame, cells: DataFrame) -> Dat
     """First copy per trip key among the rows of ``files``, in arrival order, typed,
     with the key and a completeness flag."""
     listed = files.where(exports.is_listed(F.col("path")))
-    exports.assume_files_small(listed)
-    ids = small_side(listed.select("file_id"))
+    small = exports.files_fit(listed)
+    ids = exports.per_file(listed.select("file_id"), small)
     lines = lines.join(ids, "file_id", "left_semi")
     cells = cells.join(ids, "file_id", "left_semi")
-    encodings = checkpointed(exports.detect_file_encoding(listed, lines))
-    header_map = checkpointed(exports.trip_header_map(listed, lines, encodings))
-    rows = exports.parse_trip_lines(listed, lines, encodings, header_map).unionByName(
-        exports.read_trip_workbooks(listed, cells)
+    encodings = checkpointed(exports.detect_file_encoding(listed, lines, small))
+    header_map = checkpointed(exports.trip_header_map(listed, lines, encodings, small))
+    rows = exports.parse_trip_lines(listed, lines, encodings, header_map, small).unionByName(
+        exports.read_trip_workbooks(listed, cells, small)
     )
-    ordered = rows.join(small_side(listed.select("file_id", "landed_at")), "file_id")
+    ordered = rows.join(exports.per_file(listed.select("file_id", "landed_at"), small), "file_id")
     kept = dedup.keep_first(ordered, ARRIVAL_ORDER, ["source_file"] + CORE_COLUMNS)
     kept = kept.select("*", *dedup.trip_key_columns())
     typed = coercion.coerce_trip_fields(kept)
