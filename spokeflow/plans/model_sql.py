@@ -210,6 +210,137 @@ SELECT source_file, count(*) AS rows,
 FROM p GROUP BY source_file
 """
 
+STATION_HOUR_PROFILE_SQL = f"""
+WITH {STATION_HOURLY_CTE.strip()}
+SELECT station, hour_of_day, CAST(sum(total_activity) AS BIGINT) AS total_hourly_activity FROM sh GROUP BY 1, 2
+"""
+
+STATION_PEAK_HOURS_SQL = f"""
+WITH {STATION_HOURLY_CTE.strip()},
+profile AS (SELECT station, hour_of_day, sum(total_activity) AS tot FROM sh GROUP BY 1, 2)
+SELECT station, hour_of_day AS peak_hour, CAST(tot AS BIGINT) AS peak_hour_activity FROM (
+    SELECT *, rank() OVER (PARTITION BY station ORDER BY tot DESC) AS rk FROM profile) WHERE rk = 1
+"""
+
+STATION_ACTIVITY_FIRST_PEAK_SQL = f"""
+WITH {STATION_HOURLY_CTE.strip()},
+profile AS (SELECT station, hour_of_day, sum(total_activity) AS tot FROM sh GROUP BY 1, 2),
+peaks AS (SELECT station, min(hour_of_day) AS peak_hour, CAST(max(tot) AS BIGINT) AS peak_hour_activity FROM (
+    SELECT *, rank() OVER (PARTITION BY station ORDER BY tot DESC) AS rk FROM profile) WHERE rk = 1 GROUP BY station)
+SELECT sh.station, sh.activity_hour, sh.total_activity, p.peak_hour, p.peak_hour_activity,
+       avg(sh.total_activity) OVER (PARTITION BY sh.station, sh.hour_of_day ORDER BY sh.activity_hour
+                                    ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS rolling_7d_avg_activity,
+       avg(sh.total_activity) OVER (PARTITION BY sh.station ORDER BY sh.activity_hour
+                                    ROWS BETWEEN 29 PRECEDING AND CURRENT ROW) AS rolling_30d_avg_activity
+FROM sh LEFT JOIN peaks p ON p.station = sh.station
+"""
+
+ACTIVE_STATIONS_HOURLY_SQL = f"""
+WITH {STATION_HOURLY_CTE.strip()}
+SELECT activity_hour, count(DISTINCT station) AS active_stations FROM sh GROUP BY 1
+"""
+
+DAILY_PATTERNS_SQL = f"""
+WITH {STATION_HOURLY_CTE.strip()}
+SELECT activity_date, CAST(sum(departures) AS BIGINT) AS total_departures,
+       CAST(sum(arrivals) AS BIGINT) AS total_arrivals, CAST(sum(total_activity) AS BIGINT) AS total_activity,
+       CAST(sum(electric_departures) AS BIGINT) AS electric_departures, count(DISTINCT station) AS active_stations,
+       floor((20000 * sum(electric_departures) + sum(departures)) / nullif(2 * sum(departures), 0)) / 100 AS electric_pct
+FROM sh GROUP BY 1
+"""
+
+STATION_WEEKDAY_PROFILE_SQL = f"""
+WITH {STATION_HOURLY_CTE.strip()}
+SELECT station, day_of_week, hour_of_day, count(*) AS active_hours,
+       avg(departures) AS avg_departures, avg(arrivals) AS avg_arrivals
+FROM sh GROUP BY 1, 2, 3
+"""
+
+STATION_HOURLY_DENSE_SQL = f"""
+WITH {STATION_HOURLY_CTE.strip()},
+hours AS (SELECT unnest(generate_series(min(activity_hour), max(activity_hour), INTERVAL 1 HOUR)) AS activity_hour FROM sh),
+grid AS (SELECT s.station, h.activity_hour FROM (SELECT DISTINCT station FROM sh) s, hours h)
+SELECT g.station, g.activity_hour, coalesce(sh.departures, 0) AS departures, coalesce(sh.arrivals, 0) AS arrivals,
+       coalesce(sh.total_activity, 0) AS total_activity
+FROM grid g LEFT JOIN sh ON sh.station = g.station AND sh.activity_hour = g.activity_hour
+"""
+
+ROUTE_DAILY_TOTALS_SQL = f"""
+WITH {ROUTE_FLOWS_CTE.strip()},
+daily AS (SELECT station_a, station_b, departed_date, CAST(sum(trip_count) AS BIGINT) AS trip_count,
+                 CAST(sum(electric_trips) AS BIGINT) AS electric_trips FROM rf GROUP BY 1, 2, 3)
+SELECT *, rank() OVER (PARTITION BY departed_date ORDER BY trip_count DESC) AS daily_rank FROM daily
+"""
+
+DEMAND_BY_TEMPERATURE_SQL = f"""
+WITH {STAGED_CORE_CTE.strip()}
+SELECT CAST(floor(departure_temp_c) AS INTEGER) AS temp_c, is_electric, count(*) AS trips,
+       avg(duration_sec) AS avg_duration_sec, avg(distance_m) AS avg_distance_m
+FROM core GROUP BY 1, 2
+"""
+
+MEMBERSHIP_MIX_MONTHLY_SQL = f"""
+WITH {STAGED_CORE_CTE.strip()}
+SELECT departure_year, departure_month, membership_type, count(*) AS trips,
+       count(*) FILTER (WHERE is_electric) AS electric_trips, avg(duration_sec) AS avg_duration_sec
+FROM core GROUP BY 1, 2, 3
+"""
+
+BIKE_DAILY_USAGE_SQL = f"""
+WITH {STAGED_CORE_CTE.strip()}
+SELECT bike_id, departed_date, count(*) AS trips, sum(duration_sec) AS total_duration_sec,
+       sum(distance_m) AS total_distance_m
+FROM core WHERE bike_id IS NOT NULL GROUP BY 1, 2
+"""
+
+REPEATED_RAW_TRIPS_SQL = """
+SELECT *, count(*) AS copies FROM raw_trips GROUP BY ALL HAVING count(*) > 1
+"""
+
+STRIP_STATION_CODES_SQL = r"""
+WITH t AS (
+    SELECT departure_station AS raw_station, 1 AS d, 0 AS r FROM raw_trips WHERE departure_station IS NOT NULL
+    UNION ALL
+    SELECT return_station, 0, 1 FROM raw_trips WHERE return_station IS NOT NULL)
+SELECT raw_station, regexp_replace(raw_station, '^[0-9]{4}[ \t\n\r\f\x0B]', '') AS station,
+       CAST(sum(d) AS BIGINT) AS as_departure, CAST(sum(r) AS BIGINT) AS as_return
+FROM t GROUP BY raw_station
+"""
+
+UNMATCHED_TRIP_STATIONS_SQL = f"""
+WITH {STAGED_CORE_CTE.strip()},
+names AS (
+    SELECT departure_station AS station, 1 AS d, 0 AS r FROM core
+    UNION ALL SELECT return_station, 0, 1 FROM core)
+SELECT station, CAST(sum(d) AS BIGINT) AS departures, CAST(sum(r) AS BIGINT) AS arrivals
+FROM names WHERE station NOT IN (SELECT station FROM stations WHERE station IS NOT NULL)
+GROUP BY station
+"""
+
+LIST_TRIP_FILES_SQL = r"""
+WITH l AS (
+    SELECT file_id, path,
+           regexp_replace(regexp_replace(path, '\.[^.]*$', ''), '^.*_', '') AS period,
+           CAST(CASE WHEN suffix(path, '.csv') THEN 0 WHEN suffix(path, '.xlsx') THEN 1 ELSE 2 END AS INTEGER) AS ext_rank
+    FROM export_files
+    WHERE NOT contains(path, '/') AND (suffix(path, '.csv') OR suffix(path, '.xlsx') OR suffix(path, '.xls')))
+SELECT *, CAST(row_number() OVER (ORDER BY period, ext_rank, path) AS INTEGER) AS ingest_order FROM l
+"""
+
+READ_STATION_SNAPSHOTS_SQL = """
+WITH ok AS (
+    SELECT snapshot_id, fetched_at, json_extract(body, '$.data.stations') AS arr FROM station_snapshots
+    WHERE body IS NOT NULL AND json_valid(body) AND json_type(body, '$.data.stations') = 'ARRAY'),
+el AS (
+    SELECT snapshot_id, fetched_at, unnest(range(CAST(json_array_length(arr) AS BIGINT))) AS i, arr FROM ok)
+SELECT snapshot_id, fetched_at, CAST(i AS INTEGER) AS position,
+       json_extract_string(arr, '$[' || i || '].label') AS station,
+       CAST(coalesce(json_array_length(json_extract(arr, '$[' || i || '].coordinates')), 0) AS INTEGER) AS n_coordinates,
+       CAST(json_extract(arr, '$[' || i || '].coordinates[0]') AS DOUBLE) AS longitude,
+       CAST(json_extract(arr, '$[' || i || '].coordinates[1]') AS DOUBLE) AS latitude
+FROM el
+"""
+
 # Query name -> reference SQL.
 MODEL_SQL = {
     "stg_bike_trips": STG_BIKE_TRIPS_SQL,
@@ -227,4 +358,24 @@ MODEL_SQL = {
     "station_rolling_activity_days": STATION_ROLLING_ACTIVITY_DAYS_SQL,
     "bike_relocations": BIKE_RELOCATIONS_SQL,
     "late_trip_rows": LATE_TRIP_ROWS_SQL,
+    "station_hour_profile": STATION_HOUR_PROFILE_SQL,
+    "station_peak_hours": STATION_PEAK_HOURS_SQL,
+    "station_activity_first_peak": STATION_ACTIVITY_FIRST_PEAK_SQL,
+    "active_stations_hourly": ACTIVE_STATIONS_HOURLY_SQL,
+    "daily_patterns": DAILY_PATTERNS_SQL,
+    "station_weekday_profile": STATION_WEEKDAY_PROFILE_SQL,
+    "station_hourly_dense": STATION_HOURLY_DENSE_SQL,
+    "route_daily_totals": ROUTE_DAILY_TOTALS_SQL,
+    "demand_by_temperature": DEMAND_BY_TEMPERATURE_SQL,
+    "membership_mix_monthly": MEMBERSHIP_MIX_MONTHLY_SQL,
+    "bike_daily_usage": BIKE_DAILY_USAGE_SQL,
+    "repeated_raw_trips": REPEATED_RAW_TRIPS_SQL,
+    "strip_station_codes": STRIP_STATION_CODES_SQL,
+    "unmatched_trip_stations": UNMATCHED_TRIP_STATIONS_SQL,
+}
+
+# Queries over the landing and feed tables -> reference SQL.
+SOURCE_SQL = {
+    "list_trip_files": LIST_TRIP_FILES_SQL,
+    "read_station_snapshots": READ_STATION_SNAPSHOTS_SQL,
 }

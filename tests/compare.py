@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = ["export_files", "export_lines", "workbook_cells", "raw_trips", "stations", "station_snapshots"]
@@ -20,37 +20,64 @@ def duckdb_rows(tables_dir: str, sql: str) -> pd.DataFrame:
     return con.execute(sql).fetchdf()
 
 
-def _norm(v):
-    if v is None:
-        return None
-    if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
-    if isinstance(v, pd.Timestamp):
-        return None if pd.isna(v) else v.to_pydatetime().replace(tzinfo=None)
-    if hasattr(v, "item"):
-        return _norm(v.item())
-    try:
-        if pd.isna(v):
-            return None
-    except (TypeError, ValueError):
-        pass
-    return v
+def _prepared(pdf: pd.DataFrame, columns: list[str]) -> tuple[pd.DataFrame, list[str]]:
+    """Columns normalised for comparison, and the names of the floating ones."""
+    out = pd.DataFrame(index=pdf.index)
+    floats = []
+    for c in columns:
+        s = pdf[c]
+        if pd.api.types.is_datetime64_any_dtype(s):
+            out[c] = pd.to_datetime(s).astype("datetime64[ns]")
+        elif pd.api.types.is_float_dtype(s) or s.map(lambda v: isinstance(v, float)).all():
+            out[c] = pd.to_numeric(s, errors="coerce").astype("float64")
+            floats.append(c)
+        elif pd.api.types.is_numeric_dtype(s) or pd.api.types.is_bool_dtype(s):
+            out[c] = s.astype("float64") if s.isna().any() else s.astype("int64" if not pd.api.types.is_bool_dtype(s) else "bool")
+        else:
+            out[c] = s.astype("object").where(s.notna(), None)
+    return out, floats
 
 
-def rows_of(pdf: pd.DataFrame, columns: list[str]) -> list[tuple]:
-    out = [tuple(_norm(x) for x in row) for row in pdf[columns].itertuples(index=False, name=None)]
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+def _sorted(pdf: pd.DataFrame, columns: list[str], floats: list[str]) -> pd.DataFrame:
+    keys = pd.DataFrame(index=pdf.index)
+    for c in columns:
+        v = pdf[c]
+        keys[c] = v.round(6) if c in floats else v.astype(str)
+    order = keys.sort_values(columns, na_position="last", kind="mergesort").index
+    return pdf.loc[order].reset_index(drop=True)
+
+
+def _exact_in_duckdb(spark_df, expected: pd.DataFrame) -> None:
+    """Multiset equality of results without floating columns, computed by DuckDB."""
+    con = duckdb.connect()
+    con.register("got", spark_df.toArrow())
+    con.register("want", expected)
+    for a, b in (("got", "want"), ("want", "got")):
+        extra = con.execute(f"SELECT * FROM (SELECT * FROM {a} EXCEPT ALL SELECT * FROM {b}) LIMIT 3").fetchall()
+        assert not extra, (a, extra)
 
 
 def assert_same_rows(spark_df, expected: pd.DataFrame, rel: float = 1e-6) -> None:
     columns = list(spark_df.columns)
     assert list(expected.columns) == columns, (list(expected.columns), columns)
-    got = rows_of(spark_df.toPandas(), columns)
-    want = rows_of(expected, columns)
+    exact_types = ("IntegerType", "LongType", "StringType", "TimestampNTZType", "BooleanType", "DateType")
+    if all(type(f.dataType).__name__ in exact_types for f in spark_df.schema.fields):
+        _exact_in_duckdb(spark_df, expected)
+        return
+    got, floats_g = _prepared(spark_df.toPandas(), columns)
+    want, floats_w = _prepared(expected, columns)
+    floats = sorted(set(floats_g) | set(floats_w))
+    for c in floats:
+        got[c] = got[c].astype("float64")
+        want[c] = want[c].astype("float64")
     assert len(got) == len(want), (len(got), len(want))
-    for g, w in zip(got, want):
-        for a, b, name in zip(g, w, columns):
-            if isinstance(a, float) and isinstance(b, float):
-                assert math.isclose(a, b, rel_tol=rel, abs_tol=1e-6), (name, g, w)
-            else:
-                assert a == b, (name, g, w)
+    got, want = _sorted(got, columns, floats), _sorted(want, columns, floats)
+    for c in columns:
+        a, b = got[c], want[c]
+        if c in floats:
+            ok = np.isclose(a.to_numpy(), b.to_numpy(), rtol=rel, atol=1e-6, equal_nan=True)
+        else:
+            ok = ((a == b) | (a.isna() & b.isna())).to_numpy()
+        if not ok.all():
+            i = int(np.argmin(ok))
+            raise AssertionError(f"column {c} differs at row {i}: {got.iloc[i].to_dict()} != {want.iloc[i].to_dict()}")
