@@ -79,16 +79,18 @@ def hourly_arrivals(core: DataFrame, stations: DataFrame) -> DataFrame:
     return out.select(*ARRIVAL_COLUMNS)
 
 
-def station_hour_events(core: DataFrame) -> DataFrame:
+def station_hour_events(core: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
     """Each trip as a departure event at its departure station-hour and, when it has a
     return time, an arrival event at its return station-hour."""
     dep = core.select(
+        *extra_keys,
         F.col("departure_station").alias("station"),
         F.col("departed_hour").alias("activity_hour"),
         F.lit(True).alias("is_departure"),
         "duration_sec", "distance_m", "is_electric",
     )
     arr = core.where(F.col("returned_hour_trun").isNotNull()).select(
+        *extra_keys,
         F.col("return_station").alias("station"),
         F.col("returned_hour_trun").alias("activity_hour"),
         F.lit(False).alias("is_departure"),

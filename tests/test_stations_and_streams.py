@@ -67,3 +67,15 @@ def test_stream_station_latest_keeps_newest(spark, small_dir):
     want = latest.select("station", F.col("m.longitude").alias("longitude"), F.col("m.latitude").alias("latitude"),
                          F.col("m.fetched_at").alias("seen_at")).toPandas()
     assert_same_rows(got, want)
+
+
+def test_incremental_station_hourly_equals_full_rebuild(spark, small_dir):
+    from spokeflow.plans.maintenance import incremental_station_hourly
+
+    raw = Tables(spark, small_dir).raw_trips
+    state = fresh_dir(spark, "test-incremental")
+    got = incremental_station_hourly(spark, raw, state)
+    again = incremental_station_hourly(spark, raw, state)
+    want = flows.station_hourly(staging.staged_trips_core(raw)).toPandas()
+    assert_same_rows(got, want)
+    assert_same_rows(again, want)
