@@ -38,9 +38,18 @@ class Landing:
 
     @classmethod
     def from_tables(cls, spark: SparkSession, tables_dir: str) -> "Landing":
+        """The landing tables stored as Parquet datasets in ``tables_dir``."""
         t = Tables(spark, tables_dir)
         return cls(t.export_files, t.export_lines, t.workbook_cells)
 
+    @classmethod
+    def from_folder(cls, spark: SparkSession, folder: str) -> "Landing":
+        """The landing tables of a folder of raw export files (CSV lines, workbook cells)."""
+        from spokeflow.sources import landing
+
+        return cls(landing.export_files(spark, folder), landing.export_lines(spark, folder),
+                   landing.workbook_cells(spark, folder))
+
 
 @dataclass
 class IngestPlan:

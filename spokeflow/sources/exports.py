@@ -105,7 +105,7 @@ def decoded_lines(lines: DataFrame, encodings: DataFrame, small: bool | None = N
     enc = per_file(encodings, small)
     raw = F.col("content")
     text = F.when(F.col("encoding") == UTF8, raw.cast("string")).otherwise(F.decode(raw, LATIN1))
-    text = F.regexp_replace(text, "\r$", "")
+    text = F.regexp_replace(text, "\r\\z", "")
     text = F.when(F.col("line_no") == 0, F.regexp_replace(text, "^\ufeff", "")).otherwise(text)
     return lines.join(enc, "file_id").select("file_id", "line_no", text.alias("text"))
 
