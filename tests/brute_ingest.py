@@ -186,3 +186,64 @@ def ingest(tables_dir):
               if t["departure"] is not None and t["departure_station"] is not None and t["return_station"] is not None]
     stages = {"read": len(rows), "rejected": sum(rejected.values()), "deduplicated": len(kept), "loaded": len(loaded)}
     return loaded, stages, nulls
+
+
+def file_table(tables_dir):
+    return {fid: path for fid, path, _, _ in _read(tables_dir, "export_files")}
+
+
+def encodings(tables_dir):
+    files = listing(tables_dir)
+    by_file = {}
+    for fid, no, content in _read(tables_dir, "export_lines"):
+        if fid in files and files[fid][1].endswith(".csv"):
+            by_file.setdefault(fid, []).append(bytes(content))
+    return {fid: _decode(lines)[1] for fid, lines in by_file.items()}
+
+
+def header_map(tables_dir):
+    encs = encodings(tables_dir)
+    out = set()
+    for fid, no, content in _read(tables_dir, "export_lines"):
+        if no != 0 or fid not in encs:
+            continue
+        text = bytes(content).decode("utf-8" if encs[fid] == "UTF-8" else "latin-1")
+        text = text.lstrip("﻿")
+        text = text[:-1] if text.endswith("\r") else text
+        for pos, cell in enumerate(text.split(",")):
+            h = cell.strip().lower()
+            out.add((fid, pos, h, LOOKUP.get(h)))
+    return out
+
+
+def file_report(tables_dir):
+    rows, rejected, files = text_rows(tables_dir)
+    read = {}
+    for fid, _, _, _ in rows:
+        read[fid] = read.get(fid, 0) + 1
+    heads = set()
+    for fid, no, _ in _read(tables_dir, "export_lines"):
+        if no == 0 and fid in files and files[fid][1].endswith(".csv"):
+            heads.add(fid)
+    for fid, sheet, _, row, _, _, _ in _read(tables_dir, "workbook_cells"):
+        if sheet == 0 and row == 0 and fid in files and files[fid][1].endswith(".xlsx"):
+            heads.add(fid)
+    data_lines = {}
+    for fid, no, content in _read(tables_dir, "export_lines"):
+        if no > 0 and fid in files and files[fid][1].endswith(".csv"):
+            b = bytes(content)
+            if b not in (b"", b"\r"):
+                data_lines[fid] = data_lines.get(fid, 0) + 1
+    out = {}
+    for fid, path in file_table(tables_dir).items():
+        if fid not in files:
+            out[fid] = (path, "not_listed", 0, 0)
+        elif path.endswith(".xls") or fid not in heads:
+            out[fid] = (path, "failed", 0, 0)
+        else:
+            n_data = data_lines.get(fid, 0) if path.endswith(".csv") else read.get(fid, 0)
+            if n_data == 0:
+                out[fid] = (path, "empty", 0, 0)
+            else:
+                out[fid] = (path, "loaded", read.get(fid, 0), rejected.get(fid, 0))
+    return out
