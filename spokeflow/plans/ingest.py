@@ -71,12 +71,14 @@ def plan_ingest(landing: Landing) -> IngestPlan:
     row per file or header cell) are checkpointed once, so the size checks before
     their broadcasts and every later use read them back instead of re-scanning lines."""
     small = exports.files_fit(landing.files)
-    listing = checkpointed(exports.list_trip_files(landing.files))
+    listing = checkpointed(exports.list_trip_files(landing.files, fail_when_empty=False))
+    if listing.isEmpty():
+        raise exports.NoTripFilesError("no trip export (.csv, .xlsx, .xls) is listed in the landing folder")
     encodings = checkpointed(exports.detect_file_encoding(landing.files, landing.lines, small))
     header_map = checkpointed(exports.trip_header_map(landing.files, landing.lines, encodings, small))
     csv_lines = exports.csv_data_lines(landing.files, landing.lines, encodings, header_map, small)
     parsed = csv_lines.where(~F.col("rejected")).select(
-        "file_id", "line_no", "source_file", *exports._bound_columns(F.col("values"))
+        "file_id", "line_no", "source_file", *exports._bound_columns(F.col("values"), exports.max_positions(header_map))
     )
     text_rows = parsed.unionByName(exports.read_trip_workbooks(landing.files, landing.cells, small))
     survivors = dedup.surviving_rows(text_rows, listing, small)
@@ -94,14 +96,9 @@ def file_load_report(landing: Landing, plan: IngestPlan | None = None) -> DataFr
         listing = checkpointed(exports.list_trip_files(files, fail_when_empty=False))
         encodings = checkpointed(exports.detect_file_encoding(files, landing.lines, small))
         header_map = checkpointed(exports.trip_header_map(files, landing.lines, encodings, small))
-        csv_lines = exports.csv_data_lines(files, landing.lines, encodings, header_map, small)
     else:
-        small, listing, header_map, csv_lines = plan.small, plan.listing, plan.header_map, plan.csv_lines
-    csv_stats = csv_lines.groupBy("file_id").agg(
-        F.count(F.lit(1)).alias("data_rows"),
-        F.count_if(~F.col("rejected")).alias("read_rows"),
-        F.count_if(F.col("rejected")).alias("rejected_rows"),
-    )
+        small, listing, encodings, header_map = plan.small, plan.listing, plan.encodings, plan.header_map
+    csv_stats = exports.csv_line_counts(files, landing.lines, encodings, header_map, small)
     csv_heads = header_map.select("file_id").distinct()
     wb_heads = exports.workbook_header_map(files, landing.cells, small).select("file_id").distinct()
     wb_stats = (
@@ -183,7 +180,7 @@ def ingest_trips(spark: SparkSession, landing: Landing, target: str, mode: str =
     read_obs, kept_obs, loaded_obs = Observation("read"), Observation("kept"), Observation("loaded")
     csv_lines = plan.csv_lines.observe(read_obs, F.count_if(F.col("rejected")).alias("rejected"))
     parsed = csv_lines.where(~F.col("rejected")).select(
-        "file_id", "line_no", "source_file", *exports._bound_columns(F.col("values"))
+        "file_id", "line_no", "source_file", *exports._bound_columns(F.col("values"), exports.max_positions(plan.header_map))
     )
     text_rows = parsed.unionByName(exports.read_trip_workbooks(landing.files, landing.cells, plan.small))
     read_rows_obs = Observation("read_rows")

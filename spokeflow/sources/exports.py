@@ -149,16 +149,32 @@ def column_positions(header_map: DataFrame, position_col: str = "position") -> D
     return header_map.groupBy("file_id").agg(*aggs)
 
 
-def _bind(values: Column, positions: Column) -> Column:
-    """First non-null value among ``positions`` (left to right)."""
-    picked = F.transform(positions, lambda p: F.get(values, p))
-    return F.get(F.filter(picked, lambda x: x.isNotNull()), 0)
+def max_positions(header_map: DataFrame) -> int:
+    """The most header cells of one file that map to the same canonical column."""
+    n = header_map.where(F.col("column").isNotNull()).groupBy("file_id", "column").count().agg(F.max("count")).first()[0]
+    return max(int(n or 1), 1)
 
 
-def _bound_columns(values: Column) -> list[Column]:
+def unquote(field: Column) -> Column:
+    """A CSV field's value: a double-quoted field loses its quotes and '""' becomes '"'."""
+    return F.when(
+        field.startswith('"') & field.endswith('"') & (F.length(field) >= 2),
+        F.replace(F.substring(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"')),
+    ).otherwise(field)
+
+
+def _bind(values: Column, positions: Column, k: int) -> Column:
+    """First non-missing value among the (at most ``k``) ``positions``, left to right.
+    Plain array lookups and string functions only, so the whole projection stays
+    inside whole-stage generated code."""
+    picks = [missing_to_null(unquote(F.get(values, F.get(positions, i)))) for i in range(k)]
+    return picks[0] if k == 1 else F.coalesce(*picks)
+
+
+def _bound_columns(values: Column, k: int = 1) -> list[Column]:
     out = []
     for c in CORE_COLUMNS:
-        v = _bind(values, F.col(f"pos_{c}"))
+        v = _bind(values, F.col(f"pos_{c}"), k)
         if c == "electric_bike":
             v = F.when(F.size(F.col(f"pos_{c}")) == 0, F.lit("False")).otherwise(v)
         out.append(v.alias(c))
@@ -166,18 +182,32 @@ def _bound_columns(values: Column) -> list[Column]:
 
 
 def split_csv_line(text: Column) -> Column:
-    """Fields of one CSV line: comma-separated, double quotes protect commas and
-    '""' stands for a quote. Missing-value tokens become null. Lines without any quote
-    (nearly all) take a plain split; only quoted lines pay for the quote-aware one."""
-    quoted = F.transform(
-        F.split(text, _CSV_SPLIT, -1),
-        lambda x: F.when(
-            x.rlike(r'^".*"$') & (F.length(x) >= 2),
-            F.replace(F.substring(x, F.lit(2), F.length(x) - 2), F.lit('""'), F.lit('"')),
-        ).otherwise(x),
+    """Fields of one CSV line as written (still quoted): split at commas outside double
+    quotes. Lines without any quote (nearly all) take a plain split; only quoted lines
+    pay for the quote-aware pattern. Fields are unquoted, and missing-value tokens
+    nulled, where they are bound to columns."""
+    return F.when(text.contains('"'), F.split(text, _CSV_SPLIT, -1)).otherwise(F.split(text, ",", -1))
+
+
+def field_count(text: Column) -> Column:
+    """Number of CSV fields of a line: commas plus one for lines without quotes, the
+    quote-aware split otherwise. Cheaper than splitting when only the count matters."""
+    commas = F.length(text) - F.length(F.replace(text, F.lit(","), F.lit("")))
+    return F.when(text.contains('"'), F.size(F.split(text, _CSV_SPLIT, -1))).otherwise(commas + 1)
+
+
+def csv_line_counts(files: DataFrame, lines: DataFrame, encodings: DataFrame, header_map: DataFrame,
+                    small: bool | None = None) -> DataFrame:
+    """Per CSV file: non-empty data lines, lines read and lines rejected for having more
+    fields than the header. Counts fields without binding columns."""
+    widths = per_file(header_map.groupBy("file_id").agg(F.count(F.lit(1)).alias("n_header")), small)
+    data = decoded_lines(lines.where(F.col("line_no") > 0), encodings, small).where(F.col("text") != "")
+    rejected = field_count(F.col("text")) > F.col("n_header")
+    return data.join(widths, "file_id").groupBy("file_id").agg(
+        F.count(F.lit(1)).alias("data_rows"),
+        F.count_if(~rejected).alias("read_rows"),
+        F.count_if(rejected).alias("rejected_rows"),
     )
-    fields = F.when(text.contains('"'), quoted).otherwise(F.split(text, ",", -1))
-    return F.transform(fields, lambda x: F.when(~x.isin(*MISSING_TOKENS), x))
 
 
 def csv_data_lines(files: DataFrame, lines: DataFrame, encodings: DataFrame | None = None,
@@ -203,9 +233,13 @@ def csv_data_lines(files: DataFrame, lines: DataFrame, encodings: DataFrame | No
 def parse_trip_lines(files: DataFrame, lines: DataFrame, encodings: DataFrame | None = None,
                      header_map: DataFrame | None = None, small: bool | None = None) -> DataFrame:
     """Data lines of the listed CSV files as the 13 canonical columns, as text."""
+    if header_map is None:
+        if encodings is None:
+            encodings = detect_file_encoding(files, lines, small)
+        header_map = trip_header_map(files, lines, encodings, small)
     data = csv_data_lines(files, lines, encodings, header_map, small)
     return data.where(~F.col("rejected")).select(
-        "file_id", "line_no", "source_file", *_bound_columns(F.col("values"))
+        "file_id", "line_no", "source_file", *_bound_columns(F.col("values"), max_positions(header_map))
     )
 
 
