@@ -12,33 +12,38 @@ from pyspark.sql import functions as F
 PLAIN_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 # Accepted wall-clock layouts; month, day and hour may have one or two digits.
-_ISO_SPACE = r"^(\d{4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{2})(?::(\d{2}))?$"
-_ISO_T = r"^(\d{4})-(\d{1,2})-(\d{1,2})T(\d{1,2}):(\d{2}):(\d{2})$"
-_US = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})$"
+# 'yyyy-MM-dd HH:mm', 'yyyy-MM-dd HH:mm:ss', 'yyyy-MM-ddTHH:mm:ss' and 'M/d/yyyy H:mm'.
+_ISO = r"^\d{4}-\d{1,2}-\d{1,2}( \d{1,2}:\d{2}(:\d{2})?|T\d{1,2}:\d{2}:\d{2})$"
+_US = r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}$"
 
 
-def _part(c: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(c, pattern, idx).cast("int")
+def timestamp_layout(c: Column) -> Column:
+    """1 for the ISO layouts, 2 for 'M/d/yyyy H:mm', null for anything else."""
+    return F.when(c.rlike(_ISO), F.lit(1)).when(c.rlike(_US), F.lit(2))
 
 
-def _build(c: Column, pattern: str, y: int, m: int, d: int, h: int, mi: int, s: int | None) -> Column:
-    sec = F.lit(0) if s is None else F.coalesce(
-        F.when(F.regexp_extract(c, pattern, s) != "", _part(c, pattern, s)), F.lit(0)
-    )
-    return F.try_make_timestamp_ntz(
-        _part(c, pattern, y), _part(c, pattern, m), _part(c, pattern, d),
-        _part(c, pattern, h), _part(c, pattern, mi), sec,
-    )
+def timestamp_digits(c: Column) -> Column:
+    """The digit groups of a timestamp text, in written order."""
+    return F.regexp_extract_all(c, F.lit(r"\d+"), 0)
+
+
+def timestamp_from_parts(layout: Column, digits: Column) -> Column:
+    """Wall-clock timestamp from a layout code and digit groups; impossible dates give null.
+    No time zone is involved."""
+    def part(i):
+        return F.get(digits, i).cast("int")
+
+    iso = F.try_make_timestamp_ntz(part(0), part(1), part(2), part(3), part(4), F.coalesce(part(5), F.lit(0)))
+    us = F.try_make_timestamp_ntz(part(2), part(0), part(1), part(3), part(4), F.lit(0))
+    return F.when(layout == 1, iso).when(layout == 2, us)
 
 
 def parse_timestamp(c: Column) -> Column:
     """Wall-clock timestamp from 'yyyy-MM-dd HH:mm[:ss]', 'yyyy-MM-ddTHH:mm:ss' or
-    'M/d/yyyy H:mm'; impossible dates and other text give null. No time zone is used."""
-    return (
-        F.when(c.rlike(_ISO_SPACE), _build(c, _ISO_SPACE, 1, 2, 3, 4, 5, 6))
-        .when(c.rlike(_ISO_T), _build(c, _ISO_T, 1, 2, 3, 4, 5, 6))
-        .when(c.rlike(_US), _build(c, _US, 3, 1, 2, 4, 5, None))
-    )
+    'M/d/yyyy H:mm'; impossible dates and other text give null. For many rows, compute
+    ``timestamp_layout`` and ``timestamp_digits`` in one projection and
+    ``timestamp_from_parts`` in the next, so each text is scanned once."""
+    return timestamp_from_parts(timestamp_layout(c), timestamp_digits(c))
 
 
 def parse_whole_number(c: Column) -> Column:

@@ -74,7 +74,7 @@ def plan_ingest(landing: Landing) -> IngestPlan:
     listing = checkpointed(exports.list_trip_files(landing.files, fail_when_empty=False))
     if listing.isEmpty():
         raise exports.NoTripFilesError("no trip export (.csv, .xlsx, .xls) is listed in the landing folder")
-    encodings = checkpointed(exports.detect_file_encoding(landing.files, landing.lines, small))
+    encodings = checkpointed(exports.profile_csv_files(landing.files, landing.lines, small))
     header_map = checkpointed(exports.trip_header_map(landing.files, landing.lines, encodings, small))
     csv_lines = exports.csv_data_lines(landing.files, landing.lines, encodings, header_map, small)
     parsed = csv_lines.where(~F.col("rejected")).select(
@@ -94,7 +94,7 @@ def file_load_report(landing: Landing, plan: IngestPlan | None = None) -> DataFr
     if plan is None:
         small = exports.files_fit(files)
         listing = checkpointed(exports.list_trip_files(files, fail_when_empty=False))
-        encodings = checkpointed(exports.detect_file_encoding(files, landing.lines, small))
+        encodings = checkpointed(exports.profile_csv_files(files, landing.lines, small))
         header_map = checkpointed(exports.trip_header_map(files, landing.lines, encodings, small))
     else:
         small, listing, encodings, header_map = plan.small, plan.listing, plan.encodings, plan.header_map
@@ -172,7 +172,7 @@ def ingest_trips(spark: SparkSession, landing: Landing, target: str, mode: str =
     listed or no file loads.
     """
     plan = plan_ingest(landing)
-    report = file_load_report(landing, plan)
+    report = checkpointed(file_load_report(landing, plan))
     report_rows = report.groupBy("status").count().collect()
     if not any(r.status == "loaded" for r in report_rows):
         raise exports.NoTripFilesError("no listed trip export could be loaded")
@@ -246,7 +246,7 @@ def parse_trip_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parsed CSV rows; the per-file counts of rejected lines are logged (one row per file)."""
     land = Landing.from_tables(spark, tables_dir)
     small = exports.files_fit(land.files)
-    encodings = checkpointed(exports.detect_file_encoding(land.files, land.lines, small))
+    encodings = checkpointed(exports.profile_csv_files(land.files, land.lines, small))
     header_map = checkpointed(exports.trip_header_map(land.files, land.lines, encodings, small))
     rejected = exports.rejected_line_counts(land.files, land.lines, encodings, header_map, small)
     for row in rejected.where(F.col("rows_rejected") > 0).collect():

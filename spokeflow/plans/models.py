@@ -9,7 +9,6 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from spokeflow.operators import approx, flows, marts, quality, staging, trips
 from spokeflow.session import dataset_key, job_dir

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokeflow.functions.text import base_name, file_period, missing_to_null, strip_unicode
-from spokeflow.schemas import CORE_COLUMNS, EXPORT_EXTENSIONS, MISSING_TOKENS, header_lookup
+from spokeflow.schemas import CORE_COLUMNS, EXPORT_EXTENSIONS, header_lookup
 from spokeflow.session import small_side
 
 UTF8 = "UTF-8"
@@ -86,27 +86,44 @@ def _listed_with(files: DataFrame, ext: str) -> DataFrame:
     return files.where(is_listed(F.col("path")) & F.col("path").endswith(ext))
 
 
-def detect_file_encoding(files: DataFrame, lines: DataFrame, small: bool | None = None) -> DataFrame:
-    """'UTF-8' for listed .csv files whose every line is valid UTF-8 (a byte-order mark
-    is valid), else 'ISO-8859-1', which accepts every byte. Files with no lines are absent.
-    One partially aggregated pass over the lines."""
+def profile_csv_files(files: DataFrame, lines: DataFrame, small: bool | None = None) -> DataFrame:
+    """Per listed .csv file with lines: its encoding ('UTF-8' when every line is valid
+    UTF-8, a byte-order mark included, else 'ISO-8859-1', which accepts every byte) and
+    the raw bytes of its header line (null when line 0 is absent). One partially
+    aggregated pass over the lines serves both."""
     csv_ids = per_file(_listed_with(files, ".csv").select("file_id"), small)
     return (
         lines.join(csv_ids, "file_id", "left_semi")
         .groupBy("file_id")
-        .agg(F.bool_and(F.is_valid_utf8(F.col("content").cast("string"))).alias("_utf8"))
-        .select("file_id", F.when(F.col("_utf8"), F.lit(UTF8)).otherwise(F.lit(LATIN1)).alias("encoding"))
+        .agg(
+            F.bool_and(F.is_valid_utf8(F.col("content").cast("string"))).alias("_utf8"),
+            F.max(F.when(F.col("line_no") == 0, F.col("content"))).alias("header_content"),
+        )
+        .select(
+            "file_id",
+            F.when(F.col("_utf8"), F.lit(UTF8)).otherwise(F.lit(LATIN1)).alias("encoding"),
+            "header_content",
+        )
     )
 
 
-def decoded_lines(lines: DataFrame, encodings: DataFrame, small: bool | None = None) -> DataFrame:
-    """Lines of the profiled CSV files as text, decoded by their file's encoding, without
-    the trailing carriage return (and, on line 0, without a leading byte-order mark)."""
-    enc = per_file(encodings, small)
-    raw = F.col("content")
-    text = F.when(F.col("encoding") == UTF8, raw.cast("string")).otherwise(F.decode(raw, LATIN1))
+def detect_file_encoding(files: DataFrame, lines: DataFrame, small: bool | None = None) -> DataFrame:
+    """'UTF-8' or 'ISO-8859-1' per listed .csv file that has lines (see profile_csv_files)."""
+    return profile_csv_files(files, lines, small).select("file_id", "encoding")
+
+
+def decode_line(content: Column, encoding: Column, header: Column) -> Column:
+    """A line's text in its file's encoding, without the trailing carriage return and,
+    for a header line, without a leading byte-order mark."""
+    text = F.when(encoding == UTF8, content.cast("string")).otherwise(F.decode(content, LATIN1))
     text = F.regexp_replace(text, "\r\\z", "")
-    text = F.when(F.col("line_no") == 0, F.regexp_replace(text, "^\ufeff", "")).otherwise(text)
+    return F.when(header, F.regexp_replace(text, "^\ufeff", "")).otherwise(text)
+
+
+def decoded_lines(lines: DataFrame, encodings: DataFrame, small: bool | None = None) -> DataFrame:
+    """Lines of the profiled CSV files as text, decoded by their file's encoding."""
+    enc = per_file(encodings.select("file_id", "encoding"), small)
+    text = decode_line(F.col("content"), F.col("encoding"), F.col("line_no") == 0)
     return lines.join(enc, "file_id").select("file_id", "line_no", text.alias("text"))
 
 
@@ -127,8 +144,14 @@ def trip_header_map(files: DataFrame, lines: DataFrame, encodings: DataFrame | N
     """One row per header cell of each listed CSV file: 0-based position, the cell
     stripped and lower-cased, and the canonical column it maps to (or null)."""
     if encodings is None:
-        encodings = detect_file_encoding(files, lines, small)
-    header_lines = decoded_lines(lines.where(F.col("line_no") == 0), encodings, small)
+        encodings = profile_csv_files(files, lines, small)
+    if "header_content" in encodings.columns:
+        # The profile already holds each header line: no second pass over the lines.
+        header_lines = encodings.where(F.col("header_content").isNotNull()).select(
+            "file_id", decode_line(F.col("header_content"), F.col("encoding"), F.lit(True)).alias("text")
+        )
+    else:
+        header_lines = decoded_lines(lines.where(F.col("line_no") == 0), encodings, small)
     cells = header_lines.select("file_id", F.posexplode(F.split("text", ",", -1)).alias("position", "cell"))
     return cells.select(
         "file_id",
@@ -216,7 +239,7 @@ def csv_data_lines(files: DataFrame, lines: DataFrame, encodings: DataFrame | No
     with its file's column positions; ``rejected`` marks lines with more fields than
     their header. Keeps the decoded text for quarantine reports."""
     if encodings is None:
-        encodings = detect_file_encoding(files, lines, small)
+        encodings = profile_csv_files(files, lines, small)
     if header_map is None:
         header_map = trip_header_map(files, lines, encodings, small)
     positions = per_file(column_positions(header_map), small)
@@ -235,7 +258,7 @@ def parse_trip_lines(files: DataFrame, lines: DataFrame, encodings: DataFrame |
     """Data lines of the listed CSV files as the 13 canonical columns, as text."""
     if header_map is None:
         if encodings is None:
-            encodings = detect_file_encoding(files, lines, small)
+            encodings = profile_csv_files(files, lines, small)
         header_map = trip_header_map(files, lines, encodings, small)
     data = csv_data_lines(files, lines, encodings, header_map, small)
     return data.where(~F.col("rejected")).select(

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 import time
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from spokeflow.session import path_exists
-
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as a Parquet table (overwrite by default, append on request) and
@@ -30,53 +28,101 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
-_COMMIT_SCHEMA = T.StructType(
-    [
-        T.StructField("version", T.LongType()),
-        T.StructField("parts", T.ArrayType(T.LongType())),
-        T.StructField("tag", T.StringType()),
-        T.StructField("committed_at", T.DoubleType()),
-    ]
-)
+class _Commit:
+    """One commit record: version, the parts it publishes, an optional tag."""
+
+    def __init__(self, version: int, parts: list[int], tag: str | None, committed_at: float):
+        self.version = version
+        self.parts = parts
+        self.tag = tag
+        self.committed_at = committed_at
+
+    def to_json(self) -> str:
+        return json.dumps({"version": self.version, "parts": self.parts, "tag": self.tag,
+                           "committed_at": self.committed_at})
+
+    def asDict(self) -> dict:
+        return json.loads(self.to_json())
+
+    @classmethod
+    def from_json(cls, text: str) -> "_Commit":
+        d = json.loads(text)
+        return cls(int(d["version"]), [int(p) for p in d["parts"]], d.get("tag"), float(d["committed_at"]))
 
 
 class VersionedTable:
     """A Parquet table whose every write is published atomically.
 
-    Each write goes to a new folder ``<path>/part=<n>``; only afterwards is a one-row
-    commit record appended to ``<path>/_commits``. Readers see the parts named by the
-    latest commit, so a job stopped mid-write leaves the previous version in place and
-    a rerun simply writes a new part. Commits may carry a tag (for example an input
-    fingerprint or a batch name) so a restarted job can tell what it already published.
+    Each write goes to a new folder ``<path>/part=<n>``; only afterwards is a small
+    commit record ``<path>/_commits/<n>.json`` created (create-if-absent, so of two
+    writers racing for one version only one wins). Readers see the parts named by the
+    latest commit, so a job stopped mid-write leaves the previous version in place and a
+    rerun simply writes a new part. Commits may carry a tag (an input fingerprint, a
+    batch id, a file name); ``<path>/_tags/<hash>`` marks it, so a restarted job can
+    ask in one lookup whether it already published that work. Commit records are a few
+    bytes of metadata, read and written on the driver through the Hadoop file system.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._head = None
-
-    def _commits(self) -> DataFrame | None:
-        path = f"{self.path}/_commits"
-        if not path_exists(self.spark, path):
+        self._head: _Commit | None = None
+        jvm = spark.sparkContext._jvm
+        self._jvm = jvm
+        root = jvm.org.apache.hadoop.fs.Path(self.path)
+        self._fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def _p(self, *parts: str):
+        return self._jvm.org.apache.hadoop.fs.Path("/".join([self.path, *parts]))
+
+    def _read_text(self, path) -> str:
+        stream = self._fs.open(path)
+        try:
+            return bytes(self._jvm.org.apache.commons.io.IOUtils.toByteArray(stream)).decode("utf-8")
+        finally:
+            stream.close()
+
+    def _write_new(self, path, text: str) -> None:
+        out = self._fs.create(path, False)
+        try:
+            out.write(bytearray(text.encode("utf-8")))
+        finally:
+            out.close()
+
+    def _versions(self) -> list[int]:
+        folder = self._p("_commits")
+        if not self._fs.exists(folder):
+            return []
+        out = []
+        for status in self._fs.listStatus(folder):
+            name = status.getPath().getName()
+            if name.endswith(".json") and name[:-5].isdigit():
+                out.append(int(name[:-5]))
+        return sorted(out)
+
+    def latest(self) -> _Commit | None:
+        """The latest commit record, or None before the first commit."""
+        versions = self._versions()
+        if not versions:
             return None
-        return self.spark.read.schema(_COMMIT_SCHEMA).json(path)
+        return _Commit.from_json(self._read_text(self._p("_commits", f"{versions[-1]:020d}.json")))
 
-    def latest(self):
-        """The latest commit record (a Row), or None before the first commit."""
-        commits = self._commits()
-        if commits is None:
-            return None
-        return commits.orderBy(F.desc("version")).limit(1).first()
+    @staticmethod
+    def _tag_name(tag: str) -> str:
+        return hashlib.sha1(tag.encode("utf-8")).hexdigest()
+
+    def has_tag(self, tag: str) -> bool:
+        return bool(self._fs.exists(self._p("_tags", self._tag_name(tag))))
 
     def tags(self) -> set[str]:
-        """Tags of all commits (one short string per commit)."""
-        commits = self._commits()
-        if commits is None:
+        """Tags of all commits."""
+        folder = self._p("_tags")
+        if not self._fs.exists(folder):
             return set()
-        return {r.tag for r in commits.select("tag").where(F.col("tag").isNotNull()).distinct().collect()}
+        return {self._read_text(st.getPath()) for st in self._fs.listStatus(folder)}
 
     def exists(self) -> bool:
-        return self.latest() is not None
+        return bool(self._versions())
 
     def read(self, schema: T.StructType | None = None) -> DataFrame:
         head = self._head or self.latest()
@@ -91,14 +137,19 @@ class VersionedTable:
     def commit(self, df: DataFrame, mode: str = "overwrite", tag: str | None = None) -> int:
         """Write ``df`` as a new part and publish it: alone (overwrite) or added to the
         current parts (append). Returns the new version number."""
+        if mode not in ("overwrite", "append"):
+            raise ValueError("mode must be 'overwrite' or 'append'")
         head = self.latest()
         version = 0 if head is None else head.version + 1
         df.write.mode("overwrite").parquet(f"{self.path}/part={version}")
         parts = [version] if mode == "overwrite" or head is None else list(head.parts) + [version]
-        record = {"version": version, "parts": parts, "tag": tag, "committed_at": time.time()}
-        rows = self.spark.createDataFrame([record], _COMMIT_SCHEMA)
-        rows.coalesce(1).write.mode("append").json(f"{self.path}/_commits")
-        self._head = rows.first()
+        record = _Commit(version, parts, tag, time.time())
+        self._write_new(self._p("_commits", f"{version:020d}.json"), record.to_json())
+        if tag is not None:
+            marker = self._p("_tags", self._tag_name(tag))
+            if not self._fs.exists(marker):
+                self._write_new(marker, tag)
+        self._head = record
         return version
 
 

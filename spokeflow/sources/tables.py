@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spokeflow.session import spread
+
 TABLE_NAMES = (
     "export_files",
     "export_lines",
@@ -18,9 +20,18 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+# Keys that spread a small table's rows evenly when its scan has too few partitions.
+SPREAD_KEYS = {
+    "export_lines": ("file_id", "line_no"),
+    "workbook_cells": ("file_id", "row_no", "col_no"),
+}
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Scan a stored table; column pruning and filters reach the Parquet reader."""
-    return spark.read.parquet(table_path(tables_dir, name))
+    """Scan a stored table; column pruning and filters reach the Parquet reader. The
+    large-text landing tables are spread over the cores when their scan is too coarse."""
+    df = spark.read.parquet(table_path(tables_dir, name))
+    return spread(df, *SPREAD_KEYS[name]) if name in SPREAD_KEYS else df
 
 
 class Tables:

@@ -44,7 +44,7 @@ def batch_survivors(files: DataFrame, lines: DataFrame, cells: DataFrame) -> Dat
     ids = exports.per_file(listed.select("file_id"), small)
     lines = lines.join(ids, "file_id", "left_semi")
     cells = cells.join(ids, "file_id", "left_semi")
-    encodings = checkpointed(exports.detect_file_encoding(listed, lines, small))
+    encodings = checkpointed(exports.profile_csv_files(listed, lines, small))
     header_map = checkpointed(exports.trip_header_map(listed, lines, encodings, small))
     rows = exports.parse_trip_lines(listed, lines, encodings, header_map, small).unionByName(
         exports.read_trip_workbooks(listed, cells, small)
@@ -70,7 +70,7 @@ def ingest_files_batch(spark: SparkSession, table_path: str, lines: DataFrame, c
     def apply(files: DataFrame, batch_id: int) -> None:
         table = VersionedTable(spark, table_path)
         tag = f"batch-{batch_id}"
-        if tag in table.tags():
+        if table.has_tag(tag):
             return
         kept = batch_survivors(files, lines, cells)
         if table.exists():

@@ -16,7 +16,7 @@ def upsert_by_key(spark: SparkSession, path: str, keys: list[str]) -> Callable[[
     def apply(batch: DataFrame, batch_id: int) -> None:
         table = VersionedTable(spark, path)
         tag = f"batch-{batch_id}"
-        if tag in table.tags():
+        if table.has_tag(tag):
             return
         if table.exists():
             kept = table.read().join(batch.select(*keys), keys, "left_anti")
