@@ -11,7 +11,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from spokeflow.operators import approx, flows, marts, quality, staging, trips
-from spokeflow.session import dataset_key, job_dir
+from spokeflow.session import checkpointed, dataset_key, job_dir
 from spokeflow.sources.sinks import VersionedTable, publish_view
 from spokeflow.sources.tables import Tables
 
@@ -26,6 +26,13 @@ def _station_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     return flows.station_hourly(_core(spark, tables_dir))
 
 
+def _station_hourly_shared(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """station_hourly materialised once (a reliable checkpoint) for jobs that read it
+    more than once. It is bounded by stations x hours, while recomputing it would scan
+    all trips again for each use."""
+    return checkpointed(_station_hourly(spark, tables_dir))
+
+
 def _route_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return flows.route_flows(_core(spark, tables_dir))
 
@@ -78,12 +85,12 @@ def popular_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def station_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    df = marts.station_activity(_station_hourly(spark, tables_dir))
+    df = marts.station_activity(_station_hourly_shared(spark, tables_dir))
     return _publish_table(spark, tables_dir, "station_activity", df).orderBy("activity_hour", "station")
 
 
 def station_activity_first_peak(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return marts.station_activity_first_peak(_station_hourly(spark, tables_dir))
+    return marts.station_activity_first_peak(_station_hourly_shared(spark, tables_dir))
 
 
 # Station-hour reports.
@@ -117,7 +124,7 @@ def route_daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def station_hourly_dense(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return marts.station_hourly_dense(_station_hourly(spark, tables_dir))
+    return marts.station_hourly_dense(_station_hourly_shared(spark, tables_dir))
 
 
 def daily_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -257,7 +264,7 @@ def hourly_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Forecast the final fourteen days; the test error beside the baseline is logged."""
     from spokeflow.operators.forecast import forecast_departures, forecast_report
 
-    dense = marts.station_hourly_dense(_station_hourly(spark, tables_dir))
+    dense = checkpointed(marts.station_hourly_dense(_station_hourly_shared(spark, tables_dir)))
     predictions = _publish_table(spark, tables_dir, "hourly_demand_forecast", forecast_departures(dense))
     report = _publish_table(spark, tables_dir, "hourly_demand_forecast_report", forecast_report(dense, predictions))
     row = report.first()
