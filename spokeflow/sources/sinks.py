@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import json
 import time
@@ -29,17 +30,20 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
 
 
 class _Commit:
-    """One commit record: version, the parts it publishes, an optional tag."""
+    """One commit record: version, the parts it publishes, an optional tag and the
+    table schema (so parts with no rows still read back with their columns)."""
 
-    def __init__(self, version: int, parts: list[int], tag: str | None, committed_at: float):
+    def __init__(self, version: int, parts: list[int], tag: str | None, committed_at: float,
+                 schema: str | None = None):
         self.version = version
         self.parts = parts
         self.tag = tag
         self.committed_at = committed_at
+        self.schema = schema
 
     def to_json(self) -> str:
         return json.dumps({"version": self.version, "parts": self.parts, "tag": self.tag,
-                           "committed_at": self.committed_at})
+                           "committed_at": self.committed_at, "schema": self.schema})
 
     def asDict(self) -> dict:
         return json.loads(self.to_json())
@@ -47,13 +51,14 @@ class _Commit:
     @classmethod
     def from_json(cls, text: str) -> "_Commit":
         d = json.loads(text)
-        return cls(int(d["version"]), [int(p) for p in d["parts"]], d.get("tag"), float(d["committed_at"]))
+        return cls(int(d["version"]), [int(p) for p in d["parts"]], d.get("tag"), float(d["committed_at"]),
+                   d.get("schema"))
 
 
 class VersionedTable:
     """A Parquet table whose every write is published atomically.
 
-    Each write goes to a new folder ``<path>/part=<n>``; only afterwards is a small
+    Each write goes to a new folder ``<path>/part-<n>``; only afterwards is a small
     commit record ``<path>/_commits/<n>.json`` created (create-if-absent, so of two
     writers racing for one version only one wins). Readers see the parts named by the
     latest commit, so a job stopped mid-write leaves the previous version in place and a
@@ -130,20 +135,29 @@ class VersionedTable:
             if schema is None:
                 raise FileNotFoundError(f"no committed version under {self.path}")
             return self.spark.createDataFrame([], schema)
-        paths = [f"{self.path}/part={p}" for p in head.parts]
+        paths = [f"{self.path}/part-{p:06d}" for p in head.parts]
+        if schema is None and head.schema:
+            schema = T.StructType.fromJson(json.loads(head.schema))
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(*paths)
+        # Each part is its own root (partition folders are discovered per root), so
+        # parts are scanned separately and unioned; filters reach every scan.
+        return functools.reduce(DataFrame.unionByName, [reader.parquet(p) for p in paths])
 
-    def commit(self, df: DataFrame, mode: str = "overwrite", tag: str | None = None) -> int:
+    def commit(self, df: DataFrame, mode: str = "overwrite", tag: str | None = None,
+               partition_by: list[str] | None = None) -> int:
         """Write ``df`` as a new part and publish it: alone (overwrite) or added to the
-        current parts (append). Returns the new version number."""
+        current parts (append). ``partition_by`` splits the part into folders by those
+        columns, so readers filtering on them skip the rest. Returns the new version."""
         if mode not in ("overwrite", "append"):
             raise ValueError("mode must be 'overwrite' or 'append'")
         head = self.latest()
         version = 0 if head is None else head.version + 1
-        df.write.mode("overwrite").parquet(f"{self.path}/part={version}")
+        writer = df.write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(f"{self.path}/part-{version:06d}")
         parts = [version] if mode == "overwrite" or head is None else list(head.parts) + [version]
-        record = _Commit(version, parts, tag, time.time())
+        record = _Commit(version, parts, tag, time.time(), df.schema.json())
         self._write_new(self._p("_commits", f"{version:020d}.json"), record.to_json())
         if tag is not None:
             marker = self._p("_tags", self._tag_name(tag))

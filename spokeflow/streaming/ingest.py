@@ -34,6 +34,18 @@ FILES_SCHEMA = T.StructType(
 )
 KEY_COLUMNS = ["_k_departure", "_k_bike_number", "_k_bike_text", "_k_departure_station"]
 ARRIVAL_ORDER = ["landed_at", "file_id", "line_no"]
+# Kept rows are stored in folders by the first characters of the departure text (the
+# day, for ISO layouts). Equal keys always share a folder, so a batch only needs to
+# read the folders of its own rows' buckets to find keys kept earlier.
+BUCKET = "_k_bucket"
+BUCKET_CHARS = 10
+
+
+def key_bucket() -> F.Column:
+    """The bucket of a trip key: its departure text's first characters, with anything
+    but letters, digits and '-' replaced, so it is a safe folder name."""
+    prefix = F.substring(F.col("_k_departure"), 1, BUCKET_CHARS)
+    return F.coalesce(F.regexp_replace(prefix, "[^0-9A-Za-z-]", "_"), F.lit("none"))
 
 
 def batch_survivors(files: DataFrame, lines: DataFrame, cells: DataFrame) -> DataFrame:
@@ -72,10 +84,13 @@ def ingest_files_batch(spark: SparkSession, table_path: str, lines: DataFrame, c
         tag = f"batch-{batch_id}"
         if table.has_tag(tag):
             return
-        kept = batch_survivors(files, lines, cells)
+        kept = checkpointed(batch_survivors(files, lines, cells).withColumn(BUCKET, key_bucket()))
         if table.exists():
-            kept = _not_seen(kept, table.read().select(*KEY_COLUMNS).distinct())
-        table.commit(kept.drop("file_id", "line_no"), mode="append", tag=tag)
+            # The distinct buckets of one batch: a few values per landed file.
+            buckets = [r[0] for r in kept.select(BUCKET).distinct().collect()]
+            seen = table.read().where(F.col(BUCKET).isin(buckets)).select(*KEY_COLUMNS).distinct()
+            kept = _not_seen(kept, seen)
+        table.commit(kept.drop("file_id", "line_no"), mode="append", tag=tag, partition_by=[BUCKET])
 
     return apply
 
@@ -94,3 +109,4 @@ def stream_ingest_trips(spark: SparkSession, files_dir: str, lines: DataFrame, c
     if not table.exists():
         return spark.createDataFrame([], TRIPS_SCHEMA)
     return table.read().where("complete").select(*TRIP_COLUMNS)
+

@@ -15,7 +15,7 @@ def test_versioned_table_ignores_unpublished_parts(spark):
     table = VersionedTable(spark, path)
     table.commit(spark.range(5).toDF("x"), tag="first")
     # A writer stopped before its commit leaves a part folder nobody references.
-    spark.range(100).toDF("x").write.parquet(f"{path}/part=1")
+    spark.range(100).toDF("x").write.parquet(f"{path}/part-000001")
     assert VersionedTable(spark, path).read().count() == 5
     table.commit(spark.range(7).toDF("x"), mode="append", tag="second")
     fresh = VersionedTable(spark, path)
@@ -29,7 +29,7 @@ def test_resume_after_a_stopped_run_equals_one_clean_run(spark, small_dir):
     clean = ingest_trips(spark, landing, fresh_dir(spark, "test-clean")).trips()
     target = fresh_dir(spark, "test-resume")
     # The stopped run got as far as writing part of its data, but never committed.
-    clean.limit(10).write.parquet(f"{target}/part=0")
+    clean.limit(10).write.parquet(f"{target}/part-000000")
     first = resume_ingest(spark, landing, target)
     assert_same_rows(first, clean.toPandas())
     again = resume_ingest(spark, landing, target)

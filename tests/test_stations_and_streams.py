@@ -1,5 +1,6 @@
 """Station feed jobs and streaming jobs: merges, idempotence and restarts."""
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from spokeflow.operators import flows, staging
@@ -79,3 +80,26 @@ def test_incremental_station_hourly_equals_full_rebuild(spark, small_dir):
     want = flows.station_hourly(staging.staged_trips_core(raw)).toPandas()
     assert_same_rows(got, want)
     assert_same_rows(again, want)
+
+
+def test_stream_ingest_in_several_batches_keeps_first_arrival(spark, small_dir):
+    from spokeflow.streaming.ingest import stream_ingest_trips
+
+    t = Tables(spark, small_dir)
+    folder = fresh_dir(spark, "test-landed-files")
+    # Files land in three groups by arrival time; each group is one micro-batch.
+    files = t.export_files.withColumn("_g", F.ntile(3).over(Window.orderBy("landed_at", "file_id")))
+    for g in (1, 2, 3):
+        files.where(F.col("_g") == g).drop("_g").write.parquet(f"{folder}/batch{g}")
+    base = fresh_dir(spark, "test-stream-ingest")
+    got = stream_ingest_trips(spark, folder + "/*", t.export_lines, t.workbook_cells, base + "/ckpt", base + "/out",
+                              max_files_per_trigger=1)
+    again = stream_ingest_trips(spark, folder + "/*", t.export_lines, t.workbook_cells, base + "/ckpt", base + "/out",
+                                max_files_per_trigger=1)
+    # One batch over all files, first copy by arrival order, gives the same table.
+    from spokeflow.streaming.ingest import batch_survivors
+
+    whole = batch_survivors(t.export_files, t.export_lines, t.workbook_cells).where("complete")
+    want = whole.select(*got.columns).toPandas()
+    assert_same_rows(got, want)
+    assert_same_rows(again, want)
