@@ -66,6 +66,58 @@ class IngestPlan:
     loaded: DataFrame
 
 
+class IngestCounts:
+    """Row counts of one ingest run, collected with ``observe`` while the trips table is
+    written: no extra pass over the data."""
+
+    def __init__(self):
+        self.rejected = Observation("ingest_rejected")
+        self.read = Observation("ingest_read")
+        self.kept = Observation("ingest_kept")
+        self.loaded = Observation("ingest_loaded")
+
+    def audit_rows(self) -> list[tuple[str, int, int]]:
+        rejected = int(self.rejected.get.get("rows") or 0)
+        n_read = int(self.read.get.get("rows") or 0)
+        n_kept = int(self.kept.get.get("rows") or 0)
+        n_loaded = int(self.loaded.get.get("rows") or 0)
+        return [
+            ("read", n_read, rejected),
+            ("deduplicated", n_kept, n_read - n_kept),
+            ("complete", n_loaded, n_kept - n_loaded),
+            ("loaded", n_loaded, 0),
+        ]
+
+    def nulls(self) -> list[tuple[str, int]]:
+        kept = self.kept.get
+        return [(c, int(kept.get(c) or 0)) for c in CORE_COLUMNS]
+
+
+def _rows_chain(landing: Landing, csv_lines: DataFrame, header_map: DataFrame, listing: DataFrame,
+                small: bool, counts: IngestCounts | None = None) -> tuple[DataFrame, ...]:
+    """Parsed rows -> kept rows -> typed rows -> loaded rows, optionally observed."""
+    if counts is not None:
+        csv_lines = csv_lines.observe(counts.rejected, F.count_if(F.col("rejected")).alias("rows"))
+    k = exports.max_positions(header_map)
+    parsed = csv_lines.where(~F.col("rejected")).select(
+        "file_id", "line_no", "source_file", *exports._bound_columns(F.col("values"), k)
+    )
+    text_rows = parsed.unionByName(exports.read_trip_workbooks(landing.files, landing.cells, small))
+    if counts is not None:
+        text_rows = text_rows.observe(counts.read, F.count(F.lit(1)).alias("rows"))
+    survivors = dedup.surviving_rows(text_rows, listing, small)
+    coerced = coercion.coerce_trip_fields(survivors)
+    if counts is not None:
+        coerced = coerced.observe(
+            counts.kept, F.count(F.lit(1)).alias("rows"),
+            *[F.count_if(F.col(c).isNull()).alias(c) for c in CORE_COLUMNS],
+        )
+    loaded = coercion.trips_layout(coerced.where(coercion.is_complete()))
+    if counts is not None:
+        loaded = loaded.observe(counts.loaded, F.count(F.lit(1)).alias("rows"))
+    return text_rows, survivors, coerced, loaded
+
+
 def plan_ingest(landing: Landing) -> IngestPlan:
     """Build the ingest plan. The per-file tables (listing, encodings, header map; one
     row per file or header cell) are checkpointed once, so the size checks before
@@ -77,13 +129,7 @@ def plan_ingest(landing: Landing) -> IngestPlan:
     encodings = checkpointed(exports.profile_csv_files(landing.files, landing.lines, small))
     header_map = checkpointed(exports.trip_header_map(landing.files, landing.lines, encodings, small))
     csv_lines = exports.csv_data_lines(landing.files, landing.lines, encodings, header_map, small)
-    parsed = csv_lines.where(~F.col("rejected")).select(
-        "file_id", "line_no", "source_file", *exports._bound_columns(F.col("values"), exports.max_positions(header_map))
-    )
-    text_rows = parsed.unionByName(exports.read_trip_workbooks(landing.files, landing.cells, small))
-    survivors = dedup.surviving_rows(text_rows, listing, small)
-    coerced = coercion.coerce_trip_fields(survivors)
-    loaded = coercion.trips_layout(coerced.where(coercion.is_complete()))
+    text_rows, survivors, coerced, loaded = _rows_chain(landing, csv_lines, header_map, listing, small)
     return IngestPlan(small, listing, encodings, header_map, csv_lines, text_rows, survivors, coerced, loaded)
 
 
@@ -177,41 +223,16 @@ def ingest_trips(spark: SparkSession, landing: Landing, target: str, mode: str =
     if not any(r.status == "loaded" for r in report_rows):
         raise exports.NoTripFilesError("no listed trip export could be loaded")
 
-    read_obs, kept_obs, loaded_obs = Observation("read"), Observation("kept"), Observation("loaded")
-    csv_lines = plan.csv_lines.observe(read_obs, F.count_if(F.col("rejected")).alias("rejected"))
-    parsed = csv_lines.where(~F.col("rejected")).select(
-        "file_id", "line_no", "source_file", *exports._bound_columns(F.col("values"), exports.max_positions(plan.header_map))
-    )
-    text_rows = parsed.unionByName(exports.read_trip_workbooks(landing.files, landing.cells, plan.small))
-    read_rows_obs = Observation("read_rows")
-    text_rows = text_rows.observe(read_rows_obs, F.count(F.lit(1)).alias("rows"))
-    coerced = coercion.coerce_trip_fields(dedup.surviving_rows(text_rows, plan.listing, plan.small))
-    coerced = coerced.observe(
-        kept_obs,
-        F.count(F.lit(1)).alias("rows"),
-        *[F.count_if(F.col(c).isNull()).alias(c) for c in CORE_COLUMNS],
-    )
-    loaded = coercion.trips_layout(coerced.where(coercion.is_complete()))
-    loaded = loaded.observe(loaded_obs, F.count(F.lit(1)).alias("rows"))
-
+    counts = IngestCounts()
+    *_, loaded = _rows_chain(landing, plan.csv_lines, plan.header_map, plan.listing, plan.small, counts)
     table = VersionedTable(spark, target)
     version = table.commit(loaded, mode=mode, tag=tag)
 
-    rejected = int(read_obs.get.get("rejected") or 0)
-    n_read = int(read_rows_obs.get.get("rows") or 0)
-    kept = kept_obs.get
-    n_kept = int(kept.get("rows") or 0)
-    n_complete = int(loaded_obs.get.get("rows") or 0)
-    audit_rows = [
-        ("read", n_read, rejected),
-        ("deduplicated", n_kept, n_read - n_kept),
-        ("complete", n_complete, n_kept - n_complete),
-        ("loaded", n_complete, 0),
-    ]
+    audit_rows = counts.audit_rows()
     for stage, rows, dropped in audit_rows:
         log.info("ingest stage %s: %d rows, %d dropped", stage, rows, dropped)
     audit = spark.createDataFrame(audit_rows, "stage string, rows bigint, dropped bigint")
-    profile = spark.createDataFrame([(c, int(kept.get(c) or 0)) for c in CORE_COLUMNS], "column string, nulls bigint")
+    profile = spark.createDataFrame(counts.nulls(), "column string, nulls bigint")
 
     side = target.rstrip("/") + "_reports"
     report.write.mode("overwrite").parquet(f"{side}/file_load_report")
