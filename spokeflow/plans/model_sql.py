@@ -341,6 +341,49 @@ SELECT snapshot_id, fetched_at, CAST(i AS INTEGER) AS position,
 FROM el
 """
 
+INGEST_STATIONS_SQL = """
+WITH ok AS (
+    SELECT snapshot_id, fetched_at, json_extract(body, '$.data.stations') AS arr FROM station_snapshots
+    WHERE http_status = 200 AND body IS NOT NULL AND json_valid(body)
+      AND json_type(body, '$.data.stations') = 'ARRAY'),
+latest AS (SELECT arr FROM ok ORDER BY fetched_at DESC, snapshot_id DESC LIMIT 1),
+el AS (SELECT unnest(range(CAST(json_array_length(arr) AS BIGINT))) AS i, arr FROM latest),
+lab AS (
+    SELECT i, json_extract_string(arr, '$[' || i || '].label') AS station,
+           json_extract(arr, '$[' || i || '].coordinates') AS c FROM el)
+SELECT station, CAST(CAST(json_extract(c, '$[0]') AS DOUBLE) AS FLOAT) AS longitude,
+       CAST(CAST(json_extract(c, '$[1]') AS DOUBLE) AS FLOAT) AS latitude
+FROM (SELECT *, row_number() OVER (PARTITION BY station ORDER BY i) AS rn FROM lab WHERE station IS NOT NULL)
+WHERE rn = 1
+"""
+
+STATION_FEED_QUALITY_SQL = """
+WITH s AS (
+    SELECT snapshot_id, fetched_at, http_status,
+           CASE WHEN http_status = 200 AND body IS NOT NULL AND json_valid(body)
+                     AND json_type(body, '$.data.stations') = 'ARRAY'
+                THEN json_extract(body, '$.data.stations') END AS arr
+    FROM station_snapshots),
+el AS (SELECT snapshot_id, unnest(range(CAST(json_array_length(arr) AS BIGINT))) AS i, arr FROM s WHERE arr IS NOT NULL),
+e AS (
+    SELECT snapshot_id, i, json_extract_string(arr, '$[' || i || '].label') AS label,
+           json_extract(arr, '$[' || i || '].coordinates') AS c FROM el),
+f AS (
+    SELECT snapshot_id,
+           count(*) FILTER (WHERE label IS NOT NULL AND rn > 1) AS repeated,
+           count(*) FILTER (WHERE c IS NULL OR json_type(c) <> 'ARRAY' OR json_array_length(c) <> 2
+                               OR json_type(c, '$[0]') NOT IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+                               OR json_type(c, '$[1]') NOT IN ('BIGINT', 'UBIGINT', 'DOUBLE')) AS bad
+    FROM (SELECT *, row_number() OVER (PARTITION BY snapshot_id, label ORDER BY i) AS rn FROM e)
+    GROUP BY snapshot_id)
+SELECT s.snapshot_id, s.fetched_at, s.http_status, s.arr IS NOT NULL AS usable,
+       CAST(coalesce(json_array_length(s.arr), 0) AS BIGINT) AS elements,
+       CAST(coalesce(f.repeated, 0) AS BIGINT) AS repeated_labels,
+       CAST(coalesce(f.bad, 0) AS BIGINT) AS bad_coordinates
+FROM s LEFT JOIN f ON f.snapshot_id = s.snapshot_id
+"""
+
+
 # Query name -> reference SQL.
 MODEL_SQL = {
     "stg_bike_trips": STG_BIKE_TRIPS_SQL,
@@ -378,4 +421,6 @@ MODEL_SQL = {
 SOURCE_SQL = {
     "list_trip_files": LIST_TRIP_FILES_SQL,
     "read_station_snapshots": READ_STATION_SNAPSHOTS_SQL,
+    "ingest_stations": INGEST_STATIONS_SQL,
+    "station_feed_quality": STATION_FEED_QUALITY_SQL,
 }
