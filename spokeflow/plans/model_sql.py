@@ -384,6 +384,22 @@ FROM s LEFT JOIN f ON f.snapshot_id = s.snapshot_id
 """
 
 
+ROUTE_GRAPH_COMPONENTS_SQL = f"""
+WITH RECURSIVE {STAGED_CORE_CTE.strip()},
+links AS (
+    SELECT DISTINCT a, b FROM (
+        SELECT departure_station AS a, return_station AS b FROM core
+        UNION ALL SELECT return_station, departure_station FROM core)),
+nodes AS (SELECT DISTINCT a AS station FROM links),
+reach(station, other) AS (
+    SELECT station, station FROM nodes
+    UNION
+    SELECT r.station, l.b FROM reach r JOIN links l ON l.a = r.other),
+comp AS (SELECT station, min(other) AS component FROM reach GROUP BY station)
+SELECT station, component, count(*) OVER (PARTITION BY component) AS component_size FROM comp
+"""
+
+
 # Query name -> reference SQL.
 MODEL_SQL = {
     "stg_bike_trips": STG_BIKE_TRIPS_SQL,
@@ -415,6 +431,7 @@ MODEL_SQL = {
     "repeated_raw_trips": REPEATED_RAW_TRIPS_SQL,
     "strip_station_codes": STRIP_STATION_CODES_SQL,
     "unmatched_trip_stations": UNMATCHED_TRIP_STATIONS_SQL,
+    "route_graph_components": ROUTE_GRAPH_COMPONENTS_SQL,
 }
 
 # Queries over the landing and feed tables -> reference SQL.
