@@ -114,11 +114,13 @@ def repeated_phrases(docs: DataFrame, window: int = 50, id_col: str = "doc_id",
 
     def passages(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for row in batch.itertuples(index=False):
-                text = Words(row.body)
-                starts = [s for r in row.ranges if not r["repeated"] for s in range(r["start"], r["start"] + r["runs"])]
-                yield pd.DataFrame({"mark": row.mark, "id": row.id, "start": starts,
-                                    "passage": [xxhash.xxh3_128_digest(text.passage(s, window)) for s in starts]})
+            for at in range(0, len(batch), 64):
+                found = []
+                for row in batch.iloc[at:at + 64].itertuples(index=False):
+                    text = Words(row.body)
+                    starts = [s for r in row.ranges if not r["repeated"] for s in range(r["start"], r["start"] + r["runs"])]
+                    found += [(row.mark, row.id, s, xxhash.xxh3_128_digest(text.passage(s, window))) for s in starts]
+                yield pd.DataFrame(found, columns=["mark", "id", "start", "passage"])
 
     unsure = suspects.where(F.exists("ranges", lambda r: ~r["repeated"]))
     hashed = stored(unsure.mapInPandas(passages, f"mark bigint, id {id_type}, start bigint, passage binary"), "phrase_passages")

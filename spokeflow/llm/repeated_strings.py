@@ -10,7 +10,9 @@ length, and whatever is not yet told apart by then is a repeat.
 from __future__ import annotations
 
 import hashlib
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -27,7 +29,8 @@ PLACE_BITS = np.uint64(21)
 PLACE = np.uint64((1 << 21) - 1)
 SHARD_BYTES = (1 << 21) - 2  # text in one suffix array
 HEAD = 5  # bytes that fit beside a place in one number
-GROUP_BYTES = SHARD_BYTES // 4  # text of one anchor in one shard
+SHARD_AIM = 1 << 18  # text after which a shard ends with its anchor; small shards stay in the cache
+GROUP_BYTES = SHARD_BYTES // 2  # text of one anchor in one shard
 
 
 def eights(data: bytes) -> np.ndarray:
@@ -163,15 +166,14 @@ def repeated_strings(docs: DataFrame, length: int = 200, id_col: str = "doc_id",
     suspects = stored(rows.join(ranges, "mark").dropDuplicates(["mark"]), "string_suspects")
     looked_at = suspects.select("mark", F.col("body").cast("binary").alias("data"), F.explode(F.filter("ranges", lambda r: r["look"])).alias("r")) \
         .select("mark", "r.start", "r.anchor", F.pmod(F.hash("mark", "r.start"), F.coalesce("r.shards", F.lit(1))).alias("shard"),
-                F.col("r.shards").isNotNull().alias("split"),
+                F.coalesce("r.shards", F.lit(1)).alias("shards"),
                 F.substring("data", F.col("r.start").cast("int") + 1, (F.col("r.runs") + length - 1).cast("int")).alias("text"))
     found = stored(looked_at.repartition("anchor", "shard").sortWithinPartitions("anchor", "shard")
                    .mapInPandas(lambda batches: _searched(batches, length), FOUND), "string_repeats")
     # Strings met once in their shard may have a twin in another shard of the same anchor.
-    across = found.where("string IS NOT NULL")
-    twins = stored(across.groupBy("string").count().where("count > 1").select("string"), "string_twins")
-    more = found.where("string IS NULL").select("mark", "start", "runs").unionByName(
-        across.join(twins, "string").select("mark", "start", "runs"))
+    across = found.where("strings IS NOT NULL").select("anchor", "bucket", "strings").repartition("anchor", "bucket") \
+        .sortWithinPartitions("anchor", "bucket").mapInPandas(_met_again, "mark bigint, start bigint, runs bigint")
+    more = found.where("strings IS NULL").select("mark", "start", "runs").unionByName(across)
     more = more.groupBy("mark").agg(F.collect_list(F.struct("start", "runs")).alias("more"))
     changed = suspects.join(more, "mark", "left").select(
         "mark", "body", F.concat(F.transform(F.filter("ranges", lambda r: r["repeated"]), lambda r: F.struct(r["start"], r["runs"])),
@@ -181,17 +183,18 @@ def repeated_strings(docs: DataFrame, length: int = 200, id_col: str = "doc_id",
     return finished(scan, results, {"n_removed": 0, "n_spans": 0}, id_col).withColumnRenamed("size", "n_bytes")
 
 
-FOUND = "mark bigint, start bigint, runs bigint, string binary"
+FOUND = "mark bigint, start bigint, runs bigint, anchor bigint, bucket bigint, strings binary"
+STRING = np.dtype([("digest", "S16"), ("mark", "<i8"), ("start", "<i8")])
 
 
 def _searched(batches: Iterable[pd.DataFrame], length: int) -> Iterator[pd.DataFrame]:
     """Search segments in shards of bounded size. Those of one anchor, neighbours here, stay
-    together unless they are more than a shard's part, which ``split`` marks."""
+    together unless they are more than a shard's part, which is dealt to several ``shards``."""
     waiting, size, last = [], 0, None
     for batch in batches:
         for row in batch.itertuples(index=False):
             group = (row.anchor, row.shard)
-            if waiting and group != last and size > GROUP_BYTES or size + len(row.text) + 1 > SHARD_BYTES:
+            if waiting and group != last and size > SHARD_AIM or size + len(row.text) + 1 > SHARD_BYTES:
                 yield from _shard(waiting, length)
                 waiting, size = [], 0
             waiting.append(row)
@@ -201,12 +204,33 @@ def _searched(batches: Iterable[pd.DataFrame], length: int) -> Iterator[pd.DataF
 
 
 def _shard(rows: list, length: int) -> Iterator[pd.DataFrame]:
+    """The repeated ranges of each segment. Of anchors dealt to several shards also one string
+    of each kind, by digest; they leave in blocks, one for each of as many buckets."""
+    marks, starts, runs, split = [], [], [], defaultdict(list)
     for row, (repeated, single) in zip(rows, repeats_in([r.text for r in rows], length)):
-        first, runs = as_ranges(repeated)
-        yield pd.DataFrame({"mark": row.mark, "start": first + row.start, "runs": runs, "string": None})
-        if row.split:
-            yield pd.DataFrame({"mark": row.mark, "start": single + row.start, "runs": 1,
-                                "string": [xxhash.xxh3_128_digest(row.text[s:s + length]) for s in single.tolist()]})
+        first, count = as_ranges(repeated)
+        marks.append(np.full(len(first), row.mark))
+        starts.append(first + row.start)
+        runs.append(count)
+        for at in single.tolist() if row.shards > 1 else ():
+            # Ended by a one, as numpy cuts off zero bytes at the end.
+            digest = xxhash.xxh3_128_digest(row.text[at:at + length])[:15] + b"\1"
+            split[row.anchor, int.from_bytes(digest[:4]) % row.shards].append((digest, row.mark, at + row.start))
+    yield pd.DataFrame({"mark": np.concatenate(marks), "start": np.concatenate(starts), "runs": np.concatenate(runs),
+                        "anchor": None, "bucket": None, "strings": None})
+    if split:
+        blocks = [(anchor, bucket, np.array(strings, STRING).tobytes()) for (anchor, bucket), strings in split.items()]
+        yield pd.DataFrame(blocks, columns=["anchor", "bucket", "strings"]).assign(mark=None, start=None, runs=None)
+
+
+def _met_again(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Strings that several shards of one anchor hold. Blocks of a bucket are neighbours."""
+    rows = (row for batch in batches for row in batch.itertuples(index=False))
+    for _, blocks in groupby(rows, key=lambda row: (row.anchor, row.bucket)):
+        strings = np.frombuffer(b"".join(b.strings for b in blocks), STRING)
+        _, kind, count = np.unique(strings["digest"], return_inverse=True, return_counts=True)
+        twice = strings[count[kind] > 1]
+        yield pd.DataFrame({"mark": twice["mark"], "start": twice["start"], "runs": 1})
 
 
 def _removed(batches: Iterable[pd.DataFrame], length: int) -> Iterator[pd.DataFrame]:
