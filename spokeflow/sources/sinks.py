@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import functools
 import hashlib
 import json
 import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -33,7 +33,7 @@ class _Commit:
     """One commit record: version, the parts it publishes, an optional tag and the
     table schema (so parts with no rows still read back with their columns)."""
 
-    def __init__(self, version: int, parts: list[int], tag: str | None, committed_at: float,
+    def __init__(self, version: int, parts: list[str], tag: str | None, committed_at: float,
                  schema: str | None = None):
         self.version = version
         self.parts = parts
@@ -51,20 +51,21 @@ class _Commit:
     @classmethod
     def from_json(cls, text: str) -> "_Commit":
         d = json.loads(text)
-        return cls(int(d["version"]), [int(p) for p in d["parts"]], d.get("tag"), float(d["committed_at"]),
-                   d.get("schema"))
+        return cls(int(d["version"]), list(d["parts"]), d.get("tag"), float(d["committed_at"]), d.get("schema"))
 
 
 class VersionedTable:
     """A Parquet table whose every write is published atomically.
 
-    Each write goes to a new folder ``<path>/part-<n>``; only afterwards is a small
-    commit record ``<path>/_commits/<n>.json`` created (create-if-absent, so of two
-    writers racing for one version only one wins). Readers see the parts named by the
+    Each write goes to a folder ``<path>/_part=<id>`` that no other write uses; only
+    afterwards is a small commit record ``<path>/_commits/<n>.json`` created
+    (create-if-absent, so of two writers racing for one version only one wins and the
+    other fails without touching published rows). Readers see the parts named by the
     latest commit, so a job stopped mid-write leaves the previous version in place and a
     rerun simply writes a new part. Commits may carry a tag (an input fingerprint, a
     batch id, a file name); ``<path>/_tags/<hash>`` marks it, so a restarted job can
-    ask in one lookup whether it already published that work. Commit records are a few
+    ask in one lookup whether it already published that work. A job stopped between the
+    two leaves its tag in the latest commit record, which counts too. Records are a few
     bytes of metadata, read and written on the driver through the Hadoop file system.
     """
 
@@ -117,14 +118,22 @@ class VersionedTable:
         return hashlib.sha1(tag.encode("utf-8")).hexdigest()
 
     def has_tag(self, tag: str) -> bool:
-        return bool(self._fs.exists(self._p("_tags", self._tag_name(tag))))
+        if self._fs.exists(self._p("_tags", self._tag_name(tag))):
+            return True
+        head = self.latest()
+        return head is not None and head.tag == tag
+
+    def _mark(self, tag: str | None) -> None:
+        if tag is not None and not self._fs.exists(self._p("_tags", self._tag_name(tag))):
+            self._write_new(self._p("_tags", self._tag_name(tag)), tag)
 
     def tags(self) -> set[str]:
         """Tags of all commits."""
-        folder = self._p("_tags")
+        folder, head = self._p("_tags"), self.latest()
+        last = set() if head is None or head.tag is None else {head.tag}
         if not self._fs.exists(folder):
-            return set()
-        return {self._read_text(st.getPath()) for st in self._fs.listStatus(folder)}
+            return last
+        return last | {self._read_text(st.getPath()) for st in self._fs.listStatus(folder)}
 
     def exists(self) -> bool:
         return bool(self._versions())
@@ -135,13 +144,10 @@ class VersionedTable:
             if schema is None:
                 raise FileNotFoundError(f"no committed version under {self.path}")
             return self.spark.createDataFrame([], schema)
-        paths = [f"{self.path}/part-{p:06d}" for p in head.parts]
-        if schema is None and head.schema:
-            schema = T.StructType.fromJson(json.loads(head.schema))
-        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        # Each part is its own root (partition folders are discovered per root), so
-        # parts are scanned separately and unioned; filters reach every scan.
-        return functools.reduce(DataFrame.unionByName, [reader.parquet(p) for p in paths])
+        paths = [f"{self.path}/_part={p}" for p in head.parts]
+        schema = schema or T.StructType.fromJson(json.loads(head.schema))
+        # To Spark, parts are partitions of one table, so any number of them is one scan.
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths).select(*schema.fieldNames())
 
     def commit(self, df: DataFrame, mode: str = "overwrite", tag: str | None = None,
                partition_by: list[str] | None = None) -> int:
@@ -152,17 +158,17 @@ class VersionedTable:
             raise ValueError("mode must be 'overwrite' or 'append'")
         head = self.latest()
         version = 0 if head is None else head.version + 1
-        writer = df.write.mode("overwrite")
+        part = uuid.uuid4().hex
+        writer = df.write
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(f"{self.path}/part-{version:06d}")
-        parts = [version] if mode == "overwrite" or head is None else list(head.parts) + [version]
+        writer.parquet(f"{self.path}/_part={part}")
+        parts = [part] if mode == "overwrite" or head is None else [*head.parts, part]
         record = _Commit(version, parts, tag, time.time(), df.schema.json())
+        if head is not None:
+            self._mark(head.tag)  # in case that writer was stopped before it could
         self._write_new(self._p("_commits", f"{version:020d}.json"), record.to_json())
-        if tag is not None:
-            marker = self._p("_tags", self._tag_name(tag))
-            if not self._fs.exists(marker):
-                self._write_new(marker, tag)
+        self._mark(tag)
         self._head = record
         return version
 

@@ -1,5 +1,6 @@
 """Restartable writes: a run stopped mid-write leaves no trace in the published table."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from spokeflow.plans.ingest import Landing, ingest_trips
@@ -24,6 +25,23 @@ def test_versioned_table_ignores_unpublished_parts(spark):
     assert fresh.tags() == {"first", "second"}
 
 
+def test_stopped_before_its_tag_and_two_writers_at_once(spark, monkeypatch):
+    path = fresh_dir(spark, "test-race")
+    stopped = VersionedTable(spark, path)
+    monkeypatch.setattr(stopped, "_mark", lambda tag: None)
+    stopped.commit(spark.range(5).toDF("x"), tag="first")
+    assert VersionedTable(spark, path).has_tag("first")
+    # Both writers see version 0; the one that commits second must fail and change nothing.
+    slow, head = VersionedTable(spark, path), stopped.latest()
+    VersionedTable(spark, path).commit(spark.range(7).toDF("x"), mode="append", tag="second")
+    monkeypatch.setattr(slow, "latest", lambda: head)
+    with pytest.raises(Exception, match="(?i)exist"):
+        slow.commit(spark.range(100).toDF("x"), mode="append", tag="third")
+    fresh = VersionedTable(spark, path)
+    assert fresh.read().count() == 12
+    assert fresh.tags() == {"first", "second"}
+
+
 def test_resume_after_a_stopped_run_equals_one_clean_run(spark, small_dir):
     landing = Landing.from_tables(spark, small_dir)
     clean = ingest_trips(spark, landing, fresh_dir(spark, "test-clean")).trips()
