@@ -20,11 +20,12 @@ def upsert_stations(existing: DataFrame, incoming: DataFrame) -> DataFrame:
     return incoming.select("station", "longitude", "latitude").unionByName(kept)
 
 
-def coordinate_history(elements: DataFrame, open_versions: DataFrame | None = None) -> DataFrame:
+def coordinate_history(elements: DataFrame, responses: DataFrame, open_versions: DataFrame | None = None) -> DataFrame:
     """Versions of each label's (longitude, latitude) across feed responses.
 
     ``elements`` holds each response's first element per label (station, longitude,
-    latitude, snapshot_id, fetched_at). A version starts where a label is present with
+    latitude, snapshot_id, fetched_at); ``responses`` lists all responses with elements
+    (snapshot_id, fetched_at), also those without any label. A version starts where a label is present with
     a pair differing from its state in the previous response (absent counts as a
     state) and ends at the next response where the state differs. With
     ``open_versions`` (versions of an earlier history still current, ``valid_to`` null),
@@ -32,7 +33,7 @@ def coordinate_history(elements: DataFrame, open_versions: DataFrame | None = No
     its ``valid_from``. Returns the new and changed versions (all versions when no
     earlier history is given).
     """
-    snaps = elements.select("snapshot_id", "fetched_at").distinct()
+    snaps = responses.select("snapshot_id", "fetched_at").distinct()
     # Ordinal of each response; the snapshot list is one row per feed fetch.
     snaps = snaps.withColumn("k", F.row_number().over(Window.orderBy("fetched_at", "snapshot_id")))
     states = elements.join(small_side(snaps.select("snapshot_id", "k")), "snapshot_id").select(
@@ -69,9 +70,9 @@ def coordinate_history(elements: DataFrame, open_versions: DataFrame | None = No
     )
 
 
-def merge_history(history: DataFrame, elements: DataFrame) -> DataFrame:
+def merge_history(history: DataFrame, elements: DataFrame, responses: DataFrame) -> DataFrame:
     """The history after merging newer responses: closed versions stay, current
     versions are continued, closed or followed by new ones."""
     closed = history.where(F.col("valid_to").isNotNull())
     current = history.where(F.col("valid_to").isNull())
-    return closed.select(*HISTORY_COLUMNS).unionByName(coordinate_history(elements, current))
+    return closed.select(*HISTORY_COLUMNS).unionByName(coordinate_history(elements, responses, current))

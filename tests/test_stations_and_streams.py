@@ -1,27 +1,84 @@
 """Station feed jobs and streaming jobs: merges, idempotence and restarts."""
 
+import os
+import shutil
+from datetime import datetime
+
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from spokeflow.operators import flows, staging
 from spokeflow.operators import stations as ops
+from spokeflow.plans import streams
+from spokeflow.plans.stations import update_coordinate_history
 from spokeflow.session import fresh_dir
 from spokeflow.sources import station_feed
+from spokeflow.sources.sinks import VersionedTable
 from spokeflow.sources.tables import Tables
 from spokeflow.streaming.departures import stream_hourly_departures
-from spokeflow.streaming.stations import stream_station_latest
+from spokeflow.streaming.stations import SNAPSHOT_SCHEMA, stream_station_latest
 from tests.compare import assert_same_rows
 
 
 def test_history_merged_in_two_parts_equals_one_pass(spark, small_dir):
-    elements = station_feed.first_elements(Tables(spark, small_dir).station_snapshots)
+    snapshots = Tables(spark, small_dir).station_snapshots
+    elements, responses = station_feed.first_elements(snapshots), station_feed.responses(snapshots)
     cut = elements.select(F.percentile_approx("snapshot_id", 0.5)).first()[0]
-    whole = ops.coordinate_history(elements)
-    first = ops.coordinate_history(elements.where(F.col("snapshot_id") <= cut))
-    merged = ops.merge_history(first, elements.where(F.col("snapshot_id") > cut))
+    old, new = F.col("snapshot_id") <= cut, F.col("snapshot_id") > cut
+    whole = ops.coordinate_history(elements, responses)
+    first = ops.coordinate_history(elements.where(old), responses.where(old))
+    merged = ops.merge_history(first, elements.where(new), responses.where(new))
     assert_same_rows(merged.select(*whole.columns), whole.toPandas())
 
 
+def _feed(spark, bodies):
+    """Invented feed responses, one per (id, hour, element list)."""
+    rows = [(i, datetime(2024, 1, 1, hour), 200, '{"data": {"stations": [%s]}}' % stations) for i, hour, stations in bodies]
+    return spark.createDataFrame(rows, SNAPSHOT_SCHEMA)
+
+
+def test_history_with_unlabelled_and_late_responses(spark):
+    here, moved, unlabelled = ('{"label": "A", "coordinates": [1, 2]}', '{"label": "A", "coordinates": [3, 4]}', '{"coordinates": [1, 2]}')
+    table = VersionedTable(spark, fresh_dir(spark, "test-history"))
+    bodies = [(1, 1, here), (2, 3, here)]
+    assert update_coordinate_history(table, _feed(spark, bodies)).count() == 1
+    bodies.append((3, 4, unlabelled))
+    assert [r.valid_to for r in update_coordinate_history(table, _feed(spark, bodies)).collect()] == [datetime(2024, 1, 1, 4)]
+    bodies += [(4, 2, moved), (5, 5, here)]  # the fourth landed late
+    found = update_coordinate_history(table, _feed(spark, bodies)).collect()
+    assert sorted((r.valid_from.hour, r.valid_to and r.valid_to.hour, r.longitude) for r in found if r.valid_to) == [
+        (1, 2, 1.0), (2, 3, 3.0), (3, 4, 1.0)]
+    assert [(r.valid_from.hour, r.longitude) for r in found if not r.valid_to] == [(5, 1.0)]
+
+
+def test_odd_feed_elements_lose_only_their_own_values(spark):
+    feed = _feed(spark, [(1, 1, '7, {"label": "A", "coordinates": ["1.5", 2]}, {"label": "B", "coordinates": [3, 4]}')])
+    cut_off = feed.withColumn("body", F.concat("body", F.lit(" and more"))).withColumn("snapshot_id", F.lit(2).cast("long"))
+    found = station_feed.read_station_snapshots(feed.union(cut_off)).orderBy("position").collect()
+    assert [(r.snapshot_id, r.station, r.n_coordinates, r.latitude) for r in found] == [(1, None, 0, None), (1, "A", 2, 2.0), (1, "B", 2, 4.0)]
+    quality = station_feed.station_feed_quality(feed.union(cut_off)).orderBy("snapshot_id").collect()
+    assert [(r.usable, r.elements, r.bad_coordinates) for r in quality] == [(True, 3, 2), (False, 0, 0)]
+
+
+@pytest.mark.parametrize("parts", [None, 3])
+def test_stream_jobs_read_tables_of_one_file_or_many(spark, small_dir, parts):
+    folder = fresh_dir(spark, "test-stream-tables")
+    for name in ("raw_trips", "stations", "station_snapshots", "export_files", "export_lines", "workbook_cells"):
+        table = Tables(spark, small_dir)
+        path = f"{folder}/{name}.parquet"
+        if parts:
+            spark.read.parquet(table.path(name)).repartition(parts).write.parquet(path)
+        else:
+            os.makedirs(folder, exist_ok=True)
+            shutil.copy(table.path(name), path)
+    t = Tables(spark, small_dir)
+    want = flows.hourly_departures(staging.staged_trips_core(t.raw_trips), t.stations).toPandas()
+    assert_same_rows(streams.stream_hourly_departures_job(spark, folder), want)
+    assert streams.stream_station_latest_job(spark, folder).count() > 0
+    assert streams.stream_ingest_trips_job(spark, folder).count() > 0
+
+
 def test_upsert_is_idempotent(spark, small_dir):
     t = Tables(spark, small_dir)
     incoming = station_feed.latest_station_rows(t.station_snapshots)
