@@ -13,7 +13,7 @@ PLAIN_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 # Accepted wall-clock layouts; month, day and hour may have one or two digits.
 # 'yyyy-MM-dd HH:mm', 'yyyy-MM-dd HH:mm:ss', 'yyyy-MM-ddTHH:mm:ss' and 'M/d/yyyy H:mm'.
-_ISO = r"^\d{4}-\d{1,2}-\d{1,2}( \d{1,2}:\d{2}(:\d{2})?|T\d{1,2}:\d{2}:\d{2})$"
+_ISO = r"^\d{4}-\d{1,2}-\d{1,2}( \d{1,2}:\d{2}(:[0-5]\d)?|T\d{1,2}:\d{2}:[0-5]\d)$"
 _US = r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}$"
 
 
@@ -47,9 +47,15 @@ def parse_timestamp(c: Column) -> Column:
 
 
 def parse_whole_number(c: Column) -> Column:
-    """A number with a whole value as bigint ('12', '12.0'); fractions and text give null."""
+    """A number with a whole value as bigint ('12', '12.0', '1.2e1'); fractions, however
+    small, and text give null."""
     dec = F.when(c.rlike(PLAIN_NUMBER), c.try_cast("decimal(38,10)"))
-    return F.when(dec == F.floor(dec), dec.try_cast("bigint"))
+    # The decimal rounds to ten places, so a tiny fraction is told by its digits or as a double.
+    written_fraction = c.rlike(r"^[^eE]*\.[0-9]*[1-9][0-9]*$")
+    double = c.try_cast("double")
+    vanished = (dec == 0) & c.rlike(r"^[^eE]*[1-9]")
+    whole = (dec == F.floor(dec)) & (double == F.floor(double)) & ~written_fraction & ~vanished
+    return F.when(whole, dec.try_cast("bigint"))
 
 
 def parse_flag(c: Column) -> Column:

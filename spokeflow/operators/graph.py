@@ -15,40 +15,17 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokeflow.operators.components import connected_components
 from spokeflow.session import checkpointed, small_side
 
 log = logging.getLogger(__name__)
 
 
-def _links(core: DataFrame) -> DataFrame:
-    """Undirected station links with self-links for every node (a node always 'hears' itself)."""
-    pairs = core.select(F.col("departure_station").alias("a"), F.col("return_station").alias("b")).distinct()
-    both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    selfs = both.select(F.col("a"), F.col("a").alias("b"))
-    return both.unionByName(selfs).distinct()
-
-
-def route_graph_components(core: DataFrame, block: int = 4, max_blocks: int = 1000) -> DataFrame:
+def route_graph_components(core: DataFrame) -> DataFrame:
     """Each station with the smallest station name (code-point order) reachable from
-    it, and the size of that component. Labels spread by min-propagation until no
-    label changes."""
-    links = checkpointed(_links(core))
-    labels = checkpointed(links.select(F.col("a").alias("station")).distinct().withColumn("component", F.col("station")))
-    for _ in range(max_blocks):
-        nxt = labels
-        for _ in range(block):
-            nxt = (
-                links.join(nxt.withColumnRenamed("station", "a"), "a")
-                .groupBy(F.col("b").alias("station"))
-                .agg(F.min("component").alias("component"))
-            )
-        nxt = checkpointed(nxt)
-        changed = nxt.join(labels.withColumnRenamed("component", "_old"), "station").where(
-            F.col("component") != F.col("_old")
-        ).limit(1).count()
-        labels = nxt
-        if changed == 0:
-            break
+    it, and the size of that component."""
+    pairs = core.select(F.col("departure_station").alias("a"), F.col("return_station").alias("b"))
+    labels = connected_components(pairs).withColumnRenamed("vertex", "station")
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "component").select("station", "component", "component_size")
 
@@ -57,7 +34,7 @@ DAMPING = 0.85
 _SINK = None  # the virtual node is the row whose station is null
 
 
-def station_flow_rank(core: DataFrame, tol: float = 1e-12, block: int = 10, max_blocks: int = 200) -> DataFrame:
+def station_flow_rank(core: DataFrame, tol: float = 1e-12, block: int = 10) -> DataFrame:
     """Flow rank r over the N stations: r(v) = 0.15/N + 0.85 * (sum over u with trips of
     r(u) * w(u,v) / out(u) + sum over u without trips out of r(u) / N), sum of r = 1.
 
@@ -101,7 +78,9 @@ def station_flow_rank(core: DataFrame, tol: float = 1e-12, block: int = 10, max_
             nodes.sparkSession.createDataFrame([(None, n_dangling / n_nodes)], "station string, r double")
         )
     )
-    for i in range(max_blocks):
+    delta = None if n_nodes == 0 else float("inf")
+    # Each step shrinks the distance to the answer by the damping factor, so this ends.
+    while delta is not None and delta >= tol:
         nxt = y
         for _ in range(block):
             nxt = _step(links, base, nxt)
@@ -110,9 +89,7 @@ def station_flow_rank(core: DataFrame, tol: float = 1e-12, block: int = 10, max_
             F.sum(F.abs(F.col("r") - F.col("_old")))
         ).first()[0]
         y = nxt
-        log.info("flow rank block %d: L1 change %.3e", i, delta)
-        if delta is not None and delta < tol:
-            break
+        log.info("flow rank: change %s", delta)
     return y.where(F.col("station").isNotNull()).select("station", F.col("r").alias("flow_rank"))
 
 

@@ -59,16 +59,26 @@ def daily_patterns(station_hourly: DataFrame) -> DataFrame:
     )
 
 
-def popular_routes(route_flows: DataFrame) -> DataFrame:
-    """Ranks route-hour rows by trip count within their hour and within their day.
-    Both windows are clustered by the day, so they share one shuffle."""
-    by_hour = Window.partitionBy("departed_date", "departed_hour").orderBy(F.desc("trip_count"))
-    by_day = Window.partitionBy("departed_date").orderBy(F.desc("trip_count"))
-    return route_flows.select(
-        "*",
-        F.rank().over(by_hour).cast("long").alias("hourly_rank"),
-        F.rank().over(by_day).cast("long").alias("daily_rank"),
+def ranked_by_trips(rows: DataFrame, within: str, name: str) -> DataFrame:
+    """``rows`` with their rank by ``trip_count`` (largest first, ties share a rank) among
+    rows of equal ``within``.
+
+    Rows are counted per trip count first. Ranks follow from running sums over those few
+    counts, so no task has to sort all rows of a busy period.
+    """
+    counts = rows.groupBy(within, "trip_count").agg(F.count(F.lit(1)).alias("_rows"))
+    above = Window.partitionBy(within).orderBy(F.desc("trip_count")).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = counts.select(
+        F.col(within).alias("_within"), F.col("trip_count").alias("_trips"),
+        (F.coalesce(F.sum("_rows").over(above), F.lit(0)) + 1).cast("long").alias(name),
     )
+    same = F.col(within).eqNullSafe(F.col("_within")) & (F.col("trip_count") == F.col("_trips"))
+    return rows.join(ranks, same).drop("_within", "_trips")
+
+
+def popular_routes(route_flows: DataFrame) -> DataFrame:
+    """Ranks route-hour rows by trip count within their hour and within their day."""
+    return ranked_by_trips(ranked_by_trips(route_flows, "departed_hour", "hourly_rank"), "departed_date", "daily_rank")
 
 
 def route_daily_totals(route_flows: DataFrame) -> DataFrame:
@@ -77,8 +87,7 @@ def route_daily_totals(route_flows: DataFrame) -> DataFrame:
         F.sum("trip_count").alias("trip_count"),
         F.sum("electric_trips").alias("electric_trips"),
     )
-    w = Window.partitionBy("departed_date").orderBy(F.desc("trip_count"))
-    return daily.withColumn("daily_rank", F.rank().over(w).cast("long"))
+    return ranked_by_trips(daily, "departed_date", "daily_rank")
 
 
 def station_hour_profile(station_hourly: DataFrame) -> DataFrame:

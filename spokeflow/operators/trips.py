@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from spokeflow.functions.coerce import nan_to_null
 
 def od_matrix_monthly(core: DataFrame) -> DataFrame:
     """Directed trip counts per month between departure and return station."""
@@ -20,9 +21,10 @@ def od_matrix_monthly(core: DataFrame) -> DataFrame:
 
 
 def demand_by_temperature(core: DataFrame) -> DataFrame:
-    """Trips and means per whole degree of departure temperature, electric or not."""
+    """Trips and means per whole degree of departure temperature, electric or not. Missing,
+    infinite and absurdly large temperatures share the null degree."""
     return core.groupBy(
-        F.floor("departure_temp_c").cast("int").alias("temp_c"), "is_electric"
+        F.floor(nan_to_null(F.col("departure_temp_c"))).try_cast("int").alias("temp_c"), "is_electric"
     ).agg(
         F.count(F.lit(1)).alias("trips"),
         F.avg("duration_sec").alias("avg_duration_sec"),

@@ -276,13 +276,18 @@ def rejected_line_counts(files: DataFrame, lines: DataFrame, encodings: DataFram
 # Workbooks
 
 EXCEL_EPOCH = "1899-12-30 00:00:00"
+# Serial numbers of 0001-01-01 and 9999-12-31.
+FIRST_SERIAL, LAST_SERIAL = -693593, 2958465
 
 
 def _excel_serial_text(value: Column) -> Column:
-    """Days since 1899-12-30 (with a fraction) as 'yyyy-MM-dd HH:mm:ss', to the nearest second."""
-    seconds = F.round(value.try_cast("decimal(38,10)") * 86400, 0).cast("long")
+    """Days since 1899-12-30 (with a fraction) as 'yyyy-MM-dd HH:mm:ss', to the nearest second.
+    A number that is no day of the years 1 to 9999 keeps its own text."""
+    days = value.try_cast("decimal(38,10)")
+    in_calendar = days.between(FIRST_SERIAL, LAST_SERIAL)
+    seconds = F.round(F.when(in_calendar, days) * 86400, 0).try_cast("long")
     ts = F.timestamp_add("SECOND", seconds, F.lit(EXCEL_EPOCH).cast("timestamp_ntz"))
-    return F.date_format(ts, "yyyy-MM-dd HH:mm:ss")
+    return F.when(in_calendar, F.date_format(ts, "yyyy-MM-dd HH:mm:ss")).otherwise(value)
 
 
 def workbook_header_map(files: DataFrame, cells: DataFrame, small: bool | None = None) -> DataFrame:

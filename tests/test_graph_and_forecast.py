@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from spokeflow.operators import forecast, marts
+from spokeflow.operators import forecast, graph, marts
 from spokeflow.plans import models
 
 
@@ -49,6 +49,12 @@ def test_components_match_union_find(spark, small_dir):
     assert got == want
 
 
+def test_components_of_a_long_chain(spark):
+    names = [f"s{i:03d}" for i in range(61)]
+    chain = spark.createDataFrame(list(zip(names, names[1:])), "departure_station string, return_station string")
+    assert {(r.component, r.component_size) for r in graph.route_graph_components(chain).collect()} == {("s000", 61)}
+
+
 def test_forecast_beats_seasonal_mean(spark, small_dir):
     dense = marts.station_hourly_dense(models._station_hourly(spark, small_dir))
     pred = forecast.forecast_departures(dense)
