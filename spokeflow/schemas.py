@@ -86,27 +86,3 @@ STATIONS_SCHEMA = T.StructType(
         T.StructField("latitude", T.FloatType()),
     ]
 )
-
-# Station feed payload: only the keys the feed readers use.
-FEED_SCHEMA = T.StructType(
-    [
-        T.StructField(
-            "data",
-            T.StructType(
-                [
-                    T.StructField(
-                        "stations",
-                        T.ArrayType(
-                            T.StructType(
-                                [
-                                    T.StructField("label", T.StringType()),
-                                    T.StructField("coordinates", T.ArrayType(T.DoubleType())),
-                                ]
-                            )
-                        ),
-                    )
-                ]
-            ),
-        )
-    ]
-)
