@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spokeflow.llm.tables import stored, text_table
+from spokeflow.llm.tables import identified, stored, text_table
 
 # Anything but letters, digits and characters beyond ASCII, in lower-cased text.
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -100,8 +100,9 @@ def benchmark_hits(
         found = part if found is None else found.unionByName(part)
     counts = docs.select(F.col(id_col).alias("id"), F.regexp_count(F.coalesce(F.col(text_col), F.lit("")), F.lit(WORD)).cast("long").alias("n_words"))
     if found is None:
-        empty = "struct<hit_id:string,n_hit:bigint,items:array<string>>"
-        found = docs.sparkSession.createDataFrame([], empty)
+        nothing = F.lit(None)
+        found = counts.where("false").select(
+            F.col("id").alias("hit_id"), nothing.cast("bigint").alias("n_hit"), nothing.cast("array<string>").alias("items"))
     else:
         found = _per_document(stored(found.distinct(), "benchmark_passages"))
     joined = counts.join(found, F.col("id").eqNullSafe(F.col("hit_id")), "left")
@@ -124,10 +125,15 @@ def _per_document(passages: DataFrame) -> DataFrame:
         .select(F.col("id").alias("hit_id"), "n_hit", "items")
 
 
-def without_benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """The documents that are not contaminated, with all their columns."""
-    bad = benchmark_hits(docs, benchmark, id_col=id_col, **options).where("contaminated").select(F.col(id_col).alias("_bad")).distinct()
-    return docs.join(bad, F.col(id_col).eqNullSafe(F.col("_bad")), "left_anti")
+def without_benchmark_passages(
+    docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options,
+) -> DataFrame:
+    """The documents that are not contaminated, with all their columns. Each row is judged by
+    its own text, also where keys are null or repeat."""
+    rows = identified(docs, id_col, text_col)
+    found = benchmark_hits(rows, benchmark, id_col="key", text_col="body", **options)
+    bad = found.where("contaminated").select(F.col("key").alias("bad")).distinct()
+    return rows.join(bad, F.col("key") == F.col("bad"), "left_anti").select("row.*")
 
 
 def benchmark_hits_job(spark: SparkSession, tables_dir: str) -> DataFrame:

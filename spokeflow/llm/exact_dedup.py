@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokeflow.llm.tables import id_and_text, stored, text_table
+from spokeflow.llm.tables import id_and_text, identified, only, stored, text_table
 
 # ASCII white space: space, tab, line feed, vertical tab, form feed, carriage return.
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
@@ -80,10 +80,10 @@ def _told_apart(rows: DataFrame, members: DataFrame, groups: DataFrame, clashes:
 
 
 def without_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents that stay, with all their columns."""
-    keep = exact_duplicates(docs, id_col, text_col).where("kept").select(F.col(id_col)).distinct()
-    matched = docs.join(keep.withColumnRenamed(id_col, "_kept"), F.col(id_col).eqNullSafe(F.col("_kept")), "left_semi")
-    return matched.select(*docs.columns)
+    """One document of each group of equal texts, the one with the smallest key, with all its
+    columns. Of rows that repeat key and text, one stays; a null key stays if no other does."""
+    rows = identified(docs, id_col, text_col)
+    return only(rows, exact_duplicates(rows, "key", "body").where("kept").select("key"))
 
 
 def exact_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spokeflow.llm.tables import stored, text_table
+from spokeflow.llm.tables import identified, stored, text_table
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -166,17 +166,21 @@ def mixture(
     )
 
 
-def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+def mixed_documents(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", **options,
+) -> DataFrame:
     """The mix itself: a row per copy taken, with all columns of ``docs``, its ``shard`` and
-    ``position``. A shard lies in one task's output, in order of position. Text cut at the
-    end of a target keeps its leading words, joined by one space."""
-    draws = mixture(docs, id_col=id_col, text_col=text_col, **options).select(
-        F.col(id_col).alias("_id"), F.col("size").alias("_size"), F.explode("draws").alias("_draw"))
-    found = docs.join(draws.distinct(), F.col(id_col).eqNullSafe(F.col("_id")))
-    words = F.slice(F.regexp_extract_all(F.col(text_col), F.lit(WORD), F.lit(0)), F.lit(1), F.col("_draw.words").cast("int"))
-    cut = F.when(F.col("_draw.words") < F.col("_size"), F.array_join(words, " ")).otherwise(F.col(text_col))
-    columns = [cut.alias(c) if c == text_col else F.col(c) for c in docs.columns if c not in ("shard", "position")]
-    out = found.select(*columns, F.col("_draw.shard").alias("shard"), F.col("_draw.position").alias("position"))
+    ``position``, which replace columns of these names. A shard lies in one task's output, in
+    order of position. Text cut at the end of a target keeps its leading words, joined by one
+    space. Rows with null or repeated keys are documents of their own."""
+    rows = identified(docs, id_col, text_col).withColumn("source", F.col("row")[source_col])
+    draws = mixture(rows, id_col="key", text_col="body", source_col="source", **options).select(
+        F.col("key").alias("drawn"), "size", F.explode("draws").alias("draw"))
+    found = rows.join(draws.distinct(), F.col("key") == F.col("drawn"))
+    words = F.slice(F.regexp_extract_all("body", F.lit(WORD), F.lit(0)), F.lit(1), F.col("draw.words").cast("int"))
+    cut = F.when(F.col("draw.words") < F.col("size"), F.array_join(words, " ")).otherwise(F.col("body"))
+    columns = [(cut if c == text_col else F.col("row")[c]).alias(c) for c in docs.columns if c not in ("shard", "position")]
+    out = found.select(*columns, F.col("draw.shard").alias("shard"), F.col("draw.position").alias("position"))
     return out.repartition("shard").sortWithinPartitions("shard", "position")
 
 

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokeflow.llm.tables import id_and_text, stored, text_table
+from spokeflow.llm.tables import id_and_text, identified, only, stored, text_table
 from spokeflow.operators.components import connected_components
 
 SEED = 42
@@ -169,10 +169,10 @@ def fingerprint_links(values: DataFrame, max_bits: int) -> DataFrame:
 
 
 def one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
-    """The document with the smallest key of each component, with all its columns."""
-    found = near_duplicates(docs, id_col=id_col, text_col=text_col, **options)
-    drop = found.where(~F.col(id_col).eqNullSafe(F.col("component_id"))).select(F.col(id_col).alias("_drop")).distinct()
-    return docs.join(drop, F.col(id_col).eqNullSafe(F.col("_drop")), "left_anti")
+    """The document with the smallest key of each component, with all its columns. Of rows
+    that repeat key and text, one stays; a null key stays if its component has no other."""
+    rows = identified(docs, id_col, text_col)
+    return only(rows, near_duplicates(rows, id_col="key", text_col="body", **options).select("component_id"))
 
 
 def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:

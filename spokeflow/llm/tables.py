@@ -29,3 +29,23 @@ def id_and_text(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.select(
         F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("body")
     )
+
+
+def identified(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``docs`` with all columns in ``row``, beside ``key`` and ``body`` (null as empty).
+
+    The key tells rows apart by id and text, so rows without an id, or with the id of
+    another text, are documents of their own. It is never null, and null ids sort last.
+    """
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    key = F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"), F.xxhash64(text).alias("text"))
+    return docs.select(F.struct("*").alias("row"), key.alias("key"), text.alias("body"))
+
+
+def only(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The documents of ``identified`` rows whose key is in the one column of ``keys``, each
+    once. Repeated rows are merged inside each task before they are shuffled."""
+    wanted = keys.toDF("wanted").distinct()
+    # With one type on both sides, the join needs no second shuffle of the documents.
+    once = rows.select(F.col("key").cast(wanted.schema["wanted"].dataType).alias("key"), "row").dropDuplicates(["key"])
+    return once.join(wanted, F.col("key") == F.col("wanted"), "left_semi").select("row.*")

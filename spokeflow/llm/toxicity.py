@@ -12,14 +12,14 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import ahocorasick
 import pandas as pd
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokeflow.llm.tables import stored, text_table
@@ -67,35 +67,60 @@ def learn_lexicon(labelled: DataFrame, min_docs: int, min_ratio: float, size: in
 
 
 def with_hits(docs: DataFrame, lexicon: list[tuple[str, float]], exceptions: tuple[str, ...]) -> DataFrame:
-    """``docs`` (id, body, ...) with ``total`` and ``density`` of lexicon weight, without texts."""
-    rest = [f for f in docs.schema.fields if f.name != "body"]
-    schema = ", ".join([f"{f.name} {f.dataType.simpleString()}" for f in rest] + ["total double", "density double"])
-
-    def scored(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """``docs`` with ``total`` and ``density`` of the lexicon weight in ``body``."""
+    def weighed(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         automaton = ahocorasick.Automaton()
         for term, weight in lexicon:
             automaton.add_word(f" {term}", (len(term) + 1, weight))
         for phrase in exceptions:
             automaton.add_word(folded(phrase), (len(folded(phrase)), None))
         automaton.make_automaton()
-        for batch in batches:
+        for texts in batches:
             totals, densities = [], []
-            for text in batch["body"]:
+            for text in texts:
                 plain = folded(text)
                 hits = [(end - length + 1, end, weight) for end, (length, weight) in automaton.iter(plain)]
                 safe = [(a, b) for a, b, weight in hits if weight is None]
                 total = sum(w for a, b, w in hits if w is not None and not any(s <= a and b <= e for s, e in safe))
                 totals.append(math.log1p(total))
                 densities.append(math.log1p(100 * total / (plain.count(" ") + 20)))
-            yield batch.drop(columns="body").assign(total=totals, density=densities)
+            yield pd.DataFrame({"total": totals, "density": densities}, dtype=float)
+
+    hits = F.pandas_udf(weighed, "total double, density double")
+    return docs.withColumn("hits", hits("body")).select(*docs.columns, "hits.total", "hits.density")
 
-    return docs.mapInPandas(scored, schema)
 
+def held_out(key: Column) -> Column:
+    """Whether the labels of this document are kept from learning, to measure accuracy."""
+    return F.coalesce(F.crc32(key.cast("string")) % 5 == 0, F.lit(False))
 
-def toxicity(
+
+def learnt_score(
     docs: DataFrame, labels: DataFrame, min_docs: int = 5, min_ratio: float = 10.0, lexicon_size: int = 5_000,
     exceptions: tuple[str, ...] = EXCEPTIONS, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
-) -> DataFrame:
+) -> Callable[[DataFrame], DataFrame]:
+    """Learn from the labelled ``docs`` that are not held out. Returns a function that puts
+    ``score`` and ``predicted`` in place of the ``body`` of any texts."""
+    known = labels.where(F.col(label_col).isNotNull()).groupBy(F.col(id_col).alias("id")).agg(F.max(label_col).cast("int").alias("toxic"))
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("body"))
+    taught = stored(rows.join(known, "id").where(~held_out(F.col("id"))), "toxicity_labelled")
+    lexicon = learn_lexicon(taught, min_docs, min_ratio, lexicon_size)
+    if not lexicon:
+        return lambda texts: texts.drop("body").withColumns({"score": F.lit(0.0), "predicted": F.lit(0)})
+    vectors = VectorAssembler(inputCols=["total", "density"], outputCol="features")
+    teacher = stored(with_hits(taught, lexicon, exceptions), "toxicity_hits")
+    model = LogisticRegression(labelCol="toxic", regParam=1e-4, maxIter=50).fit(vectors.transform(teacher))
+    score = vector_to_array("probability")[1]
+
+    def scored(texts: DataFrame) -> DataFrame:
+        rest = [c for c in texts.columns if c != "body"]
+        found = model.transform(vectors.transform(with_hits(texts, lexicon, exceptions)))
+        return found.select(*rest, score.alias("score"), (score >= 0.5).cast("int").alias("predicted"))
+
+    return scored
+
+
+def toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """One row per input row: ``score``, the probability that its whole text is toxic,
     ``predicted`` (1 from a score of 0.5) and ``held_out``.
 
@@ -104,26 +129,17 @@ def toxicity(
     measured there. Null and empty texts hold no hits and get the lowest score. Without
     labels of both kinds all scores are 0. Null labels are left out.
     """
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("body"))
-    known = labels.where(F.col(label_col).isNotNull()).groupBy(F.col(id_col).alias("id")).agg(F.max(label_col).cast("int").alias("toxic"))
-    held_out = F.coalesce(F.crc32(F.col("id").cast("string")) % 5 == 0, F.lit(False))
-    taught = stored(rows.join(known, "id").where(~held_out), "toxicity_labelled")
-    lexicon = learn_lexicon(taught, min_docs, min_ratio, lexicon_size)
-    found = with_hits(rows, lexicon, exceptions).withColumn("held_out", held_out)
-    if not lexicon:
-        return found.select(F.col("id").alias(id_col), "held_out", F.lit(0.0).alias("score"), F.lit(0).alias("predicted"))
-    vectors = VectorAssembler(inputCols=["total", "density"], outputCol="features")
-    teacher = stored(with_hits(taught, lexicon, exceptions), "toxicity_hits")
-    model = LogisticRegression(labelCol="toxic", regParam=1e-4, maxIter=50).fit(vectors.transform(teacher))
-    score = vector_to_array("probability")[1]
-    return model.transform(vectors.transform(found)).select(
-        F.col("id").alias(id_col), "held_out", score.alias("score"), (score >= 0.5).cast("int").alias("predicted"))
+    scored = learnt_score(docs, labels, id_col=id_col, text_col=text_col, **options)
+    found = scored(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("body")))
+    return found.select(F.col("id").alias(id_col), held_out(F.col("id")).alias("held_out"), "score", "predicted")
 
 
-def without_toxic(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """The documents not predicted toxic, with all their columns."""
-    toxic = toxicity(docs, labels, id_col=id_col, **options).where("predicted = 1").select(F.col(id_col).alias("_toxic")).distinct()
-    return docs.join(toxic, F.col(id_col).eqNullSafe(F.col("_toxic")), "left_anti")
+def without_toxic(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+    """The documents not predicted toxic, with all their columns. Each row is judged by its
+    own text alone, so nothing is shuffled."""
+    scored = learnt_score(docs, labels, id_col=id_col, text_col=text_col, **options)
+    rows = docs.select(F.struct("*").alias("row"), F.col(text_col).alias("body"))
+    return scored(rows).where("predicted = 0").select("row.*")
 
 
 def toxicity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
