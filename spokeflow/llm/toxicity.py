@@ -97,13 +97,20 @@ def held_out(key: Column) -> Column:
 
 def learnt_score(
     docs: DataFrame, labels: DataFrame, min_docs: int = 5, min_ratio: float = 10.0, lexicon_size: int = 5_000,
-    exceptions: tuple[str, ...] = EXCEPTIONS, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
+    exceptions: tuple[str, ...] = EXCEPTIONS, max_labels: int = 500_000,
+    id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
 ) -> Callable[[DataFrame], DataFrame]:
     """Learn from the labelled ``docs`` that are not held out. Returns a function that puts
-    ``score`` and ``predicted`` in place of the ``body`` of any texts."""
-    known = labels.where(F.col(label_col).isNotNull()).groupBy(F.col(id_col).alias("id")).agg(F.max(label_col).cast("int").alias("toxic"))
+    ``score`` and ``predicted`` in place of the ``body`` of any texts.
+
+    Of more than ``max_labels`` labels about that many are used, chosen by a hash of the key.
+    They are few enough to be sent to every executor, so texts need not be shuffled."""
+    given = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("toxic")).where(
+        F.col("toxic").isNotNull() & ~held_out(F.col("id")))
+    chosen = given.where(F.pmod(F.xxhash64("id"), F.lit(max(1, given.count()))) < max_labels)
+    known = chosen.groupBy("id").agg(F.max("toxic").alias("toxic"))
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("body"))
-    taught = stored(rows.join(known, "id").where(~held_out(F.col("id"))), "toxicity_labelled")
+    taught = stored(rows.join(F.broadcast(known), "id"), "toxicity_labelled")
     lexicon = learn_lexicon(taught, min_docs, min_ratio, lexicon_size)
     if not lexicon:
         return lambda texts: texts.drop("body").withColumns({"score": F.lit(0.0), "predicted": F.lit(0)})
@@ -126,7 +133,7 @@ def toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_co
 
     The lexicon and the regression learn from labelled rows only, without those whose
     ``held_out`` is true (CRC-32 of the key as text divisible by 5), so accuracy can be
-    measured there. Null and empty texts hold no hits and get the lowest score. Without
+    measured there; ``max_labels`` bounds how many. Null and empty texts hold no hits and get the lowest score. Without
     labels of both kinds all scores are 0. Null labels are left out.
     """
     scored = learnt_score(docs, labels, id_col=id_col, text_col=text_col, **options)
