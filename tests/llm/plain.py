@@ -6,6 +6,7 @@ Documents are lists of (key, text, source); a text may be None.
 import hashlib
 import re
 from collections import Counter, defaultdict
+from itertools import accumulate, permutations
 
 import xxhash
 
@@ -145,3 +146,70 @@ def license_phrases(docs):
             labels |= {label} if found else set()
         out[key] = (len(words), len(places), min(places, default=None), max(places, default=None), ",".join(sorted(labels)))
     return out
+
+
+def filter_audit(docs, labels):
+    """(part, order, step) -> counts. ``docs``: (key, text, part); ``labels``: key -> (good, toxic)."""
+    judged = defaultdict(list)
+    for key, text, part in docs:
+        text = text or ""
+        words = re.findall(NO_SPACE, text)
+        fails = {
+            "A": len(words) < 200, "B": 100 * len(set(words)) < 50 * len(words),
+            "C": 100 * len(re.findall("[A-Z]", text)) > 3 * len(text), "D": bool(re.search("[#$%&*|]", text)),
+            "E": any(k < key and (t or "") == text for k, t, _ in docs),
+        }
+        judged[part or ""].append(({f for f in fails if fails[f]}, *labels.get(key, (False, False))))
+    out = {}
+    for part, rows in judged.items():
+        removals = Counter()
+        for order in permutations("ABCDE"):
+            left = rows
+            for step, f in enumerate(order, 1):
+                gone = [r for r in left if f in r[0]]
+                left = [r for r in left if f not in r[0]]
+                removals[f] += len(gone)
+                fail = [r for r in rows if f in r[0]]
+                out[part, "".join(order), step] = [len(left), len(gone), len(fail) - len(gone), sum(r[0] == {f} for r in fail),
+                                                   sum(r[1] for r in gone), sum(r[2] for r in gone)]
+        for (p, order, step), counts in out.items():
+            if p == part:
+                counts.append(removals[order[step - 1]])
+    return {key: tuple(counts) for key, counts in out.items()}
+
+
+def token_alignment(docs, first, second):
+    """By comparing every token of each text with every token of the other tokenizer."""
+    found, held = {}, Counter()
+    for key, text, _ in docs:
+        (a,), (b,) = first.encode([text or ""]), second.encode([text or ""])
+        data = f" {text}".encode()
+        if not text or any(b"".join(e.tokens[i] for i in ids) != data for e, ids in ((first, a), (second, b))):
+            found[key] = (0, 0, "", [])
+            continue
+        ends = [list(accumulate(len(e.tokens[i]) for i in ids)) for e, ids in ((first, a), (second, b))]
+        links = [(x, y) for x, i, end in zip(a, range(len(a)), ends[0]) for y, j, stop in zip(b, range(len(b)), ends[1])
+                 if max(end - len(first.tokens[x]), stop - len(second.tokens[y])) < min(end, stop)]
+        groups, i, j = [], 0, 0
+        for end in sorted(set(ends[0]) & set(ends[1])):
+            k, m = ends[0].index(end) + 1, ends[1].index(end) + 1
+            groups.append(",".join(map(str, a[i:k])) + "|" + ",".join(map(str, b[j:m])))
+            i, j = k, m
+        found[key] = (len(a), len(b), ";".join(groups), links)
+        held.update(set(links))
+    most = defaultdict(int)
+    for (x, _), count in held.items():
+        most[x] = max(most[x], count)
+    return {key: (n_a, n_b, groups.count(";") + (groups != ""), len(links), sum(held[link] == most[link[0]] for link in links),
+                  sum(held[link] for link in links), sha(groups) if groups else "") for key, (n_a, n_b, groups, links) in found.items()}
+
+
+def phrases(text, sample):
+    """How many strings of ``sample`` cover ``text``, taking the longest each time."""
+    count = at = 0
+    while at < len(text):
+        size = 1
+        while at + size < len(text) and text[at:at + size + 1] in sample:
+            size += 1
+        at, count = at + size, count + 1
+    return count
