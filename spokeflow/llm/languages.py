@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokeflow.llm.tables import text_table
+from spokeflow.llm.tables import stored, text_table
 
 UNKNOWN = "und"
 NO_LETTERS = re.compile(r"[\W\d_]+")
@@ -110,12 +110,12 @@ def held_out(key: Column) -> Column:
 
 
 def language_samples(known: DataFrame, excerpts: int, excerpt: int) -> tuple[tuple[str, bytes], ...]:
-    """Sample text of each language: about ``excerpts`` documents chosen by a hash of their text,
-    and of each at most ``excerpt`` characters from a place given by that hash. ``known`` has
+    """Sample text of each language: about ``excerpts`` different texts chosen by their hash, and
+    of each at most ``excerpt`` characters from a place given by that hash. ``known`` has
     ``body`` and ``lang``. A line feed, which no parsed text has, stands between excerpts."""
     hashed = known.where(F.col("body").rlike(r"\p{L}")).withColumn("hash", F.xxhash64("body"))
-    counts = hashed.groupBy(F.col("lang").alias("name")).agg(F.count("*").alias("documents"))
-    chosen = hashed.join(F.broadcast(counts), F.col("lang") == F.col("name")).where(F.pmod("hash", "documents") < excerpts)
+    counts = stored(hashed.groupBy(F.col("lang").alias("name")).agg(F.approx_count_distinct("hash").alias("texts")), "language_counts")
+    chosen = hashed.join(counts, F.col("lang") == F.col("name")).where(F.pmod("hash", "texts") < excerpts)
     start = F.pmod("hash", F.greatest(F.lit(1), F.length("body") - excerpt)).cast("int") + 1
     rows = chosen.select("lang", F.substring("body", start, F.lit(excerpt)).alias("part")).distinct().collect()
     texts: dict[str, list[bytes]] = {}
