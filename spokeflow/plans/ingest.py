@@ -2,10 +2,9 @@
 
 The chain is list -> detect encoding -> map headers -> parse CSV lines and workbook
 rows -> keep the first copy of each trip -> coerce types -> drop incomplete rows ->
-write. It is one lazy plan: the only shuffles of trip rows are the keep-first
-aggregation (map-side reduced) and, for quarantine reports, one join. Row counts
-per stage and the null profile are collected with ``observe`` during the write
-itself, so reporting costs no extra pass over the data.
+write. Up to the typed rows it is one lazy plan: the only shuffles of trip rows are the keep-first
+aggregation (map-side reduced) and, for quarantine reports, one join. Lines are read
+twice: once to profile each file, once to parse it.
 """
 
 from __future__ import annotations
@@ -13,15 +12,16 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokeflow.operators import coercion, dedup
 from spokeflow.schemas import CORE_COLUMNS, TRIPS_SCHEMA
-from spokeflow.session import checkpointed, dataset_key, job_dir
+from spokeflow.session import checkpointed, dataset_key, fresh_dir, job_dir
 from spokeflow.sources import exports
+from spokeflow.sources import landing as landing_source
 from spokeflow.sources.sinks import VersionedTable
-from spokeflow.sources.tables import Tables
+from spokeflow.sources.tables import Tables, table_path
 
 log = logging.getLogger(__name__)
 
@@ -44,11 +44,22 @@ class Landing:
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "Landing":
-        """The landing tables of a folder of raw export files (CSV lines, workbook cells)."""
-        from spokeflow.sources import landing
+        """The landing tables of a folder of raw export files, however large."""
+        files = landing_source.folder_files(spark, folder)
+        return cls(landing_source.export_files(files), landing_source.folder_lines(spark, folder),
+                   landing_source.workbook_cells(files))
 
-        return cls(landing.export_files(spark, folder), landing.export_lines(spark, folder),
-                   landing.workbook_cells(spark, folder))
+    @classmethod
+    def from_files(cls, files: DataFrame) -> "Landing":
+        """The landing tables of raw export files held in a table, one file per row."""
+        return cls(landing_source.export_files(files), landing_source.export_lines(files), landing_source.workbook_cells(files))
+
+    def written(self, tables_dir: str) -> "Landing":
+        """Write the three tables into the new folder ``tables_dir``, where ``from_tables`` finds them."""
+        tables = {"export_files": self.files, "export_lines": self.lines, "workbook_cells": self.cells}
+        for name, table in tables.items():
+            table.write.parquet(table_path(tables_dir, name))
+        return Landing.from_tables(self.files.sparkSession, tables_dir)
 
 
 @dataclass
@@ -61,65 +72,26 @@ class IngestPlan:
     header_map: DataFrame
     csv_lines: DataFrame
     text_rows: DataFrame
-    survivors: DataFrame
     coerced: DataFrame
-    loaded: DataFrame
-
-
-class IngestCounts:
-    """Row counts of one ingest run, collected with ``observe`` while the trips table is
-    written: no extra pass over the data."""
-
-    def __init__(self):
-        self.rejected = Observation("ingest_rejected")
-        self.read = Observation("ingest_read")
-        self.kept = Observation("ingest_kept")
-        self.loaded = Observation("ingest_loaded")
-
-    def audit_rows(self) -> list[tuple[str, int, int]]:
-        rejected = int(self.rejected.get.get("rows") or 0)
-        n_read = int(self.read.get.get("rows") or 0)
-        n_kept = int(self.kept.get.get("rows") or 0)
-        n_loaded = int(self.loaded.get.get("rows") or 0)
-        return [
-            ("read", n_read, rejected),
-            ("deduplicated", n_kept, n_read - n_kept),
-            ("complete", n_loaded, n_kept - n_loaded),
-            ("loaded", n_loaded, 0),
-        ]
-
-    def nulls(self) -> list[tuple[str, int]]:
-        kept = self.kept.get
-        return [(c, int(kept.get(c) or 0)) for c in CORE_COLUMNS]
-
-
-def _rows_chain(landing: Landing, csv_lines: DataFrame, header_map: DataFrame, listing: DataFrame,
-                small: bool, counts: IngestCounts | None = None) -> tuple[DataFrame, ...]:
-    """Parsed rows -> kept rows -> typed rows -> loaded rows, optionally observed."""
-    if counts is not None:
-        csv_lines = csv_lines.observe(counts.rejected, F.count_if(F.col("rejected")).alias("rows"))
-    k = exports.max_positions(header_map)
-    parsed = csv_lines.where(~F.col("rejected")).select(
-        "file_id", "line_no", "source_file", *exports._bound_columns(F.col("values"), k)
-    )
-    text_rows = parsed.unionByName(exports.read_trip_workbooks(landing.files, landing.cells, small))
-    if counts is not None:
-        text_rows = text_rows.observe(counts.read, F.count(F.lit(1)).alias("rows"))
-    survivors = dedup.surviving_rows(text_rows, listing, small)
-    coerced = coercion.coerce_trip_fields(survivors)
-    if counts is not None:
-        coerced = coerced.observe(
-            counts.kept, F.count(F.lit(1)).alias("rows"),
-            *[F.count_if(F.col(c).isNull()).alias(c) for c in CORE_COLUMNS],
-        )
-    loaded = coercion.trips_layout(coerced.where(coercion.is_complete()))
-    if counts is not None:
-        loaded = loaded.observe(counts.loaded, F.count(F.lit(1)).alias("rows"))
-    return text_rows, survivors, coerced, loaded
+
+    @property
+    def loaded(self) -> DataFrame:
+        """The rows of the trips table."""
+        return coercion.trips_layout(self.coerced.where(coercion.is_complete()))
+
+
+def landing_fingerprint(files: DataFrame) -> str:
+    """A fingerprint of the landed file listing (ids, paths, sizes, arrival times),
+    computed as one aggregate; equal listings give equal fingerprints."""
+    row = files.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.xxhash64("file_id", "path", "byte_count", "landed_at").cast("decimal(38,0)")).alias("h"),
+    ).first()
+    return f"{row.n}-{row.h}"
 
 
 def plan_ingest(landing: Landing) -> IngestPlan:
-    """Build the ingest plan. The per-file tables (listing, encodings, header map; one
+    """Build the ingest plan. The per-file tables (listing, line profile, header map; one
     row per file or header cell) are checkpointed once, so the size checks before
     their broadcasts and every later use read them back instead of re-scanning lines."""
     small = exports.files_fit(landing.files)
@@ -129,8 +101,11 @@ def plan_ingest(landing: Landing) -> IngestPlan:
     encodings = checkpointed(exports.profile_csv_files(landing.files, landing.lines, small))
     header_map = checkpointed(exports.trip_header_map(landing.files, landing.lines, encodings, small))
     csv_lines = exports.csv_data_lines(landing.files, landing.lines, encodings, header_map, small)
-    text_rows, survivors, coerced, loaded = _rows_chain(landing, csv_lines, header_map, listing, small)
-    return IngestPlan(small, listing, encodings, header_map, csv_lines, text_rows, survivors, coerced, loaded)
+    parsed = csv_lines.where(~F.col("rejected")).select(
+        "file_id", "line_no", "source_file", *exports._bound_columns(F.col("values"), exports.max_positions(header_map)))
+    text_rows = parsed.unionByName(exports.read_trip_workbooks(landing.files, landing.cells, small))
+    coerced = coercion.coerce_trip_fields(dedup.surviving_rows(text_rows, listing, small))
+    return IngestPlan(small, listing, encodings, header_map, csv_lines, text_rows, coerced)
 
 
 def file_load_report(landing: Landing, plan: IngestPlan | None = None) -> DataFrame:
@@ -144,7 +119,7 @@ def file_load_report(landing: Landing, plan: IngestPlan | None = None) -> DataFr
         header_map = checkpointed(exports.trip_header_map(files, landing.lines, encodings, small))
     else:
         small, listing, encodings, header_map = plan.small, plan.listing, plan.encodings, plan.header_map
-    csv_stats = exports.csv_line_counts(files, landing.lines, encodings, header_map, small)
+    csv_stats = exports.csv_line_counts(encodings, header_map)
     csv_heads = header_map.select("file_id").distinct()
     wb_heads = exports.workbook_header_map(files, landing.cells, small).select("file_id").distinct()
     wb_stats = (
@@ -176,16 +151,16 @@ def file_load_report(landing: Landing, plan: IngestPlan | None = None) -> DataFr
     )
 
 
-def quarantine_rows(landing: Landing, plan: IngestPlan | None = None) -> DataFrame:
+def quarantine_rows(landing: Landing, plan: IngestPlan, typed: DataFrame) -> DataFrame:
     """Every export row of a listed file that does not reach the trips table, with the
-    first reason that applies: too_many_fields, duplicate or missing_required."""
-    plan = plan or plan_ingest(landing)
+    first reason that applies: too_many_fields, duplicate or missing_required. ``typed``
+    holds the rows that deduplication kept."""
     csv = plan.csv_lines.select("file_id", "line_no", F.col("text").alias("raw"), "rejected")
     rejected = csv.where("rejected").select("file_id", "line_no", F.lit("too_many_fields").alias("reason"), "raw")
     candidates = csv.where(~F.col("rejected")).drop("rejected").unionByName(
         exports.workbook_raw_rows(landing.files, landing.cells, plan.small)
     )
-    kept = plan.coerced.select("file_id", "line_no", coercion.is_complete().alias("complete"))
+    kept = typed.select("file_id", "line_no", coercion.is_complete().alias("complete"))
     others = candidates.join(kept, ["file_id", "line_no"], "left").select(
         "file_id", "line_no",
         F.when(F.col("complete").isNull(), F.lit("duplicate"))
@@ -198,7 +173,6 @@ def quarantine_rows(landing: Landing, plan: IngestPlan | None = None) -> DataFra
 @dataclass
 class IngestResult:
     table: VersionedTable
-    version: int
     audit: DataFrame
     null_profile: DataFrame
     file_report: DataFrame
@@ -208,39 +182,54 @@ class IngestResult:
 
 
 def ingest_trips(spark: SparkSession, landing: Landing, target: str, mode: str = "overwrite",
-                 quarantine: bool = False, tag: str | None = None) -> IngestResult:
+                 quarantine: bool = False, resume: bool = False) -> IngestResult:
     """Ingest landed exports into the trips table at ``target``.
 
     The table is replaced by default and appended to only on request; either way the
-    new version is published atomically. Alongside it the job writes the per-file load
-    report, the null profile (after dedup and coercion, before dropping incomplete rows),
-    the stage row counts and, if asked, the quarantined rows. Fails when no file is
-    listed or no file loads.
+    new version is published atomically. The work has two stages before that, each written
+    down beside the table under a fingerprint of the landed files: the per-file load report,
+    and the deduplicated, typed rows. With ``resume``, stages and a trips table already written
+    for the same files are used as they are. The null profile (after deduplication and typing,
+    before dropping incomplete rows) and the row counts of each stage are taken from the
+    written rows, so tasks that run twice do not count twice. If asked, quarantined rows are
+    written too. Fails when no file is listed or no file loads.
     """
-    plan = plan_ingest(landing)
-    report = checkpointed(file_load_report(landing, plan))
-    report_rows = report.groupBy("status").count().collect()
-    if not any(r.status == "loaded" for r in report_rows):
-        raise exports.NoTripFilesError("no listed trip export could be loaded")
-
-    counts = IngestCounts()
-    *_, loaded = _rows_chain(landing, plan.csv_lines, plan.header_map, plan.listing, plan.small, counts)
     table = VersionedTable(spark, target)
-    version = table.commit(loaded, mode=mode, tag=tag)
-
-    audit_rows = counts.audit_rows()
-    for stage, rows, dropped in audit_rows:
-        log.info("ingest stage %s: %d rows, %d dropped", stage, rows, dropped)
-    audit = spark.createDataFrame(audit_rows, "stage string, rows bigint, dropped bigint")
-    profile = spark.createDataFrame(counts.nulls(), "column string, nulls bigint")
-
-    side = target.rstrip("/") + "_reports"
-    report.write.mode("overwrite").parquet(f"{side}/file_load_report")
-    profile.coalesce(1).write.mode("overwrite").parquet(f"{side}/null_profile")
-    audit.coalesce(1).write.mode("overwrite").parquet(f"{side}/row_audit")
+    side = {name: VersionedTable(spark, f"{target.rstrip('/')}_reports/{name}")
+            for name in ("file_load_report", "typed_rows", "null_profile", "row_audit", "quarantine")}
+    files = landing_fingerprint(landing.files)
+    plan = None
+
+    def reused(stage: VersionedTable) -> bool:
+        return resume and stage.holds(files)
+
+    if quarantine or not (reused(side["file_load_report"]) and reused(side["typed_rows"])):
+        plan = plan_ingest(landing)
+    if not reused(side["file_load_report"]):
+        side["file_load_report"].commit(file_load_report(landing, plan), tag=files)
+    report = side["file_load_report"].read()
+    if report.where("status = 'loaded'").isEmpty():
+        raise exports.NoTripFilesError("no listed trip export could be loaded")
+    if not reused(side["typed_rows"]):
+        side["typed_rows"].commit(plan.coerced, tag=files)
+    typed = side["typed_rows"].read()
+    if not reused(table):
+        table.commit(coercion.trips_layout(typed.where(coercion.is_complete())), mode=mode, tag=files)
+
+    if not (reused(side["row_audit"]) and reused(side["null_profile"])):
+        n_read, rejected = report.agg(F.sum("rows_read"), F.sum("rows_rejected")).first()
+        kept, complete, *nulls = typed.agg(
+            F.count(F.lit(1)), F.count_if(coercion.is_complete()), *[F.count_if(F.col(c).isNull()) for c in CORE_COLUMNS]).first()
+        loaded = table.last_added().count()
+        counts = zip(AUDIT_STAGES, (n_read, kept, complete, loaded), (rejected, n_read - kept, kept - complete, complete - loaded))
+        audit = spark.createDataFrame(list(counts), "stage string, rows bigint, dropped bigint")
+        profile = spark.createDataFrame(list(zip(CORE_COLUMNS, nulls)), "column string, nulls bigint")
+        log.info("ingest read %d rows and rejected %d lines; %d were kept, %d loaded", n_read, rejected, kept, loaded)
+        side["row_audit"].commit(audit.coalesce(1), tag=files)
+        side["null_profile"].commit(profile.coalesce(1), tag=files)
     if quarantine:
-        quarantine_rows(landing, plan).write.mode("overwrite").parquet(f"{side}/quarantine")
-    return IngestResult(table, version, audit, profile, report)
+        side["quarantine"].commit(quarantine_rows(landing, plan, typed))
+    return IngestResult(table, side["row_audit"].read(), side["null_profile"].read(), report)
 
 
 def trips_target(spark: SparkSession, tables_dir: str, name: str = "trips") -> str:
@@ -249,6 +238,12 @@ def trips_target(spark: SparkSession, tables_dir: str, name: str = "trips") -> s
 
 # Jobs over a folder of landing tables.
 
+def read_landing_folder_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the landing tables of the stored raw files and return the rows of all three."""
+    landing = Landing.from_files(Tables(spark, tables_dir).folder_files).written(fresh_dir(spark, "landing", "tables"))
+    return landing_source.stacked(landing.files, landing.lines, landing.cells)
+
+
 def list_trip_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exports.list_trip_files(Landing.from_tables(spark, tables_dir).files)
 
@@ -269,9 +264,8 @@ def parse_trip_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     small = exports.files_fit(land.files)
     encodings = checkpointed(exports.profile_csv_files(land.files, land.lines, small))
     header_map = checkpointed(exports.trip_header_map(land.files, land.lines, encodings, small))
-    rejected = exports.rejected_line_counts(land.files, land.lines, encodings, header_map, small)
-    for row in rejected.where(F.col("rows_rejected") > 0).collect():
-        log.info("file %d: %d lines rejected for too many fields", row.file_id, row.rows_rejected)
+    for row in exports.csv_line_counts(encodings, header_map).where("rejected_rows > 0").collect():
+        log.info("file %d: %d lines rejected for too many fields", row.file_id, row.rejected_rows)
     return exports.parse_trip_lines(land.files, land.lines, encodings, header_map, small)
 
 
@@ -286,6 +280,12 @@ def dedup_trips_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dedup.dedup_trips(rows, exports.list_trip_files(land.files))
 
 
+def reexported_trip_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where trips exported again carry other values than the rows that the ingest keeps."""
+    plan = plan_ingest(Landing.from_tables(spark, tables_dir))
+    return dedup.changed_copies(plan.text_rows, plan.listing, plan.small)
+
+
 def coerce_trip_fields_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan_ingest(Landing.from_tables(spark, tables_dir)).coerced
 
@@ -302,7 +302,7 @@ def quarantine_trip_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the ingest with quarantine on and return the quarantined rows it wrote."""
     target = trips_target(spark, tables_dir, "trips_with_quarantine")
     ingest_trips(spark, Landing.from_tables(spark, tables_dir), target, quarantine=True)
-    return spark.read.parquet(target + "_reports/quarantine")
+    return VersionedTable(spark, f"{target}_reports/quarantine").read()
 
 
 def ingest_row_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Model layers over loaded trips: staging, intermediate flows and marts.
 
-``run_models`` builds and publishes every layer in order; the other functions are
-the individual models as jobs over a folder of stored tables.
+``run_models`` builds and publishes every layer in order, ``run_model_layer`` one of them;
+the other functions are the individual models as jobs over a folder of stored tables.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from spokeflow.operators import approx, flows, marts, quality, staging, trips
+from spokeflow.plans.layers import LAYERS, ModelLayers
 from spokeflow.session import checkpointed, dataset_key, job_dir
 from spokeflow.sources.sinks import VersionedTable, publish_view
 from spokeflow.sources.tables import Tables
@@ -37,9 +38,13 @@ def _route_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return flows.route_flows(_core(spark, tables_dir))
 
 
+def _models_dir(spark: SparkSession, tables_dir: str) -> str:
+    return job_dir(spark, "models", dataset_key(tables_dir))
+
+
 def _publish_table(spark: SparkSession, tables_dir: str, name: str, df: DataFrame) -> DataFrame:
     """Write a model as a table (atomically replacing the previous version) and read it back."""
-    table = VersionedTable(spark, job_dir(spark, "models", dataset_key(tables_dir), name))
+    table = VersionedTable(spark, f"{_models_dir(spark, tables_dir)}/{name}")
     table.commit(df, mode="overwrite")
     return table.read()
 
@@ -196,54 +201,32 @@ def unmatched_trip_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.unmatched_trip_stations(t.raw_trips, t.stations)
 
 
-# All layers in order.
+# Whole layers.
 
-MODEL_LAYERS = [
-    ("staging", [("stg_bike_trips", "view")]),
-    ("intermediate", [("int_departures", "view"), ("int_arrivals", "view"),
-                      ("station_hourly", "table"), ("route_flows", "table")]),
-    ("marts", [("hourly_patterns", "table"), ("popular_routes", "table"), ("station_activity", "table")]),
-]
+def model_layers(spark: SparkSession, tables_dir: str) -> ModelLayers:
+    """The layers over the stored trips and stations."""
+    t = Tables(spark, tables_dir)
+    return ModelLayers(spark, t.raw_trips, t.stations, _models_dir(spark, tables_dir))
 
 
 def run_models(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Build and publish staging, then intermediate, then marts.
+    """Build and publish staging, then intermediate, then marts. Returns name, kind and row
+    count of each published relation."""
+    report = model_layers(spark, tables_dir).run_all()
+    return spark.createDataFrame([row[1:] for row in report], "name string, kind string, rows bigint")
 
-    Staging and intermediate models are views; station_hourly and route_flows are
-    written once as tables, and the marts read those tables instead of recomputing
-    them. Returns one row per published relation: name, kind and row count. An error
-    in a layer stops the later layers.
-    """
-    t = Tables(spark, tables_dir)
-    raw, stations = t.raw_trips, t.stations
-    core = staging.staged_trips_core(raw)
-    built: dict[str, DataFrame] = {}
-    report: list[tuple[str, str, int]] = []
-
-    def table(name: str, df: DataFrame) -> DataFrame:
-        out = _publish_table(spark, tables_dir, name, df)
-        return publish_view(out, name)
-
-    builders = {
-        "stg_bike_trips": lambda: publish_view(staging.stg_bike_trips(raw, stations), "stg_bike_trips"),
-        "int_departures": lambda: publish_view(flows.hourly_departures(core, stations), "int_departures"),
-        "int_arrivals": lambda: publish_view(flows.hourly_arrivals(core, stations), "int_arrivals"),
-        "station_hourly": lambda: table("station_hourly", flows.station_hourly(core)),
-        "route_flows": lambda: table("route_flows", flows.route_flows(core)),
-        "hourly_patterns": lambda: table("hourly_patterns", marts.hourly_patterns(built["station_hourly"])),
-        "popular_routes": lambda: table("popular_routes", marts.popular_routes(built["route_flows"])),
-        "station_activity": lambda: table("station_activity", marts.station_activity(built["station_hourly"])),
-    }
-    for layer, models in MODEL_LAYERS:
-        for name, kind in models:
-            try:
-                built[name] = builders[name]()
-                rows = built[name].count()
-            except Exception as exc:
-                raise RuntimeError(f"model {name} in layer {layer} failed; later layers were not built") from exc
-            log.info("published %s %s with %d rows", kind, name, rows)
-            report.append((name, kind, rows))
-    return spark.createDataFrame(report, "name string, kind string, rows bigint")
+
+def run_model_layer(spark: SparkSession, tables_dir: str, layer: str) -> DataFrame:
+    """Build and publish one layer on top of those already published. Returns the layer, and
+    name, kind and row count of each relation."""
+    report = model_layers(spark, tables_dir).run(layer)
+    return spark.createDataFrame(report, "layer string, name string, kind string, rows bigint")
+
+
+def run_model_layers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The reports of three runs, one for each layer from the lowest up."""
+    reports = [run_model_layer(spark, tables_dir, layer) for layer in LAYERS]
+    return reports[0].unionByName(reports[1]).unionByName(reports[2])
 
 
 # Network analytics and forecasting.

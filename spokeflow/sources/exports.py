@@ -88,23 +88,27 @@ def _listed_with(files: DataFrame, ext: str) -> DataFrame:
 
 def profile_csv_files(files: DataFrame, lines: DataFrame, small: bool | None = None) -> DataFrame:
     """Per listed .csv file with lines: its encoding ('UTF-8' when every line is valid
-    UTF-8, a byte-order mark included, else 'ISO-8859-1', which accepts every byte) and
-    the raw bytes of its header line (null when line 0 is absent). One partially
-    aggregated pass over the lines serves both."""
+    UTF-8, a byte-order mark included, else 'ISO-8859-1', which accepts every byte), the
+    raw bytes of its header line (null when line 0 is absent) and ``widths``, how many
+    data lines have how many fields. One partially aggregated pass over the lines serves
+    the decoding, the header map and the load report."""
     csv_ids = per_file(_listed_with(files, ".csv").select("file_id"), small)
-    return (
+    text = F.col("content").cast("string")
+    is_data = (F.col("line_no") > 0) & ~text.isin("", "\r")
+    by_width = (
         lines.join(csv_ids, "file_id", "left_semi")
-        .groupBy("file_id")
+        .groupBy("file_id", F.when(is_data, field_count(F.col("content"))).alias("fields"))
         .agg(
-            F.bool_and(F.is_valid_utf8(F.col("content").cast("string"))).alias("_utf8"),
+            F.bool_and(F.is_valid_utf8(text)).alias("utf8"),
             F.max(F.when(F.col("line_no") == 0, F.col("content"))).alias("header_content"),
-        )
-        .select(
-            "file_id",
-            F.when(F.col("_utf8"), F.lit(UTF8)).otherwise(F.lit(LATIN1)).alias("encoding"),
-            "header_content",
+            F.count(F.lit(1)).alias("lines"),
         )
     )
+    return by_width.groupBy("file_id").agg(
+        F.when(F.bool_and("utf8"), F.lit(UTF8)).otherwise(F.lit(LATIN1)).alias("encoding"),
+        F.max("header_content").alias("header_content"),
+        F.collect_list(F.when(F.col("fields").isNotNull(), F.struct("fields", "lines"))).alias("widths"),
+    )
 
 
 def detect_file_encoding(files: DataFrame, lines: DataFrame, small: bool | None = None) -> DataFrame:
@@ -212,24 +216,24 @@ def split_csv_line(text: Column) -> Column:
     return F.when(text.contains('"'), F.split(text, _CSV_SPLIT, -1)).otherwise(F.split(text, ",", -1))
 
 
-def field_count(text: Column) -> Column:
-    """Number of CSV fields of a line: commas plus one for lines without quotes, the
-    quote-aware split otherwise. Cheaper than splitting when only the count matters."""
-    commas = F.length(text) - F.length(F.replace(text, F.lit(","), F.lit("")))
-    return F.when(text.contains('"'), F.size(F.split(text, _CSV_SPLIT, -1))).otherwise(commas + 1)
+def field_count(content: Column) -> Column:
+    """Number of CSV fields of a raw line: commas plus one for lines without quotes, the
+    quote-aware split otherwise. Both encodings write commas and quotes as the same bytes,
+    so the count needs no decoding by the file's own."""
+    text = content.cast("string")
+    commas = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(","), F.lit("")))
+    return F.when(text.contains('"'), F.size(F.split(F.decode(content, LATIN1), _CSV_SPLIT, -1))).otherwise(commas + 1)
 
 
-def csv_line_counts(files: DataFrame, lines: DataFrame, encodings: DataFrame, header_map: DataFrame,
-                    small: bool | None = None) -> DataFrame:
+def csv_line_counts(encodings: DataFrame, header_map: DataFrame) -> DataFrame:
     """Per CSV file: non-empty data lines, lines read and lines rejected for having more
-    fields than the header. Counts fields without binding columns."""
-    widths = per_file(header_map.groupBy("file_id").agg(F.count(F.lit(1)).alias("n_header")), small)
-    data = decoded_lines(lines.where(F.col("line_no") > 0), encodings, small).where(F.col("text") != "")
-    rejected = field_count(F.col("text")) > F.col("n_header")
-    return data.join(widths, "file_id").groupBy("file_id").agg(
-        F.count(F.lit(1)).alias("data_rows"),
-        F.count_if(~rejected).alias("read_rows"),
-        F.count_if(rejected).alias("rejected_rows"),
+    fields than the header, from the profile alone."""
+    widths = header_map.groupBy("file_id").agg(F.count(F.lit(1)).alias("n_header"))
+    rejected = F.col("width.fields") > F.col("n_header")
+    return encodings.select("file_id", F.explode("widths").alias("width")).join(widths, "file_id").groupBy("file_id").agg(
+        F.sum("width.lines").alias("data_rows"),
+        F.sum(F.when(rejected, 0).otherwise(F.col("width.lines"))).alias("read_rows"),
+        F.sum(F.when(rejected, F.col("width.lines")).otherwise(0)).alias("rejected_rows"),
     )
 
 
@@ -266,13 +270,6 @@ def parse_trip_lines(files: DataFrame, lines: DataFrame, encodings: DataFrame |
     )
 
 
-def rejected_line_counts(files: DataFrame, lines: DataFrame, encodings: DataFrame | None = None,
-                         header_map: DataFrame | None = None, small: bool | None = None) -> DataFrame:
-    """Per CSV file, data lines rejected for having more fields than the header."""
-    data = csv_data_lines(files, lines, encodings, header_map, small)
-    return data.groupBy("file_id").agg(F.count_if("rejected").alias("rows_rejected"))
-
-
 # Workbooks
 
 EXCEL_EPOCH = "1899-12-30 00:00:00"

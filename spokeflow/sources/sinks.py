@@ -123,6 +123,11 @@ class VersionedTable:
         head = self.latest()
         return head is not None and head.tag == tag
 
+    def holds(self, tag: str) -> bool:
+        """Whether the latest version is the one committed with ``tag``."""
+        head = self.latest()
+        return head is not None and head.tag == tag
+
     def _mark(self, tag: str | None) -> None:
         if tag is not None and not self._fs.exists(self._p("_tags", self._tag_name(tag))):
             self._write_new(self._p("_tags", self._tag_name(tag)), tag)
@@ -149,6 +154,11 @@ class VersionedTable:
         # To Spark, parts are partitions of one table, so any number of them is one scan.
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths).select(*schema.fieldNames())
 
+    def last_added(self) -> DataFrame:
+        """The rows that the latest commit added."""
+        head = self._head or self.latest()
+        return self.spark.read.schema(T.StructType.fromJson(json.loads(head.schema))).parquet(f"{self.path}/_part={head.parts[-1]}")
+
     def commit(self, df: DataFrame, mode: str = "overwrite", tag: str | None = None,
                partition_by: list[str] | None = None) -> int:
         """Write ``df`` as a new part and publish it: alone (overwrite) or added to the

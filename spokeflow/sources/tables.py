@@ -13,6 +13,7 @@ TABLE_NAMES = (
     "raw_trips",
     "stations",
     "station_snapshots",
+    "folder_files",
 )
 
 

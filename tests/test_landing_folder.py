@@ -71,19 +71,18 @@ def test_folder_to_landing_tables_and_ingest(spark):
         [None, 45356.6, 15, "NA", "0001 Café", 60, False],
     ]))
 
-    files = landing.export_files(spark, folder)
+    land = Landing.from_folder(spark, folder)
+    files, lines, cells = land.files, land.lines, land.cells
     paths = {r.path for r in files.collect()}
     assert paths == {"Trip Export_2024-01.csv", "trips+more_2024-02.csv", "archive/old_2023.csv",
                      "notes.txt", "book_2024-03.xlsx"}
 
-    lines = landing.export_lines(spark, folder)
     by_path = {r.path: r.file_id for r in files.collect()}
     got = {(r.line_no, bytes(r.content)) for r in lines.where(F.col("file_id") == by_path["Trip Export_2024-01.csv"]).collect()}
     assert got == {(0, latin.split(b"\n")[0]), (1, latin.split(b"\n")[1])}
     utf_lines = sorted((r.line_no, bytes(r.content)) for r in lines.where(F.col("file_id") == by_path["trips+more_2024-02.csv"]).collect())
     assert [n for n, _ in utf_lines] == [0, 1, 2] and utf_lines[2][1] == b""
 
-    cells = landing.workbook_cells(spark, folder)
     sheet0 = {(r.row_no, r.col_no): (r.cell_type, r.value) for r in cells.where("sheet_no = 0").collect()}
     assert sheet0[(0, 0)] == ("s", "Departure")
     assert sheet0[(1, 0)] == ("n", "45356.5")
@@ -91,10 +90,34 @@ def test_folder_to_landing_tables_and_ingest(spark):
     assert (2, 0) not in sheet0
     assert {r.sheet_name for r in cells.where("sheet_no = 1").collect()} == {"Notes"}
 
-    result = ingest_trips(spark, Landing(files, lines, cells), fresh_dir(spark, "raw-landing-trips"))
+    result = ingest_trips(spark, land, fresh_dir(spark, "raw-landing-trips"))
     trips = {r.bike: r for r in result.trips().collect()}
     assert sorted(trips) == [12, 13, 14]
     assert trips[12].departure_station == "0001 Café" and trips[12].duration_sec == 600.0
     assert trips[13].departure == dt.datetime(2024, 1, 6, 9, 5) and trips[13].duration_sec == 60.5
     assert trips[14].departure == dt.datetime(2024, 3, 5, 12, 0) and trips[14].electric_bike is True
     assert trips[14]["return"] == dt.datetime(2024, 3, 5, 12, 30)
+
+
+def test_lines_of_split_files_keep_their_numbers_and_bytes(spark):
+    """Files read in many splits give the same lines as files read whole."""
+    folder = fresh_dir(spark, "split-landing")
+    long = "\n".join(f"{i},{'x' * (i % 90)}é\r" for i in range(3000))
+    texts = {"a b_2024.csv": ("\ufeff" + long).encode(), "b_2024.CSV": (long + "\n").encode("latin-1"), "c.csv": b"", "d.csv": b"\n\n\nlast",
+             "e.csv": b"\xef\xbb\xbfone\n", "f.Csv": b"\n", "sub/g.csv": b"\xff\xfe\x00\n\r\n", "h.txt": b"not\nread"}
+    for name, data in texts.items():
+        _write(folder, name, data)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+    spark.conf.set("spark.sql.files.openCostInBytes", "100")
+    try:
+        split = landing.folder_lines(spark, folder)
+        found = sorted((r.file_id, r.line_no, bytes(r.content)) for r in split.collect())
+        whole = landing.export_lines(landing.folder_files(spark, folder))
+        assert found == sorted((r.file_id, r.line_no, bytes(r.content)) for r in whole.collect())
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    ids = {r.path: r.file_id for r in landing.folder_files(spark, folder).collect()}
+    expected = [(ids[name], i, line) for name, data in texts.items() if name != "h.txt" and data
+                for i, line in enumerate((data[:-1] if data.endswith(b"\n") else data).split(b"\n"))]
+    assert found == sorted(expected)

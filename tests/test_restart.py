@@ -1,10 +1,14 @@
 """Restartable writes: a run stopped mid-write leaves no trace in the published table."""
 
+import subprocess
+import sys
+
 import pytest
 from pyspark.sql import functions as F
 
-from spokeflow.plans.ingest import Landing, ingest_trips
-from spokeflow.plans.maintenance import landing_fingerprint, resume_ingest, upsert_trips
+from spokeflow.plans import ingest
+from spokeflow.plans.ingest import Landing, ingest_trips, landing_fingerprint
+from spokeflow.plans.maintenance import resume_ingest, upsert_trips
 from spokeflow.session import fresh_dir
 from spokeflow.sources.sinks import VersionedTable
 from spokeflow.sources.tables import Tables
@@ -16,7 +20,7 @@ def test_versioned_table_ignores_unpublished_parts(spark):
     table = VersionedTable(spark, path)
     table.commit(spark.range(5).toDF("x"), tag="first")
     # A writer stopped before its commit leaves a part folder nobody references.
-    spark.range(100).toDF("x").write.parquet(f"{path}/part-000001")
+    spark.range(100).toDF("x").write.parquet(f"{path}/_part=stopped")
     assert VersionedTable(spark, path).read().count() == 5
     table.commit(spark.range(7).toDF("x"), mode="append", tag="second")
     fresh = VersionedTable(spark, path)
@@ -47,7 +51,7 @@ def test_resume_after_a_stopped_run_equals_one_clean_run(spark, small_dir):
     clean = ingest_trips(spark, landing, fresh_dir(spark, "test-clean")).trips()
     target = fresh_dir(spark, "test-resume")
     # The stopped run got as far as writing part of its data, but never committed.
-    clean.limit(10).write.parquet(f"{target}/part-000000")
+    clean.limit(10).write.parquet(f"{target}/_part=stopped")
     first = resume_ingest(spark, landing, target)
     assert_same_rows(first, clean.toPandas())
     again = resume_ingest(spark, landing, target)
@@ -56,6 +60,59 @@ def test_resume_after_a_stopped_run_equals_one_clean_run(spark, small_dir):
     assert VersionedTable(spark, target).has_tag(landing_fingerprint(landing.files))
 
 
+def test_finished_stages_are_not_repeated(spark, small_dir, monkeypatch):
+    """A run stopped after parsing goes on from the parsed rows; other files start over."""
+    landing = Landing.from_tables(spark, small_dir)
+    target = fresh_dir(spark, "test-stages")
+
+    def stopped(*args):
+        raise InterruptedError("stopped for the test")
+
+    with monkeypatch.context() as m:
+        m.setattr(ingest.coercion, "trips_layout", stopped)
+        with pytest.raises(InterruptedError):
+            resume_ingest(spark, landing, target)
+    assert not VersionedTable(spark, target).exists()
+    clean = ingest_trips(spark, landing, fresh_dir(spark, "test-clean")).trips().toPandas()
+    with monkeypatch.context() as m:
+        m.setattr(ingest, "plan_ingest", stopped)  # nothing is parsed again
+        assert_same_rows(resume_ingest(spark, landing, target), clean)
+        fewer = Landing(landing.files.where("file_id % 2 = 0"), landing.lines, landing.cells)
+        with pytest.raises(InterruptedError):
+            resume_ingest(spark, fewer, target)
+    assert_same_rows(VersionedTable(spark, target).read(), clean)
+
+
+def test_counts_do_not_grow_when_tasks_run_twice(small_dir):
+    """In a session that repeats failed tasks, every first attempt at parsing a workbook fails."""
+    script = RETRIED.format(folder=small_dir)
+    done = subprocess.run([sys.executable, "-c", script], capture_output=True, text=True, timeout=600)
+    assert done.returncode == 0, done.stderr[-3000:]
+    retried, clean = done.stdout.strip().splitlines()[-2:]
+    assert retried == clean and "loaded" in clean
+
+
+RETRIED = """
+import os, tempfile
+from pyspark import TaskContext
+from pyspark.sql import SparkSession
+from spokeflow.plans.ingest import Landing, ingest_trips
+work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+spark = (SparkSession.builder.master("local[4,3]").config("spark.ui.enabled", "false")
+         .config("spark.sql.shuffle.partitions", "4").config("spark.checkpoint.dir", work).getOrCreate())
+landing = Landing.from_tables(spark, "{folder}")
+
+def once(batches):
+    yield from batches
+    if TaskContext.get().attemptNumber() == 0:
+        raise OSError("made to fail for the test")
+
+cells = landing.cells.mapInPandas(once, landing.cells.schema)
+for given in (Landing(landing.files, landing.lines, cells), landing):
+    print(sorted(map(tuple, ingest_trips(spark, given, tempfile.mkdtemp(dir=work) + "/trips").audit.collect())))
+"""
+
+
 def test_upsert_adds_only_new_keys(spark, small_dir):
     raw = Tables(spark, small_dir).raw_trips
     table = VersionedTable(spark, fresh_dir(spark, "test-upsert"))
