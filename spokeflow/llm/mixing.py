@@ -11,6 +11,7 @@ lost or given twice. Inside a shard, documents are ordered at random.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -37,39 +38,68 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, r
     before = F.sum("most").over(by_room.rowsBetween(Window.unboundedPreceding, -1))
     weights_left = F.sum("weight").over(by_room.rowsBetween(0, Window.unboundedFollowing))
     level = (share * F.sum("source_size").over(everything) - F.coalesce(before, F.lit(0.0))) / weights_left
-    levels = limited.withColumn("level", level).withColumn("full", F.col("most") <= F.col("weight") * F.col("level"))
+    levels = limited.withColumn("level", level).withColumn("place", F.row_number().over(by_room)) \
+        .withColumn("full", F.col("most") <= F.col("weight") * F.col("level"))
     # The level of the first source below its limit holds for all sources after it.
-    room = F.when(~F.col("full"), F.col("most") / F.col("weight"))
-    first_open = F.min_by("level", room).over(everything)
+    first_open = F.min_by("level", F.when(~F.col("full"), F.col("place"))).over(everything)
     return levels.select(
         "source", "source_size",
         F.when(F.col("full"), F.col("most")).otherwise(F.col("weight") * first_open).alias("target"),
     )
 
 
-def _split(quotas: Column, shards: Column, node: Column, seed: int) -> Column:
-    """The left half's quotas: a multivariate hypergeometric draw from ``quotas``.
+def given(values: dict[str, Column], result: Callable[[Column], Column]) -> Column:
+    """``result`` of a struct of ``values``, each worked out once however often it is used."""
+    return F.element_at(F.transform(F.array(F.struct(*[v.alias(k) for k, v in values.items()])), result), 1)
 
-    Draws are taken one by one: each goes left with the chance (places still free on the
-    left) / (draws still to deal), which gives exactly that distribution.
-    """
+
+def hypergeometric(marked: Column, others: Column, taken: Column, chance: Column) -> Column:
+    """How many of ``marked`` items are among ``taken`` ones drawn from both kinds, for a ``chance``
+    between 0 and 1: the first number at which the summed probabilities exceed it.
+
+    Sums run over numbers within twelve standard deviations of the mean, so a draw takes steps in
+    proportion to the square root of its size. What lies beyond has a probability below 1e-30.
+    Probabilities are relative to that of the lowest number, each following from the last."""
+    def within(n: Column) -> Column:
+        total = F.greatest(n["m"] + n["o"], F.lit(1)).cast("double")
+        mean = n["t"] * n["m"] / total
+        reach = 12 * F.sqrt(mean * n["o"] / total * (total - n["t"]) / F.greatest(F.lit(1.0), total - 1)) + 12
+        return given({"mean": mean, "reach": reach}, lambda r: F.sequence(
+            F.greatest(F.lit(0), n["t"] - n["o"], F.floor(r["mean"] - r["reach"])).cast("long"),
+            F.least(n["m"], n["t"], F.ceil(r["mean"] + r["reach"])).cast("long")))
+
+    def draw(n: Column) -> Column:
+        def following(p: Column, k: Column) -> Column:
+            return p * (n["m"] - k) / (k + 1) * (n["t"] - k) / (n["o"] - n["t"] + k + 1)
+
+        def add(s: Column, k: Column) -> Column:
+            return F.struct((s["sum"] + s["p"]).alias("sum"), following(s["p"], k).alias("p"))
+
+        def count(s: Column, k: Column) -> Column:
+            return F.struct((s["left"] - s["p"]).alias("left"), following(s["p"], k).alias("p"),
+                            (s["passed"] + F.when(s["left"] >= s["p"], 1).otherwise(0)).alias("passed"))
+
+        whole = F.aggregate(n["range"], F.struct(F.lit(0.0).alias("sum"), F.lit(1.0).alias("p")), add)["sum"]
+        start = F.struct((whole * chance).alias("left"), F.lit(1.0).alias("p"), F.lit(0).alias("passed"))
+        passed = F.aggregate(n["range"], start, count)["passed"]
+        return F.element_at(n["range"], F.least(passed + 1, F.size(n["range"])))
+
+    numbers = {"m": marked.cast("long"), "o": others.cast("long"), "t": taken.cast("long")}
+    return given(numbers, lambda n: given({**{k: n[k] for k in numbers}, "range": within(n)}, draw))
+
+
+def _split(quotas: Column, shards: Column, node: Column, seed: int) -> Column:
+    """The left half's quotas: a multivariate hypergeometric draw from ``quotas``, source by
+    source: each gets its part of the places that are still free on the left."""
     total = F.aggregate(quotas, F.lit(0).cast("long"), lambda a, q: a + q)
     left_size = F.floor(total * F.floor(shards / 2) / shards).cast("long")
     start = F.struct(total.alias("rest"), left_size.alias("free"), F.array().cast("array<bigint>").alias("left"))
 
     def one_source(state: Column, quota: Column) -> Column:
-        def one_draw(s: Column, i: Column) -> Column:
-            goes = F.pmod(F.xxhash64(F.lit(seed), node, s["rest"], i), s["rest"]) < s["free"]
-            gone = F.when(goes, F.lit(1)).otherwise(F.lit(0)).cast("long")
-            return F.struct((s["rest"] - 1).alias("rest"), (s["free"] - gone).alias("free"))
-
-        draws = F.when(quota > 0, F.sequence(F.lit(1).cast("long"), quota)).otherwise(F.array().cast("array<bigint>"))
-        after = F.aggregate(draws, F.struct(state["rest"].alias("rest"), state["free"].alias("free")), one_draw)
-        return F.aggregate(
-            F.array(after), state,
-            lambda s, a: F.struct(a["rest"].alias("rest"), a["free"].alias("free"),
-                                  F.concat(s["left"], F.array(s["free"] - a["free"])).alias("left")),
-        )
+        chance = F.pmod(F.xxhash64(F.lit(seed), node, F.size(state["left"])), F.lit(1 << 53)) / float(1 << 53)
+        return given({"left": hypergeometric(quota, state["rest"] - quota, state["free"], chance)}, lambda drawn: F.struct(
+            (state["rest"] - quota).alias("rest"), (state["free"] - drawn["left"]).alias("free"),
+            F.concat(state["left"], F.array(drawn["left"])).alias("left")))
 
     return F.aggregate(quotas, start, one_source)["left"]
 
@@ -77,23 +107,49 @@ def _split(quotas: Column, shards: Column, node: Column, seed: int) -> Column:
 def shard_quotas(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
     """Deal each source's ``quota`` of draws to ``shards`` shards down the splitting tree.
 
-    Returns ``place`` (the source's number), ``shard`` and ``part``, the draws it gets."""
+    Returns ``place`` (the source's number), ``shard``, ``part``, the draws it gets, and ``before``, the
+    draws that earlier shards get. Halfway down, the nodes are spread over tasks."""
     nodes = quotas.groupBy().agg(F.sort_array(F.collect_list(F.struct("place", "quota"))).alias("all")).select(
         F.col("all.place").alias("places"), F.col("all.quota").alias("quotas"),
+        F.transform("all.quota", lambda q: F.lit(0).cast("long")).alias("before"),
         F.lit(0).cast("long").alias("first"), F.lit(shards).cast("long").alias("shards"),
     )
-    for _ in range(math.ceil(math.log2(shards)) if shards > 1 else 0):
+    depth = math.ceil(math.log2(shards)) if shards > 1 else 0
+    for level in range(depth):
+        if level == depth // 2 and level:
+            nodes = nodes.repartition("first")
         left = _split(F.col("quotas"), F.col("shards"), F.col("first") * 2 * shards + F.col("shards"), seed)
         half = F.floor(F.col("shards") / 2).cast("long")
         split = nodes.withColumn("left", left)
         children = F.array(
-            F.struct(F.col("left").alias("quotas"), F.col("first"), half.alias("shards")),
+            F.struct(F.col("left").alias("quotas"), F.col("before"), F.col("first"), half.alias("shards")),
             F.struct(F.zip_with("quotas", "left", lambda q, p: q - p).alias("quotas"),
+                     F.zip_with("before", "left", lambda b, p: b + p).alias("before"),
                      (F.col("first") + half).alias("first"), (F.col("shards") - half).alias("shards")),
         )
         nodes = split.select("places", F.explode(children).alias("node")).select("places", "node.*").where("shards > 0")
-    return nodes.select(F.col("first").alias("shard"), F.explode(F.arrays_zip("places", "quotas")).alias("q")).select(
-        F.col("q.places").alias("place"), "shard", F.col("q.quotas").alias("part"))
+    return nodes.select(F.col("first").alias("shard"), F.explode(F.arrays_zip("places", "quotas", "before")).alias("q")).select(
+        F.col("q.places").alias("place"), "shard", F.col("q.quotas").alias("part"), F.col("q.before").alias("before"))
+
+
+def laid_end_to_end(blocks: DataFrame, stretch: int = 4096) -> DataFrame:
+    """``blocks`` of each source in order of ``bucket``, with ``offset``, the words of those before, and
+    ``number``, how many of those before have words.
+
+    Sums run within stretches of blocks and over whole stretches, so that no source, however
+    large, has all its blocks in one task."""
+    cut = blocks.withColumn("stretch", F.expr(f"bucket div {stretch}"))
+    sums = {"words": F.sum("words"), "filled": F.count_if(F.col("words") > 0)}
+    earlier = Window.unboundedPreceding, -1
+    of_source = Window.partitionBy("source").orderBy("stretch").rowsBetween(*earlier)
+    in_stretch = Window.partitionBy("source", "stretch").orderBy("bucket").rowsBetween(*earlier)
+    starts = cut.groupBy("source", "stretch").agg(*[total.alias(name) for name, total in sums.items()]).select(
+        F.col("source").alias("s"), F.col("stretch").alias("t"),
+        *[F.coalesce(F.sum(name).over(of_source), F.lit(0)).alias(f"{name}_start") for name in sums])
+    inside = cut.select("*", *[F.coalesce(total.over(in_stretch), F.lit(0)).alias(f"{name}_inside") for name, total in sums.items()])
+    return inside.join(starts, F.col("source").eqNullSafe(F.col("s")) & (F.col("stretch") == F.col("t"))).select(
+        *blocks.columns, (F.col("words_start") + F.col("words_inside")).alias("offset"),
+        (F.col("filled_start") + F.col("filled_inside")).alias("number"))
 
 
 def mixture(
@@ -126,25 +182,21 @@ def mixture(
     placed = sized.withColumn("order", F.xxhash64(F.lit(seed), "id")).withColumn("bucket", F.pmod("order", F.lit(buckets)))
     blocks = placed.groupBy("source", "bucket").agg(F.sum("size").alias("words"))
     targets = source_targets(blocks.groupBy("source").agg(F.sum("words").alias("source_size")), weights, share, repeats)
-    in_source = Window.partitionBy("source").orderBy("bucket")
+    sources = blocks.groupBy(F.col("source").alias("of")).agg(F.count_if(F.col("words") > 0).alias("filled"))
     goals = targets.withColumn("place", F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last()))) \
-        .withColumn("goal", F.round("target").cast("long")).withColumnRenamed("source", "of")
-    laid = blocks.withColumn("offset", F.sum("words").over(in_source) - F.col("words")) \
-        .join(goals, F.col("source").eqNullSafe(F.col("of"))).drop("of")
-    laid = stored(laid, "mix_blocks")
+        .withColumn("goal", F.round("target").cast("long")).join(sources, F.col("source").eqNullSafe(F.col("of"))).drop("source")
+    laid = stored(laid_end_to_end(blocks).join(goals, F.col("source").eqNullSafe(F.col("of"))).drop("of"), "mix_blocks")
     rounds = F.sequence(F.lit(0), F.lit(repeats - 1))
-    drawn = laid.withColumn("round", F.explode(rounds)).withColumn(
-        "start", F.col("offset") + F.col("source_size") * F.col("round"))
-    drawn = drawn.where("words > 0 AND start < goal").select("source", "bucket", "place", "round", "start")
-    drawn = stored(drawn.withColumn("draw", F.row_number().over(Window.partitionBy("place").orderBy("start"))), "mix_draws")
+    drawn = laid.withColumn("round", F.explode(rounds)).where(
+        (F.col("words") > 0) & (F.col("offset") + F.col("source_size") * F.col("round") < F.col("goal")))
+    drawn = stored(drawn.select("source", "bucket", "place", "round", (F.col("number") + F.col("filled") * F.col("round")).alias("draw")), "mix_draws")
     shards = max(1, math.ceil(drawn.count() / blocks_per_shard))
     parts = shard_quotas(drawn.groupBy("place").agg(F.count("*").alias("quota")), shards, seed)
-    ends = parts.withColumn("end", F.sum("part").over(Window.partitionBy("place").orderBy("shard")))
-    dealt = ends.where("part > 0").select(
-        "place", "shard", F.explode(F.sequence(F.col("end") - F.col("part") + 1, F.col("end"))).alias("draw"))
-    given = drawn.join(dealt, ["place", "draw"]).groupBy(F.col("source").alias("s"), F.col("bucket").alias("b")).agg(
+    dealt = parts.where("part > 0").select(
+        "place", "shard", F.explode(F.sequence(F.col("before"), F.col("before") + F.col("part") - 1)).alias("draw"))
+    shards_of = drawn.join(dealt, ["place", "draw"]).groupBy(F.col("source").alias("s"), F.col("bucket").alias("b")).agg(
         F.map_from_entries(F.collect_list(F.struct("round", "shard"))).alias("shard_of"))
-    plan = stored(laid.join(given, F.col("source").eqNullSafe(F.col("s")) & (F.col("bucket") == F.col("b")), "left")
+    plan = stored(laid.join(shards_of, F.col("source").eqNullSafe(F.col("s")) & (F.col("bucket") == F.col("b")), "left")
                   .select("source", "bucket", "offset", "source_size", "target", "goal", "shard_of"), "mix_plan")
     plan = plan.withColumnRenamed("source", "s").withColumnRenamed("bucket", "b")
     in_block = Window.partitionBy("source", "bucket").orderBy("order", "id").rowsBetween(Window.unboundedPreceding, 0)

@@ -12,12 +12,15 @@ from __future__ import annotations
 import hashlib
 import json
 import os
-from collections.abc import Callable, Iterable, Iterator
+import re
+from array import array
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -28,8 +31,12 @@ from spokeflow.session import small_side
 
 BYTE_LEVEL_FILE, PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 BATCH = 64  # documents encoded at a time
-REMEMBERED = 1 << 17  # windows remembered at a time, each of at most WINDOW tokens
+REMEMBERED = 1 << 18  # windows remembered at a time, each of at most WINDOW tokens
 WINDOW = 64
+BETWEEN = array("i", [-1]).tobytes()
+# How byte-level vocabularies cut a text before merging: contractions, words, numbers, signs, white space.
+WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+LONG_GAP = re.compile(r"\s{1000}")
 FIRST_ID = 1 << 32  # a pair of ids is one number: the first times this, plus the second
 
 
@@ -46,22 +53,31 @@ class Encoder:
 
 
 def byte_level_encoder(file: bytes) -> Encoder:
-    """An encoder from a byte-level vocabulary in JSON. It puts a space before each text.
+    """An encoder from a byte-level vocabulary in JSON, whose ids follow the order of its merges.
+    It puts a space before each text.
 
     Such vocabularies write printable Latin-1 characters for their own bytes, and characters
-    from 256 on, in order, for all other bytes."""
+    from 256 on, in order, for all other bytes. Texts go to the faster of two libraries that
+    give the same ids, but for those with very long white space, on which it fails."""
     tokenizer = Tokenizer.from_buffer(file)
     tokenizer.encode_special_tokens = True
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [b for b in range(256) if b not in printable]
     byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
-    special = {t["content"] for t in json.loads(file)["added_tokens"]}
-    words = sorted(tokenizer.get_vocab().items(), key=lambda item: item[1])
-    tokens = [b""] * (words[-1][1] + 1)
-    for word, number in words:
-        tokens[number] = word.encode() if word in special else bytes(byte_of[c] for c in word)
-    return Encoder(
-        lambda texts: [e.ids for e in tokenizer.encode_batch_fast([f" {t}" for t in texts], add_special_tokens=False)], tokens)
+    content = json.loads(file)
+    special = {t["content"] for t in content["added_tokens"]}
+    ids = {bytes(byte_of[c] for c in word): number for word, number in content["model"]["vocab"].items() if word not in special}
+    fast = tiktoken.Encoding("byte-level", pat_str=WORDS, mergeable_ranks=ids, special_tokens={})
+    tokens = [b""] * (max(ids.values()) + 1)
+    for token, number in ids.items():
+        tokens[number] = token
+
+    def encode(text: str) -> list[int]:
+        if LONG_GAP.search(text):
+            return tokenizer.encode(f" {text}", add_special_tokens=False).ids
+        return fast.encode_ordinary(f" {text}")
+
+    return Encoder(lambda texts: [encode(text) for text in texts], tokens)
 
 
 def piece_encoder(file: bytes) -> Encoder:
@@ -72,44 +88,54 @@ def piece_encoder(file: bytes) -> Encoder:
     return Encoder(lambda texts: model.encode(texts, num_threads=1), tokens)
 
 
-def window_alignment(a: tuple[int, ...], b: tuple[int, ...], first: Encoder, second: Encoder) -> tuple[str, int, bytes]:
-    """The alignment of one window, whose ids cover the same bytes: the groups between shared
-    token ends as text, how many there are, and all overlapping pairs as 64-bit numbers."""
-    groups, pairs = [], []
-    i = j = begin_a = begin_b = 0
-    end_a, end_b = len(first.tokens[a[0]]), len(second.tokens[b[0]])
-    while True:
-        pairs.append(a[i] * FIRST_ID + b[j])
-        shared = end_a == end_b
-        if shared:
-            groups.append(",".join(map(str, a[begin_a:i + 1])) + "|" + ",".join(map(str, b[begin_b:j + 1])))
-            begin_a, begin_b = i + 1, j + 1
-            if begin_a == len(a):
-                return ";".join(groups), len(groups), np.array(pairs, np.int64).tobytes()
-        next_a, next_b = end_a <= end_b, end_b <= end_a
-        if next_a:
-            i += 1
-            end_a += len(first.tokens[a[i]])
-        if next_b:
-            j += 1
-            end_b += len(second.tokens[b[j]])
-
-
 class Aligner:
     """Aligns texts encoded by two encoders, remembering windows met before."""
 
     def __init__(self, first: Encoder, second: Encoder):
         self.first, self.second = first, second
-        self.known: dict[tuple, tuple[str, int, bytes]] = {}
-
-    def window(self, a: tuple[int, ...], b: tuple[int, ...]) -> tuple[str, int, bytes]:
-        found = self.known.get((a, b))
+        self.sizes = first.sizes.tolist(), second.sizes.tolist()
+        self.known: dict[bytes, tuple[str, int, bytes]] = {}
+
+    def window(self, a: Sequence[int], b: Sequence[int]) -> tuple[str, int, bytes]:
+        """The alignment of one window, whose ids cover the same bytes: the groups between shared
+        token ends as text, how many there are, and all overlapping pairs as 64-bit numbers."""
+        sizes_a, sizes_b = self.sizes
+        if [sizes_a[x] for x in a] == [sizes_b[y] for y in b]:  # each token has one of its own size
+            pairs = list(zip(a, b))
+            return ";".join([f"{x}|{y}" for x, y in pairs]), len(pairs), array("q", [x * FIRST_ID + y for x, y in pairs]).tobytes()
+        i = j = 0
+        groups, left, right = [], str(a[0]), str(b[0])
+        ahead = sizes_a[a[0]] - sizes_b[b[0]]  # by how many bytes token i ends after token j
+        pairs = array("q", [a[0] * FIRST_ID + b[0]])
+        while True:
+            if ahead == 0:
+                groups.append(f"{left}|{right}")
+                i, j = i + 1, j + 1
+                if i == len(a):
+                    return ";".join(groups), len(groups), pairs.tobytes()
+                left, right = str(a[i]), str(b[j])
+                ahead = sizes_a[a[i]] - sizes_b[b[j]]
+            elif ahead < 0:
+                i += 1
+                left += f",{a[i]}"
+                ahead += sizes_a[a[i]]
+            else:
+                j += 1
+                right += f",{b[j]}"
+                ahead -= sizes_b[b[j]]
+            pairs.append(a[i] * FIRST_ID + b[j])
+
+    def remembered(self, ids: bytes) -> tuple[str, int, bytes]:
+        """The alignment of a window given by both lists of ids, with ``BETWEEN`` between them."""
+        found = self.known.get(ids)
         if found is None:
-            found = window_alignment(a, b, self.first, self.second)
-            if len(a) + len(b) <= WINDOW:
+            both = array("i", ids)
+            middle = both.index(-1)
+            found = self.window(both[:middle], both[middle + 1:])
+            if len(both) <= WINDOW:
                 if len(self.known) >= REMEMBERED:
                     self.known.clear()
-                self.known[a, b] = found
+                self.known[ids] = found
         return found
 
     def align(self, text: str, a: list[int], b: list[int]) -> tuple[int, int, int, str, np.ndarray]:
@@ -119,18 +145,19 @@ class Aligner:
         if not text or b"".join(map(self.first.tokens.__getitem__, a)) != data or \
                 b"".join(map(self.second.tokens.__getitem__, b)) != data:
             return 0, 0, 0, "", np.zeros(0, np.int64)
-        ids_a, ends_b = np.array(a), np.cumsum(self.second.sizes[b])
-        ends_a = np.cumsum(self.first.sizes[ids_a])
+        ids_a, ids_b = np.array(a, np.int32), np.array(b, np.int32)
+        ends_a, ends_b = np.cumsum(self.first.sizes[ids_a]), np.cumsum(self.second.sizes[ids_b])
         before_mark = np.flatnonzero(self.first.marked[ids_a[1:]])
         place = np.searchsorted(ends_b, ends_a[before_mark])
         shared = ends_b[place] == ends_a[before_mark]
-        cuts_a = [0, *(before_mark[shared] + 1).tolist(), len(a)]
-        cuts_b = [0, *(place[shared] + 1).tolist(), len(b)]
-        a, b = tuple(a), tuple(b)
-        found = [self.window(a[i:j], b[k:m]) for i, j, k, m in zip(cuts_a, cuts_a[1:], cuts_b, cuts_b[1:])]
-        groups = ";".join([f[0] for f in found])
-        pairs = np.frombuffer(b"".join([f[2] for f in found]), np.int64)
-        return len(a), len(b), sum(f[1] for f in found), hashlib.sha256(groups.encode()).hexdigest(), pairs
+        # Where the windows begin and end in the ids' own bytes, four for each.
+        cuts_a = [0, *(before_mark[shared] * 4 + 4).tolist(), 4 * len(a)]
+        cuts_b = [0, *(place[shared] * 4 + 4).tolist(), 4 * len(b)]
+        ids_a, ids_b = ids_a.tobytes(), ids_b.tobytes()
+        windows = [ids_a[i:j] + BETWEEN + ids_b[k:m] for i, j, k, m in zip(cuts_a, cuts_a[1:], cuts_b, cuts_b[1:])]
+        groups, counts, pairs = zip(*map(self.remembered, windows))
+        digest = hashlib.sha256(";".join(groups).encode()).hexdigest()
+        return len(a), len(b), sum(counts), digest, np.frombuffer(b"".join(pairs), np.int64)
 
 
 @lru_cache(maxsize=1)
@@ -155,7 +182,6 @@ def token_alignments(
     id_type = docs.schema[id_col].dataType.simpleString()
 
     def aligned(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one task has one core
         tool = aligner(*files)
         for batch in (b.slice(at, BATCH) for b in batches for at in range(0, b.num_rows, BATCH)):
             texts = [t or "" for t in batch.column("body").to_pylist()]

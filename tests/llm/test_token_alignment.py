@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from tokenizers import Tokenizer
 
 from spokeflow.llm.token_alignment import (
     BYTE_LEVEL_FILE, PIECE_FILE, alignment_quality, byte_level_encoder, piece_encoder, token_alignment_job, token_alignments,
@@ -37,6 +38,15 @@ def test_alignments(spark, docs, documents, paths, encoders):
     compare(alignment_quality(token_alignments(rows, *paths)), expected, COLUMNS)
 
 
+def test_byte_level_ids_are_those_of_the_vocabulary_file(documents, stored_documents, paths, encoders):
+    tokenizer = Tokenizer.from_file(paths[0])
+    tokenizer.encode_special_tokens = True
+    texts = [t or "" for _, t, _ in documents + stored_documents[1]] + ODD
+    texts += [f"{sign * 999}a{sign * 3000}b{sign * 2_000_000}" for sign in " \n\u3000"]
+    expected = [tokenizer.encode(f" {text}", add_special_tokens=False).ids for text in texts]
+    assert encoders[0].encode(texts) == expected
+
+
 def test_long_texts(spark, paths, encoders):
     rows = [(1, "abc déf " * 40_000), (2, "ab" * 100_000), (2, "ab" * 100_000), (None, None)]
     found = alignment_quality(token_alignments(spark.createDataFrame(rows, "key bigint, body string"), *paths, "key", "body"), "key").collect()
