@@ -1,8 +1,8 @@
 """Finding licence wording with templates compiled to token automata.
 
-A template is licence wording in which ``[[ ... ]]`` marks words that may be missing and
-``<<n>>`` stands for up to n words of any kind, such as names and years. All other words are
-mandatory: a text is accepted only where they follow each other exactly as written.
+A template (see ``license_texts``) has words that may be missing and places for any words, such
+as names and years. All other words are mandatory: a text is accepted only where they follow
+each other exactly as written.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokeflow.llm.license_texts import TEMPLATES
 from spokeflow.llm.tables import text_table
 
 # In UTF-8: A to Z become a to z; digits, letters and every byte beyond ASCII are parts of
@@ -25,19 +26,6 @@ WORD_BYTES = bytes(
 
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-TEMPLATES = {
-    "mit-grant": "permission is hereby granted free of charge to any person obtaining a copy of this software "
-                 "and associated documentation files [[ the software ]] to deal in the software without restriction",
-    "apache-2.0": "licensed under the apache license version 2 0 [[ the license ]]",
-    "bsd": "redistribution and use in source and binary forms with or without modification are permitted "
-           "provided that the following conditions are met",
-    "gpl-notice": "[[ this <<3>> is ]] licensed under the [[ terms of the ]] gnu [[ lesser ]] [[ affero ]] general public license "
-                  "[[ as published by the free software foundation ]] [[ either ]] version <<1>>",
-    "cc-by-nc": "licensed under [[ a ]] [[ the ]] [[ creative commons ]] cc by nc [[ sa ]] [[ nd ]]",
-    "cc-by": "licensed under [[ a ]] [[ the ]] creative commons attribution [[ share alike ]] [[ sharealike ]] <<3>> license",
-    "all-rights-reserved": "copyright [[ c ]] <<6>> all rights reserved",
-}
-
 
 def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode().translate(WORD_BYTES).split()
@@ -62,9 +50,10 @@ class Automaton:
                     self.skips.setdefault(at + k, set()).add(at + int(part[2:-2]))
                     self.steps.append((None, at + k + 1))
             else:
-                self.steps.append((part.encode(), at + 1))
-                if not opened:
-                    self.mandatory.append(part.encode())
+                for word in words_of(part):
+                    self.steps.append((word, len(self.steps) + 1))
+                    if not opened:
+                        self.mandatory.append(word)
         self.end = len(self.steps)
 
     @cached_property

@@ -123,7 +123,7 @@ def repeated_phrases(docs: DataFrame, window: int = 50, id_col: str = "doc_id",
                 yield pd.DataFrame(found, columns=["mark", "id", "start", "passage"])
 
     unsure = suspects.where(F.exists("ranges", lambda r: ~r["repeated"]))
-    hashed = stored(unsure.mapInPandas(passages, f"mark bigint, id {id_type}, start bigint, passage binary"), "phrase_passages")
+    hashed = stored(unsure.mapInPandas(passages, f"mark binary, id {id_type}, start bigint, passage binary"), "phrase_passages")
     earliest = stored(hashed.groupBy("passage").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last"), "phrase_earliest")
     later = hashed.join(earliest, "passage").where("id > first").groupBy("mark").agg(F.collect_set("start").alias("starts"))
 
@@ -144,7 +144,7 @@ def repeated_phrases(docs: DataFrame, window: int = 50, id_col: str = "doc_id",
             yield pd.DataFrame(without_repeats(waiting, window), columns=names)
 
     names = ["mark", "n_removed", "kept_sha256"]
-    changed = suspects.join(later, "mark", "left").mapInPandas(removed, "mark bigint, n_removed bigint, kept_sha256 string")
+    changed = suspects.join(later, "mark", "left").mapInPandas(removed, "mark binary, n_removed bigint, kept_sha256 string")
     return finished(scan, changed, {"n_removed": 0}, id_col).withColumnRenamed("size", "n_words")
 
 

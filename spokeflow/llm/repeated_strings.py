@@ -172,19 +172,19 @@ def repeated_strings(docs: DataFrame, length: int = 200, id_col: str = "doc_id",
                    .mapInPandas(lambda batches: _searched(batches, length), FOUND), "string_repeats")
     # Strings met once in their shard may have a twin in another shard of the same anchor.
     across = found.where("strings IS NOT NULL").select("anchor", "bucket", "strings").repartition("anchor", "bucket") \
-        .sortWithinPartitions("anchor", "bucket").mapInPandas(_met_again, "mark bigint, start bigint, runs bigint")
+        .sortWithinPartitions("anchor", "bucket").mapInPandas(_met_again, "mark binary, start bigint, runs bigint")
     more = found.where("strings IS NULL").select("mark", "start", "runs").unionByName(across)
     more = more.groupBy("mark").agg(F.collect_list(F.struct("start", "runs")).alias("more"))
     changed = suspects.join(more, "mark", "left").select(
         "mark", "body", F.concat(F.transform(F.filter("ranges", lambda r: r["repeated"]), lambda r: F.struct(r["start"], r["runs"])),
                                  F.coalesce("more", F.array().cast("array<struct<start:bigint,runs:bigint>>"))).alias("ranges"))
     results = changed.where(F.size("ranges") > 0).mapInPandas(
-        lambda batches: _removed(batches, length), "mark bigint, n_removed bigint, n_spans bigint, kept_sha256 string")
+        lambda batches: _removed(batches, length), "mark binary, n_removed bigint, n_spans bigint, kept_sha256 string")
     return finished(scan, results, {"n_removed": 0, "n_spans": 0}, id_col).withColumnRenamed("size", "n_bytes")
 
 
-FOUND = "mark bigint, start bigint, runs bigint, anchor bigint, bucket bigint, strings binary"
-STRING = np.dtype([("digest", "S16"), ("mark", "<i8"), ("start", "<i8")])
+FOUND = "mark binary, start bigint, runs bigint, anchor bigint, bucket bigint, strings binary"
+STRING = np.dtype([("digest", "S16"), ("mark", "V16"), ("start", "<i8")])
 
 
 def _searched(batches: Iterable[pd.DataFrame], length: int) -> Iterator[pd.DataFrame]:
@@ -209,14 +209,14 @@ def _shard(rows: list, length: int) -> Iterator[pd.DataFrame]:
     marks, starts, runs, split = [], [], [], defaultdict(list)
     for row, (repeated, single) in zip(rows, repeats_in([r.text for r in rows], length)):
         first, count = as_ranges(repeated)
-        marks.append(np.full(len(first), row.mark))
+        marks += [row.mark] * len(first)
         starts.append(first + row.start)
         runs.append(count)
         for at in single.tolist() if row.shards > 1 else ():
             # Ended by a one, as numpy cuts off zero bytes at the end.
             digest = xxhash.xxh3_128_digest(row.text[at:at + length])[:15] + b"\1"
             split[row.anchor, int.from_bytes(digest[:4]) % row.shards].append((digest, row.mark, at + row.start))
-    yield pd.DataFrame({"mark": np.concatenate(marks), "start": np.concatenate(starts), "runs": np.concatenate(runs),
+    yield pd.DataFrame({"mark": marks, "start": np.concatenate(starts), "runs": np.concatenate(runs),
                         "anchor": None, "bucket": None, "strings": None})
     if split:
         blocks = [(anchor, bucket, np.array(strings, STRING).tobytes()) for (anchor, bucket), strings in split.items()]
@@ -230,7 +230,7 @@ def _met_again(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         strings = np.frombuffer(b"".join(b.strings for b in blocks), STRING)
         _, kind, count = np.unique(strings["digest"], return_inverse=True, return_counts=True)
         twice = strings[count[kind] > 1]
-        yield pd.DataFrame({"mark": twice["mark"], "start": twice["start"], "runs": 1})
+        yield pd.DataFrame({"mark": twice["mark"].tolist(), "start": twice["start"], "runs": 1})
 
 
 def _removed(batches: Iterable[pd.DataFrame], length: int) -> Iterator[pd.DataFrame]:

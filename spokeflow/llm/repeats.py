@@ -15,15 +15,17 @@ from pyspark.sql import functions as F
 
 from spokeflow.llm.tables import id_and_text, stored
 
-SEGMENT = "mark bigint, anchor bigint, start bigint, runs bigint, digest bigint, size bigint, sha256 string"
+SEGMENT = "mark binary, anchor bigint, start bigint, runs bigint, digest bigint, size bigint, sha256 string"
 NAMES = ["mark", "anchor", "start", "runs", "digest", "size", "sha256", "id"]
 
 
 def marked(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``id``, ``body`` and ``mark``, a number that stands for the key and text of a row.
-    Rows that repeat both are one document from here on."""
+    """``id``, ``body`` and ``mark``, a 128-bit digest that stands for the key and text of a row:
+    unlike one of 64 bits, it tells tens of billions of documents apart. Rows that repeat both
+    share it, but each has segments of its own."""
     rows = id_and_text(docs, id_col, text_col)
-    return rows.select(F.xxhash64("id", "body").alias("mark"), "id", "body")
+    key = F.coalesce(F.concat(F.lit("="), F.col("id").cast("string")), F.lit(""))
+    return rows.select(F.unhex(F.md5(F.concat(F.length(key).cast("string"), key, "body"))).alias("mark"), "id", "body")
 
 
 def scanned(rows: DataFrame, cut: Callable[[str], tuple[int, str, Iterable[tuple]]], label: str) -> DataFrame:

@@ -37,7 +37,7 @@ BETWEEN = array("i", [-1]).tobytes()
 # How byte-level vocabularies cut a text before merging: contractions, words, numbers, signs, white space.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 LONG_GAP = re.compile(r"\s{1000}")
-FIRST_ID = 1 << 32  # a pair of ids is one number: the first times this, plus the second
+FIRST_ID = np.int64(1 << 32)  # a pair of ids is one number: the first times this, plus the second
 
 
 @dataclass
@@ -88,55 +88,53 @@ def piece_encoder(file: bytes) -> Encoder:
     return Encoder(lambda texts: model.encode(texts, num_threads=1), tokens)
 
 
-class Aligner:
-    """Aligns texts encoded by two encoders, remembering windows met before."""
+class Windows(dict):
+    """The alignments of windows met before. A key has the ids of both tokenizers, ``BETWEEN`` them;
+    its value lists the groups between shared token ends."""
 
     def __init__(self, first: Encoder, second: Encoder):
-        self.first, self.second = first, second
+        super().__init__()
         self.sizes = first.sizes.tolist(), second.sizes.tolist()
-        self.known: dict[bytes, tuple[str, int, bytes]] = {}
 
-    def window(self, a: Sequence[int], b: Sequence[int]) -> tuple[str, int, bytes]:
-        """The alignment of one window, whose ids cover the same bytes: the groups between shared
-        token ends as text, how many there are, and all overlapping pairs as 64-bit numbers."""
+    def __missing__(self, ids: bytes) -> str:
+        both = array("i", ids)
+        middle = both.index(-1)
+        groups = self.groups(both[:middle], both[middle + 1:])
+        if len(both) <= WINDOW:
+            if len(self) >= REMEMBERED:
+                self.clear()
+            self[ids] = groups
+        return groups
+
+    def groups(self, a: Sequence[int], b: Sequence[int]) -> str:
         sizes_a, sizes_b = self.sizes
         if [sizes_a[x] for x in a] == [sizes_b[y] for y in b]:  # each token has one of its own size
-            pairs = list(zip(a, b))
-            return ";".join([f"{x}|{y}" for x, y in pairs]), len(pairs), array("q", [x * FIRST_ID + y for x, y in pairs]).tobytes()
-        i = j = 0
-        groups, left, right = [], str(a[0]), str(b[0])
+            return ";".join([f"{x}|{y}" for x, y in zip(a, b)])
+        text, i, j = f"{a[0]}", 0, 0
+        right = f"|{b[0]}"
         ahead = sizes_a[a[0]] - sizes_b[b[0]]  # by how many bytes token i ends after token j
-        pairs = array("q", [a[0] * FIRST_ID + b[0]])
         while True:
-            if ahead == 0:
-                groups.append(f"{left}|{right}")
-                i, j = i + 1, j + 1
-                if i == len(a):
-                    return ";".join(groups), len(groups), pairs.tobytes()
-                left, right = str(a[i]), str(b[j])
-                ahead = sizes_a[a[i]] - sizes_b[b[j]]
-            elif ahead < 0:
+            if ahead < 0:
                 i += 1
-                left += f",{a[i]}"
+                text += f",{a[i]}"
                 ahead += sizes_a[a[i]]
-            else:
+            elif ahead > 0:
                 j += 1
                 right += f",{b[j]}"
                 ahead -= sizes_b[b[j]]
-            pairs.append(a[i] * FIRST_ID + b[j])
-
-    def remembered(self, ids: bytes) -> tuple[str, int, bytes]:
-        """The alignment of a window given by both lists of ids, with ``BETWEEN`` between them."""
-        found = self.known.get(ids)
-        if found is None:
-            both = array("i", ids)
-            middle = both.index(-1)
-            found = self.window(both[:middle], both[middle + 1:])
-            if len(both) <= WINDOW:
-                if len(self.known) >= REMEMBERED:
-                    self.known.clear()
-                self.known[ids] = found
-        return found
+            else:
+                i, j, text = i + 1, j + 1, text + right
+                if i == len(a):
+                    return text
+                text, right = f"{text};{a[i]}", f"|{b[j]}"
+                ahead = sizes_a[a[i]] - sizes_b[b[j]]
+
+
+class Aligner:
+    """Aligns texts encoded by two encoders."""
+
+    def __init__(self, first: Encoder, second: Encoder):
+        self.first, self.second, self.known = first, second, Windows(first, second)
 
     def align(self, text: str, a: list[int], b: list[int]) -> tuple[int, int, int, str, np.ndarray]:
         """Numbers of tokens of each kind and of groups, a digest of the groups, and all
@@ -147,17 +145,18 @@ class Aligner:
             return 0, 0, 0, "", np.zeros(0, np.int64)
         ids_a, ids_b = np.array(a, np.int32), np.array(b, np.int32)
         ends_a, ends_b = np.cumsum(self.first.sizes[ids_a]), np.cumsum(self.second.sizes[ids_b])
-        before_mark = np.flatnonzero(self.first.marked[ids_a[1:]])
-        place = np.searchsorted(ends_b, ends_a[before_mark])
-        shared = ends_b[place] == ends_a[before_mark]
+        place = np.searchsorted(ends_b, ends_a)
+        shared = ends_b[place] == ends_a
+        before_mark = np.flatnonzero(shared[:-1] & self.first.marked[ids_a[1:]])
         # Where the windows begin and end in the ids' own bytes, four for each.
-        cuts_a = [0, *(before_mark[shared] * 4 + 4).tolist(), 4 * len(a)]
-        cuts_b = [0, *(place[shared] * 4 + 4).tolist(), 4 * len(b)]
-        ids_a, ids_b = ids_a.tobytes(), ids_b.tobytes()
-        windows = [ids_a[i:j] + BETWEEN + ids_b[k:m] for i, j, k, m in zip(cuts_a, cuts_a[1:], cuts_b, cuts_b[1:])]
-        groups, counts, pairs = zip(*map(self.remembered, windows))
-        digest = hashlib.sha256(";".join(groups).encode()).hexdigest()
-        return len(a), len(b), sum(counts), digest, np.frombuffer(b"".join(pairs), np.int64)
+        cuts_a = [0, *(before_mark * 4 + 4).tolist(), 4 * len(a)]
+        cuts_b = [0, *(place[before_mark] * 4 + 4).tolist(), 4 * len(b)]
+        bytes_a, bytes_b, known = ids_a.tobytes(), ids_b.tobytes(), self.known
+        groups = ";".join([known[bytes_a[i:j] + BETWEEN + bytes_b[k:m]] for i, j, k, m in zip(cuts_a, cuts_a[1:], cuts_b, cuts_b[1:])])
+        # Up to each end of any token reaches one overlap, of the two tokens there.
+        ends = np.sort(np.concatenate((ends_a[~shared], ends_b)))
+        pairs = ids_a[np.searchsorted(ends_a, ends)] * FIRST_ID + ids_b[np.searchsorted(ends_b, ends)]
+        return len(a), len(b), int(shared.sum()), hashlib.sha256(groups.encode()).hexdigest(), pairs
 
 
 @lru_cache(maxsize=1)
@@ -206,7 +205,7 @@ def pair_counts(alignments: DataFrame) -> DataFrame:
     """For each linked pair of ids, ``a`` and ``b``: ``documents`` that hold it linked, and
     whether no other pair of the same ``a`` has more (``best``)."""
     counts = alignments.select(F.explode("pairs.pair").alias("pair")).groupBy("pair").agg(F.count("*").alias("documents"))
-    ids = counts.select("pair", F.expr(f"pair div {FIRST_ID}").alias("a"), F.expr(f"pair % {FIRST_ID}").alias("b"), "documents")
+    ids = counts.select("pair", F.expr(f"pair div {int(FIRST_ID)}").alias("a"), F.expr(f"pair % {int(FIRST_ID)}").alias("b"), "documents")
     return ids.withColumn("best", F.col("documents") == F.max("documents").over(Window.partitionBy("a")))
 
 

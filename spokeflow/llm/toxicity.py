@@ -1,8 +1,8 @@
 """Scoring toxicity with a weighted lexicon learnt from labelled documents.
 
 Texts are folded first: lower case, look-alike letters of other scripts as Latin ones, and
-digits and signs that stand for letters as those letters. The lexicon holds word beginnings
-that are much more frequent in toxic documents, weighted by how much. An Aho-Corasick
+digits and signs that stand for letters as those letters. The lexicon holds words and word
+beginnings that are much more frequent in toxic documents, weighted by how much. An Aho-Corasick
 automaton finds them all in one pass; hits inside an exception phrase do not count. Their
 weights, in total and by length of the text, become a probability by logistic regression.
 """
@@ -35,21 +35,25 @@ STEMS = (4, 5, 6, 8)
 
 
 def folded(text: str | None) -> str:
-    """``text`` folded, its words (letters of any script) each after one space."""
-    return " " + " ".join(re.findall(r"[^\W\d_]+", (text or "").lower().translate(LOOK_ALIKES)))
+    """``text`` folded, its words (letters of any script) each between single spaces."""
+    return f" {' '.join(re.findall(r'[^\W\d_]+', (text or '').lower().translate(LOOK_ALIKES)))} "
 
 
-def learn_lexicon(labelled: DataFrame, min_docs: int, min_ratio: float, size: int) -> list[tuple[str, float]]:
-    """Word beginnings that tell toxic documents: at least ``min_docs`` of them hold it, and
-    ``min_ratio`` times the share of other documents. Of one beginning and its longer forms,
-    the shortest stays. ``size`` bounds the model; the best supported terms go first.
-    ``labelled`` has ``body`` and ``toxic``; all its rows count."""
+def terms_of(word: str) -> set[str]:
+    """What the lexicon may hold of a word: its beginnings, and itself up to the space after it."""
+    return {f"{word} "} | {word[:n] for n in STEMS if len(word) >= n}
+
+
+def learn_lexicon(labelled: DataFrame, min_docs: int, min_ratio: float) -> list[tuple[str, float]]:
+    """Words and word beginnings that tell toxic documents: at least ``min_docs`` of them hold
+    it, and ``min_ratio`` times the share of other documents. Of a beginning and what it begins,
+    the shortest stays. ``labelled`` has ``body`` and ``toxic``; all its rows and terms count."""
     def counted(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             seen: dict[int, Counter] = {0: Counter(), 1: Counter()}
             for text, toxic in zip(batch["body"], batch["toxic"]):
                 words = set(folded(text).split())
-                seen[int(toxic)].update({w[:n] for w in words for n in STEMS if len(w) >= n})
+                seen[int(toxic)].update(set().union(*map(terms_of, words)))
             terms = list(seen[0].keys() | seen[1].keys())
             yield pd.DataFrame({"term": terms, "yes": [seen[1][t] for t in terms], "no": [seen[0][t] for t in terms]})
 
@@ -60,8 +64,7 @@ def learn_lexicon(labelled: DataFrame, min_docs: int, min_ratio: float, size: in
     terms = labelled.select("body", "toxic").mapInPandas(counted, "term string, yes bigint, no bigint") \
         .groupBy("term").agg(F.sum("yes").alias("yes"), F.sum("no").alias("no")) \
         .withColumn("weight", F.log((F.col("yes") + 0.5) / (toxic + 1)) - F.log((F.col("no") + 0.5) / (clean + 1)))
-    best = terms.where((F.col("yes") >= min_docs) & (F.col("weight") >= math.log(min_ratio))) \
-        .orderBy(F.desc(F.col("yes") * F.col("weight")), "term").limit(size).collect()
+    best = terms.where((F.col("yes") >= min_docs) & (F.col("weight") >= math.log(min_ratio))).collect()
     weights = {r["term"]: r["weight"] for r in best}
     return sorted((t, w) for t, w in weights.items() if not any(t[:n] in weights for n in STEMS if n < len(t)))
 
@@ -83,7 +86,7 @@ def with_hits(docs: DataFrame, lexicon: list[tuple[str, float]], exceptions: tup
                 safe = [(a, b) for a, b, weight in hits if weight is None]
                 total = sum(w for a, b, w in hits if w is not None and not any(s <= a and b <= e for s, e in safe))
                 totals.append(math.log1p(total))
-                densities.append(math.log1p(100 * total / (plain.count(" ") + 20)))
+                densities.append(math.log1p(100 * total / (plain.count(" ") + 19)))
             yield pd.DataFrame({"total": totals, "density": densities}, dtype=float)
 
     hits = F.pandas_udf(weighed, "total double, density double")
@@ -96,7 +99,7 @@ def held_out(key: Column) -> Column:
 
 
 def learnt_score(
-    docs: DataFrame, labels: DataFrame, min_docs: int = 5, min_ratio: float = 10.0, lexicon_size: int = 5_000,
+    docs: DataFrame, labels: DataFrame, min_docs: int = 5, min_ratio: float = 10.0,
     exceptions: tuple[str, ...] = EXCEPTIONS, max_labels: int = 500_000,
     id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
 ) -> Callable[[DataFrame], DataFrame]:
@@ -104,14 +107,15 @@ def learnt_score(
     ``score`` and ``predicted`` in place of the ``body`` of any texts.
 
     Of more than ``max_labels`` labels about that many are used, chosen by a hash of the key.
-    They are few enough to be sent to every executor, so texts need not be shuffled."""
+    They are few enough to be sent to every executor, so texts need not be shuffled, and they
+    bound the lexicon, which has no limit of its own."""
     given = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("toxic")).where(
         F.col("toxic").isNotNull() & ~held_out(F.col("id")))
     chosen = given.where(F.pmod(F.xxhash64("id"), F.lit(max(1, given.count()))) < max_labels)
     known = chosen.groupBy("id").agg(F.max("toxic").alias("toxic"))
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("body"))
     taught = stored(rows.join(F.broadcast(known), "id"), "toxicity_labelled")
-    lexicon = learn_lexicon(taught, min_docs, min_ratio, lexicon_size)
+    lexicon = learn_lexicon(taught, min_docs, min_ratio)
     if not lexicon:
         return lambda texts: texts.drop("body").withColumns({"score": F.lit(0.0), "predicted": F.lit(0)})
     vectors = VectorAssembler(inputCols=["total", "density"], outputCol="features")

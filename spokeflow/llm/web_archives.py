@@ -12,6 +12,7 @@ import gzip
 import hashlib
 import io
 import uuid
+import zlib
 from collections.abc import Iterable, Iterator
 from itertools import islice
 
@@ -116,10 +117,14 @@ def write_archives(pages: DataFrame, path: str, segment: int = 1 << 18, min_revi
      .option("maxRecordsPerFile", archive_records).text(path))
 
 
+class DamagedArchive(ValueError):
+    """Raised where an archive can't be read on."""
+
+
 def archive_records(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
     """The header fields (names in lower case) and block of each record of one archive, plain
-    or gzip-compressed as a whole or record by record. An archive cut off part-way gives the
-    records before the cut."""
+    or gzip-compressed as a whole or record by record. Where an archive is cut off or
+    damaged, the records before are followed by DamagedArchive, which says what is wrong."""
     file = io.BytesIO(content)
     if content[:2] == b"\x1f\x8b":
         file = gzip.GzipFile(fileobj=file)
@@ -127,24 +132,43 @@ def archive_records(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
         while version := file.readline():
             if not version.strip():
                 continue
+            if not version.startswith(b"WARC/"):
+                raise DamagedArchive(f"a record begins with {version[:20]!r}")
             fields = {}
             while (line := file.readline()).strip():
                 name, _, value = line.decode("utf-8", "replace").partition(":")
                 fields[name.strip().lower()] = value.strip()
+            if not fields.get("content-length", "").isdecimal():
+                raise DamagedArchive("a record has no length")
             size = int(fields["content-length"])
             block = file.read(size)
             if len(block) < size:
-                return
+                raise DamagedArchive(f"a record ends after {len(block)} of {size} bytes")
             yield fields, block
-    except (EOFError, gzip.BadGzipFile):
-        return
+    except (EOFError, gzip.BadGzipFile, zlib.error) as error:
+        raise DamagedArchive(f"compressed data is damaged: {error}") from error
+
+
+CODINGS = {"gzip": 31, "x-gzip": 31, "deflate": 47}  # how zlib is told to read each
 
 
 def http_payload(block: bytes) -> bytes:
-    """The payload of an HTTP response, without its transfer framing."""
+    """The payload of an HTTP response, without its transfer codings: those the header names are
+    undone from the last to the first. An unknown or broken one raises ValueError."""
     head, _, body = block.partition(END)
-    framed = any(line.lower().replace(b" ", b"") == b"transfer-encoding:chunked" for line in head.split(b"\r\n"))
-    return unchunked(body) if framed else body
+    lines = [line.decode("latin-1").partition(":") for line in head.split(b"\r\n")]
+    named = ",".join(value for name, _, value in lines if name.strip().lower() == "transfer-encoding")
+    for coding in reversed([c.strip().lower() for c in named.split(",") if c.strip()]):
+        if coding == "chunked":
+            body = unchunked(body)
+        elif coding in CODINGS:
+            try:
+                body = zlib.decompress(body, CODINGS[coding])
+            except zlib.error as error:
+                raise ValueError(f"the {coding} coding is broken: {error}") from error
+        elif coding != "identity":
+            raise ValueError(f"unknown transfer coding {coding}")
+    return body
 
 
 FIELDS = ("warc-type", "warc-record-id", "warc-target-uri", "warc-payload-digest", "x-payload-length", "x-page-key", "x-refers-to-key")
@@ -188,25 +212,29 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     Returns ``type``, ``record`` (its id), ``url``, ``payload``, ``payload_bytes`` and
     ``payload_digest`` (hexadecimal SHA-256), ``key``, ``refers_to`` and ``problem``: why a
     payload is null, such as missing segments or a broken chunk. Continuations without
-    their first record are dropped. An archive is one row of its reader, so archives must
-    stay below 2 GB; records are handled one at a time.
+    their first record are dropped. A damaged archive has one more row, of type ``damage``, with
+    its path as ``record`` and what is wrong as ``problem``; its records before that count. An
+    archive is one row of its reader, so archives must stay below 2 GB; records are handled
+    one at a time.
     """
-    archives = spark.read.format("binaryFile").load(path).select("content")
+    archives = spark.read.format("binaryFile").load(path).select("path", "content")
     result = RECORD + ", payload binary, problem string"
+    both = f"{result}, {SEGMENT.removesuffix(', ' + RECORD)}"
 
-    def records(batches: Iterable[pd.DataFrame]) -> Iterator[tuple[dict[str, str], bytes]]:
+    def records(batches: Iterable[pd.DataFrame]) -> Iterator[dict]:
         for batch in batches:
-            for content in batch["content"]:
-                yield from archive_records(content)
-
-    def whole(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        found = (described(fields, block) for fields, block in records(batches)
-                 if "warc-segment-number" not in fields and fields.get("warc-type") in ("response", "revisit"))
-        return (_frame(rows, result) for rows in in_batches(found))
-
-    def segments(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        found = (segment(fields, block) for fields, block in records(batches) if "warc-segment-number" in fields)
-        return (_frame(rows, SEGMENT) for rows in in_batches(found, 16))
+            for archive, content in zip(batch["path"], batch["content"]):
+                try:
+                    for fields, block in archive_records(content):
+                        if "warc-segment-number" in fields:
+                            yield segment(fields, block)
+                        elif fields.get("warc-type") in ("response", "revisit"):
+                            yield described(fields, block)
+                except DamagedArchive as damage:
+                    yield {"type": "damage", "record": archive, "problem": str(damage)}
+
+    def found(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return (_frame(rows, both) for rows in in_batches(records(batches), 64))
 
     def reassembled(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -220,10 +248,13 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
                 yield _frame([out], result)
 
     head = F.array("type", "record", "url", "payload_digest", F.col("payload_bytes").cast("string"), "key", "refers_to")
-    joined = archives.mapInPandas(segments, SEGMENT).groupBy("origin").agg(
+    # Written once, so that archives are read and unpacked once for whole records and segments.
+    read = stored(archives.mapInPandas(found, both), "warc_records")
+    joined = read.where("number IS NOT NULL").groupBy("origin").agg(
         F.sort_array(F.collect_list(F.struct("number", "block"))).alias("parts"), F.max("total").alias("total"),
         F.max(F.when(F.col("number") == 1, head)).alias("head")).where("head IS NOT NULL")
-    return archives.mapInPandas(whole, result).unionByName(joined.mapInPandas(reassembled, result))
+    whole = read.where("number IS NULL").select(*[part.split()[0] for part in result.split(", ")])
+    return whole.unionByName(joined.mapInPandas(reassembled, result))
 
 
 def archived_pages(pages: DataFrame, path: str, id_col: str = "page_id", html_col: str = "html", url_col: str = "url",
