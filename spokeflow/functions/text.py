@@ -24,6 +24,11 @@ def strip_station_code(c: Column) -> Column:
     return F.regexp_replace(c, _STATION_CODE, "")
 
 
+def station_code(c: Column) -> Column:
+    """The four digits that ``strip_station_code`` removes, or null."""
+    return F.when(c.rlike(_STATION_CODE), F.substring(c, 1, 4))
+
+
 def missing_to_null(c: Column) -> Column:
     """Null when the text equals a missing-value token exactly."""
     return F.when(~c.isin(*MISSING_TOKENS), c)

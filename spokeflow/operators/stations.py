@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokeflow.operators.staging import station_dimension
+from spokeflow.functions.text import station_code, strip_station_code
+from spokeflow.operators.staging import station_dimension, valid_trips
 from spokeflow.session import small_side
 
 HISTORY_COLUMNS = ["station", "longitude", "latitude", "valid_from", "valid_to"]
@@ -76,3 +77,23 @@ def merge_history(history: DataFrame, elements: DataFrame, responses: DataFrame)
     closed = history.where(F.col("valid_to").isNotNull())
     current = history.where(F.col("valid_to").isNull())
     return closed.select(*HISTORY_COLUMNS).unionByName(coordinate_history(elements, responses, current))
+
+
+def match_renamed_stations(raw: DataFrame, stations: DataFrame) -> DataFrame:
+    """Station names in trips that ``stations`` lacks, each matched to the known name that shares
+    its code at the most trip ends (of tied names the first), with that name's coordinates.
+
+    Trips are counted per station text first, so all later steps work on one row per text."""
+    ends = valid_trips(raw).select(F.explode(F.array(
+        F.struct(F.col("departure_station").alias("text"), F.lit(1).alias("departs")),
+        F.struct(F.col("return_station").alias("text"), F.lit(0).alias("departs")))).alias("end"))
+    texts = ends.groupBy("end.text").agg(F.sum("end.departs").alias("departures"), F.sum(1 - F.col("end.departs")).alias("arrivals"))
+    names = texts.select(station_code(F.col("text")).alias("station_code"), strip_station_code(F.col("text")).alias("station"),
+                         "departures", "arrivals").where("station_code IS NOT NULL").groupBy("station_code", "station").agg(
+        F.sum("departures").alias("departures"), F.sum("arrivals").alias("arrivals"))
+    known = station_dimension(stations).withColumnRenamed("station", "name")
+    told = names.join(known, F.col("station") == F.col("name"), "left")
+    best = told.where("name IS NOT NULL").groupBy(F.col("station_code").alias("code")).agg(
+        F.min_by(F.struct("name", "longitude", "latitude"), F.struct(-(F.col("departures") + F.col("arrivals")), F.col("name"))).alias("best"))
+    return told.where("name IS NULL").join(best, F.col("station_code") == F.col("code"), "left").select(
+        "station_code", "station", F.col("best.name").alias("matched_station"), "best.longitude", "best.latitude", "departures", "arrivals")

@@ -1,5 +1,5 @@
 """Trip-level analytics over staged trips: origin-destination counts, demand by
-temperature, membership mix, per-bike usage and bike relocations."""
+temperature, membership mix, per-bike usage, bike relocations and bikes in use."""
 
 from __future__ import annotations
 
@@ -104,3 +104,36 @@ def bike_relocations(core: DataFrame) -> DataFrame:
         )
     )
     return inner.unionByName(boundary).where(F.col("from_station") != F.col("to_station"))
+
+
+def bikes_in_use_hourly(core: DataFrame) -> DataFrame:
+    """How many trips are under way in each hour in which one departs or returns: at its first
+    instant, at most (and since when), and on average over the hour.
+
+    A trip is under way from its departure up to, but not including, its return; trips that
+    do not return later than they depart are left out. Trips become changes of the number at
+    an instant, summed map-side; what an hour carries over comes from the sums of whole hours.
+    """
+    trips = core.where("returned_at > departed_at")
+    changes = trips.select(F.explode(F.array(
+        F.struct(F.col("departed_hour").alias("activity_hour"), F.col("departed_at").alias("instant"), F.lit(1).alias("change")),
+        F.struct(F.col("returned_hour_trun").alias("activity_hour"), F.col("returned_at").alias("instant"), F.lit(-1).alias("change")),
+    )).alias("e")).groupBy("e.activity_hour", "e.instant").agg(F.sum("e.change").alias("change"))
+    by_hour = changes.groupBy(F.col("activity_hour").alias("hour")).agg(F.sum("change").alias("change"))
+    earlier = Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)  # one row per hour
+    carried = by_hour.select("hour", F.coalesce(F.sum("change").over(earlier), F.lit(0)).alias("carried"))
+    # The hour's first instant counts too, with or without a change.
+    firsts = by_hour.select(F.col("hour").alias("activity_hour"), F.col("hour").alias("instant"), F.lit(0).cast("long").alias("change"))
+    instants = changes.unionByName(firsts).groupBy("activity_hour", "instant").agg(F.sum("change").alias("change"))
+    in_hour = Window.partitionBy("activity_hour").orderBy("instant")
+    second = F.extract(F.lit("MINUTE"), "instant") * 60 + F.extract(F.lit("SECOND"), "instant")
+    levels = instants.join(carried, F.col("activity_hour") == F.col("hour")).select(
+        "activity_hour", "instant", second.cast("double").alias("second"),
+        (F.col("carried") + F.sum("change").over(in_hour)).alias("in_use"),
+    ).withColumn("lasts", F.lead("second", 1, 3600.0).over(in_hour) - F.col("second"))
+    return levels.groupBy("activity_hour").agg(
+        F.min_by("in_use", "instant").alias("in_use_at_start"),
+        F.max("in_use").alias("peak_in_use"),
+        F.min_by("instant", F.struct(-F.col("in_use"), F.col("instant"))).alias("peak_at"),
+        (F.sum(F.col("in_use") * F.col("lasts")) / 3600).alias("avg_in_use"),
+    )

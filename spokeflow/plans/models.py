@@ -10,7 +10,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokeflow.operators import approx, flows, marts, quality, staging, trips
+from spokeflow.operators import approx, flows, marts, quality, staging, stations, trips
 from spokeflow.plans.layers import LAYERS, ModelLayers
 from spokeflow.session import checkpointed, dataset_key, job_dir
 from spokeflow.sources.sinks import VersionedTable, publish_view
@@ -162,6 +162,10 @@ def bike_relocations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trips.bike_relocations(_core(spark, tables_dir))
 
 
+def bikes_in_use_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trips.bikes_in_use_hourly(_core(spark, tables_dir))
+
+
 def approx_active_stations_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.approx_active_stations_daily(_core(spark, tables_dir))
 
@@ -201,6 +205,11 @@ def unmatched_trip_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.unmatched_trip_stations(t.raw_trips, t.stations)
 
 
+def match_renamed_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return stations.match_renamed_stations(t.raw_trips, t.stations)
+
+
 # Whole layers.
 
 def model_layers(spark: SparkSession, tables_dir: str) -> ModelLayers:
