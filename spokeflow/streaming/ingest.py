@@ -63,10 +63,8 @@ def batch_survivors(files: DataFrame, lines: DataFrame, cells: DataFrame) -> Dat
     )
     ordered = rows.join(exports.per_file(listed.select("file_id", "landed_at"), small), "file_id")
     kept = dedup.keep_first(ordered, ARRIVAL_ORDER, ["source_file"] + CORE_COLUMNS)
-    kept = kept.select("*", *dedup.trip_key_columns())
-    typed = coercion.coerce_trip_fields(kept)
-    keys = kept.select("file_id", "line_no", *KEY_COLUMNS)
-    return typed.join(keys, ["file_id", "line_no"]).withColumn("complete", coercion.is_complete())
+    typed = coercion.coerce_trip_fields(kept.select("*", *dedup.trip_key_columns()), keep=KEY_COLUMNS)
+    return typed.withColumn("complete", coercion.is_complete())
 
 
 def _not_seen(new: DataFrame, seen: DataFrame) -> DataFrame:
@@ -84,13 +82,17 @@ def ingest_files_batch(spark: SparkSession, table_path: str, lines: DataFrame, c
         tag = f"batch-{batch_id}"
         if table.has_tag(tag):
             return
-        kept = checkpointed(batch_survivors(files, lines, cells).withColumn(BUCKET, key_bucket()))
+        kept = batch_survivors(files, lines, cells).withColumn(BUCKET, key_bucket())
         if table.exists():
+            kept = checkpointed(kept)
             # The distinct buckets of one batch: a few values per landed file.
             buckets = [r[0] for r in kept.select(BUCKET).distinct().collect()]
             seen = table.read().where(F.col(BUCKET).isin(buckets)).select(*KEY_COLUMNS).distinct()
             kept = _not_seen(kept, seen)
-        table.commit(kept.drop("file_id", "line_no"), mode="append", tag=tag, partition_by=[BUCKET])
+        # Rows of a bucket meet before they are written, or every task would add a file to every
+        # folder; a bucket too large for one task is split.
+        rows = kept.drop("file_id", "line_no").hint("rebalance", F.col(BUCKET))
+        table.commit(rows, mode="append", tag=tag, partition_by=[BUCKET])
 
     return apply
 

@@ -10,6 +10,7 @@ from spokeflow.plans.maintenance import incremental_station_hourly
 from spokeflow.schemas import TRIPS_SCHEMA
 from spokeflow.session import fresh_dir
 from spokeflow.sources.sinks import VersionedTable
+from spokeflow.streaming.ingest import ingest_files_batch
 from tests.compare import assert_same_rows
 
 
@@ -35,3 +36,24 @@ def test_merging_a_file_writes_only_its_own_hours(spark):
         own = flows.station_hourly(staging.staged_trips_core(trips.where(F.col("source_file") == commit["tag"])))
         assert spark.read.parquet(f"{state}/_part={commit['parts'][-1]}").count() == own.count()
     assert len(commits[-1]["parts"]) == 1 and VersionedTable(spark, state).read().count() == got.count()
+
+
+def test_a_streamed_batch_writes_few_files(spark):
+    """Ninety days of made-up lines: their rows are dealt over many tasks, but a day has one file."""
+    head = "Departure,Return,Bike,Electric bike,Departure station,Return station"
+    day = F.date_add(F.lit("2024-01-01").cast("date"), (F.col("id") % 90).cast("int"))
+    line = F.concat_ws(",", F.concat(day.cast("string"), F.lit(" 08:00")), F.lit(""), F.col("id"), F.lit("True"), F.lit("A"), F.lit("B"))
+    lines = spark.range(1, 3001).select(F.lit(1).cast("long").alias("file_id"), F.col("id").alias("line_no"), line.cast("binary").alias("content"))
+    lines = lines.unionByName(spark.createDataFrame([(1, 0, bytearray(head.encode()))], lines.schema))
+    files = spark.sql("SELECT 1L AS file_id, 'trips_2024.csv' AS path, 9L AS byte_count, TIMESTAMP_NTZ'2024-04-01' AS landed_at")
+    cells = spark.createDataFrame([], "file_id long, sheet_no int, sheet_name string, row_no int, col_no int, cell_type string, value string")
+    target = fresh_dir(spark, "test-streamed-files")
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        ingest_files_batch(spark, target, lines, cells)(files, 0)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", adaptive)
+    assert VersionedTable(spark, target).read().count() == 3000
+    written = [name for _, _, names in os.walk(target) for name in names if name.endswith(".parquet")]
+    assert len(written) == 90
