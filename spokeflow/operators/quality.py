@@ -10,7 +10,7 @@ from spokeflow.functions.text import (
 )
 from spokeflow.operators.staging import station_dimension, valid_trips
 from spokeflow.schemas import TRIP_COLUMNS
-from spokeflow.session import small_side
+from spokeflow.session import checkpointed, small_side
 
 
 def raw_trip_quality(raw: DataFrame) -> DataFrame:
@@ -38,9 +38,15 @@ def late_trip_rows(raw: DataFrame) -> DataFrame:
 
 
 def repeated_raw_trips(raw: DataFrame) -> DataFrame:
-    """Whole rows stored more than once (null equals null), with their copy count."""
+    """Whole rows stored more than once (null equals null), with their copy count.
+
+    Nearly all rows are single, so they are told apart by a hash of 8 bytes first. Only rows
+    that share theirs are grouped by all columns, which keeps the groups of a task small."""
+    hashed = raw.select(*TRIP_COLUMNS, F.xxhash64(*TRIP_COLUMNS).alias("row_hash"))
+    shared = hashed.groupBy("row_hash").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1").select("row_hash")
     return (
-        raw.groupBy(*TRIP_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+        hashed.join(small_side(checkpointed(shared)), "row_hash", "left_semi")
+        .groupBy(*TRIP_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
     )
 

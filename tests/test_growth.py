@@ -5,9 +5,9 @@ import os
 
 from pyspark.sql import functions as F
 
-from spokeflow.operators import flows, staging
+from spokeflow.operators import flows, quality, staging
 from spokeflow.plans.maintenance import incremental_station_hourly
-from spokeflow.schemas import TRIPS_SCHEMA
+from spokeflow.schemas import TRIP_COLUMNS, TRIPS_SCHEMA
 from spokeflow.session import fresh_dir
 from spokeflow.sources.sinks import VersionedTable
 from spokeflow.streaming.ingest import ingest_files_batch
@@ -57,3 +57,16 @@ def test_a_streamed_batch_writes_few_files(spark):
     assert VersionedTable(spark, target).read().count() == 3000
     written = [name for _, _, names in os.walk(target) for name in names if name.endswith(".parquet")]
     assert len(written) == 90
+
+
+def test_single_rows_are_not_grouped_by_all_columns(spark):
+    """Repeats are told by value: null equals null, NaN equals NaN and zero has no sign."""
+    trips = _trips(spark, 500)
+    odd = trips.limit(1).withColumn("duration_sec", F.lit("NaN").cast("float")).withColumn("bike", F.lit(None).cast("long"))
+    zero = trips.limit(1).withColumn("covered_distance_m", F.lit(0).cast("float"))
+    rows = trips.union(odd).union(odd).union(zero).union(zero.withColumn("covered_distance_m", -F.col("covered_distance_m")))
+    rows = rows.union(trips.where("bike = 7")).union(trips.where("bike = 7"))
+    got = quality.repeated_raw_trips(rows)
+    assert got.columns == [*TRIP_COLUMNS, "copies"]
+    assert sorted(r.copies for r in got.collect()) == [2, 2] + [3] * 10
+    assert "LeftSemi" in got._jdf.queryExecution().optimizedPlan().toString()
