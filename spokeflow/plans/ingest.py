@@ -101,9 +101,7 @@ def plan_ingest(landing: Landing) -> IngestPlan:
     encodings = checkpointed(exports.profile_csv_files(landing.files, landing.lines, small))
     header_map = checkpointed(exports.trip_header_map(landing.files, landing.lines, encodings, small))
     csv_lines = exports.csv_data_lines(landing.files, landing.lines, encodings, header_map, small)
-    parsed = csv_lines.where(~F.col("rejected")).select(
-        "file_id", "line_no", "source_file", *exports._bound_columns(F.col("values"), exports.max_positions(header_map)))
-    text_rows = parsed.unionByName(exports.read_trip_workbooks(landing.files, landing.cells, small))
+    text_rows = exports.bound_lines(csv_lines, header_map).unionByName(exports.read_trip_workbooks(landing.files, landing.cells, small))
     coerced = coercion.coerce_trip_fields(dedup.surviving_rows(text_rows, listing, small))
     return IngestPlan(small, listing, encodings, header_map, csv_lines, text_rows, coerced)
 

@@ -120,7 +120,7 @@ def decode_line(content: Column, encoding: Column, header: Column) -> Column:
     """A line's text in its file's encoding, without the trailing carriage return and,
     for a header line, without a leading byte-order mark."""
     text = F.when(encoding == UTF8, content.cast("string")).otherwise(F.decode(content, LATIN1))
-    text = F.regexp_replace(text, "\r\\z", "")
+    text = F.when(content.cast("string").endswith("\r"), F.regexp_replace(text, "\r\\z", "")).otherwise(text)
     return F.when(header, F.regexp_replace(text, "^\ufeff", "")).otherwise(text)
 
 
@@ -190,15 +190,20 @@ def unquote(field: Column) -> Column:
     ).otherwise(field)
 
 
+def field_values(fields: Column) -> Column:
+    """The values of a line's fields: unquoted, null where missing. Each field is looked at once,
+    however many columns it may be bound to."""
+    return F.transform(F.transform(fields, unquote), missing_to_null)
+
+
 def _bind(values: Column, positions: Column, k: int) -> Column:
-    """First non-missing value among the (at most ``k``) ``positions``, left to right.
-    Plain array lookups and string functions only, so the whole projection stays
-    inside whole-stage generated code."""
-    picks = [missing_to_null(unquote(F.get(values, F.get(positions, i)))) for i in range(k)]
+    """First non-missing value among the (at most ``k``) ``positions``, left to right."""
+    picks = [F.get(values, F.get(positions, i)) for i in range(k)]
     return picks[0] if k == 1 else F.coalesce(*picks)
 
 
 def _bound_columns(values: Column, k: int = 1) -> list[Column]:
+    """The 13 canonical columns from a line's ``field_values``."""
     out = []
     for c in CORE_COLUMNS:
         v = _bind(values, F.col(f"pos_{c}"), k)
@@ -211,8 +216,7 @@ def _bound_columns(values: Column, k: int = 1) -> list[Column]:
 def split_csv_line(text: Column) -> Column:
     """Fields of one CSV line as written (still quoted): split at commas outside double
     quotes. Lines without any quote (nearly all) take a plain split; only quoted lines
-    pay for the quote-aware pattern. Fields are unquoted, and missing-value tokens
-    nulled, where they are bound to columns."""
+    pay for the quote-aware pattern. ``field_values`` unquotes them."""
     return F.when(text.contains('"'), F.split(text, _CSV_SPLIT, -1)).otherwise(F.split(text, ",", -1))
 
 
@@ -248,7 +252,8 @@ def csv_data_lines(files: DataFrame, lines: DataFrame, encodings: DataFrame | No
         header_map = trip_header_map(files, lines, encodings, small)
     positions = per_file(column_positions(header_map), small)
     names = per_file(_listed_with(files, ".csv").select("file_id", base_name(F.col("path")).alias("source_file")), small)
-    data = decoded_lines(lines.where(F.col("line_no") > 0), encodings, small).where(F.col("text") != "")
+    filled = ~F.col("content").cast("string").isin("", "\r")
+    data = decoded_lines(lines.where((F.col("line_no") > 0) & filled), encodings, small)
     data = data.withColumn("values", split_csv_line(F.col("text")))
     return (
         data.join(positions, "file_id")
@@ -264,10 +269,13 @@ def parse_trip_lines(files: DataFrame, lines: DataFrame, encodings: DataFrame |
         if encodings is None:
             encodings = profile_csv_files(files, lines, small)
         header_map = trip_header_map(files, lines, encodings, small)
-    data = csv_data_lines(files, lines, encodings, header_map, small)
-    return data.where(~F.col("rejected")).select(
-        "file_id", "line_no", "source_file", *_bound_columns(F.col("values"), max_positions(header_map))
-    )
+    return bound_lines(csv_data_lines(files, lines, encodings, header_map, small), header_map)
+
+
+def bound_lines(csv_lines: DataFrame, header_map: DataFrame) -> DataFrame:
+    """The lines of ``csv_data_lines`` that are not rejected, as the 13 canonical columns."""
+    data = csv_lines.where(~F.col("rejected")).withColumn("values", field_values(F.col("values")))
+    return data.select("file_id", "line_no", "source_file", *_bound_columns(F.col("values"), max_positions(header_map)))
 
 
 # Workbooks

@@ -5,10 +5,11 @@ import os
 
 from pyspark.sql import functions as F
 
-from spokeflow.operators import flows, quality, staging
+from spokeflow.operators import coercion, flows, quality, staging
 from spokeflow.plans.maintenance import incremental_station_hourly
 from spokeflow.schemas import TRIP_COLUMNS, TRIPS_SCHEMA
 from spokeflow.session import fresh_dir
+from spokeflow.sources import exports
 from spokeflow.sources.sinks import VersionedTable
 from spokeflow.streaming.ingest import ingest_files_batch
 from tests.compare import assert_same_rows
@@ -70,3 +71,16 @@ def test_single_rows_are_not_grouped_by_all_columns(spark):
     assert got.columns == [*TRIP_COLUMNS, "copies"]
     assert sorted(r.copies for r in got.collect()) == [2, 2] + [3] * 10
     assert "LeftSemi" in got._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_each_field_and_text_is_cleaned_once(spark):
+    """Made-up lines. The code that cleans a field stands once in the plan, not once per column that may take it."""
+    rows = spark.createDataFrame(
+        [(1, 0, bytearray(b"Departure,Departure,Bike,Duration (sec.)")), (1, 1, bytearray('NA,"2024-01-05 07:42","12.0", 5 \r'.encode())),
+         (1, 2, bytearray(b"\r")), (1, 3, bytearray(b"1/5/2024 7:42,,123456789012345678901,5d"))], "file_id long, line_no long, content binary")
+    files = spark.sql("SELECT 1L AS file_id, 'trips_2024.csv' AS path")
+    parsed = exports.parse_trip_lines(files, rows, small=True)
+    typed = coercion.coerce_trip_fields(parsed)
+    found = [(r.line_no, str(r.departure), r.bike, r.duration_sec) for r in typed.orderBy("line_no").collect()]
+    assert found == [(1, "2024-01-05 07:42:00", 12, 5.0), (3, "2024-01-05 07:42:00", None, None)]
+    assert parsed._jdf.queryExecution().optimizedPlan().toString().count("StartsWith(") == 1
