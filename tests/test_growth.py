@@ -84,3 +84,5 @@ def test_each_field_and_text_is_cleaned_once(spark):
     found = [(r.line_no, str(r.departure), r.bike, r.duration_sec) for r in typed.orderBy("line_no").collect()]
     assert found == [(1, "2024-01-05 07:42:00", 12, 5.0), (3, "2024-01-05 07:42:00", None, None)]
     assert parsed._jdf.queryExecution().optimizedPlan().toString().count("StartsWith(") == 1
+    plain = coercion.coerce_trip_fields(spark.createDataFrame([], parsed.schema))
+    assert plain._jdf.queryExecution().analyzed().toString().count("(?U)") == 1
