@@ -5,9 +5,9 @@ import os
 
 from pyspark.sql import functions as F
 
-from spokeflow.operators import coercion, flows, quality, staging
+from spokeflow.operators import coercion, dedup, flows, quality, staging
 from spokeflow.plans.maintenance import incremental_station_hourly
-from spokeflow.schemas import TRIP_COLUMNS, TRIPS_SCHEMA
+from spokeflow.schemas import CORE_COLUMNS, TRIP_COLUMNS, TRIPS_SCHEMA
 from spokeflow.session import fresh_dir
 from spokeflow.sources import exports
 from spokeflow.sources.sinks import VersionedTable
@@ -86,3 +86,27 @@ def test_each_field_and_text_is_cleaned_once(spark):
     assert parsed._jdf.queryExecution().optimizedPlan().toString().count("StartsWith(") == 1
     plain = coercion.coerce_trip_fields(spark.createDataFrame([], parsed.schema))
     assert plain._jdf.queryExecution().analyzed().toString().count("(?U)") == 1
+
+
+def test_rows_are_parsed_once_and_only_changed_copies_typed(spark):
+    """Made-up trips, each exported twice; the copies of every tenth have another distance."""
+    n = F.col("id")
+    values = {"departure": (n % 100).cast("string"), "covered_distance_m": F.when((n > 99) & (n % 10 == 0), "7").otherwise("5")}
+    rows = spark.range(200).select(F.lit(1).cast("long").alias("file_id"), n.alias("line_no"), F.lit("a.csv").alias("source_file"),
+                                   *[values.get(c, F.lit("1")).alias(c) for c in CORE_COLUMNS])
+    changes = dedup.changed_copies(rows, spark.createDataFrame([(1, 1)], "file_id long, ingest_order int"))
+    assert sorted((r.line_no, r.kept_line_no, r.kept_value, r.dropped_value) for r in changes.collect()) == [
+        (i, i - 100, "5", "7") for i in range(100, 200, 10)]
+    above, below = changes._jdf.queryExecution().optimizedPlan().toString().split("Join", 1)
+    assert "(?U)" in above and "(?U)" not in below and "Range" not in below
+
+
+def test_lines_are_not_sorted_to_profile_files(spark):
+    """Made-up lines. Lines are counted by a hash aggregation, which needs no sort."""
+    lines = spark.createDataFrame([(1, 0, bytearray(b"Bike")), (1, 1, bytearray(b'"a,b",c')), (1, 2, bytearray(b"\xe9"))],
+                                  "file_id long, line_no long, content binary")
+    profile = exports.profile_csv_files(spark.sql("SELECT 1L AS file_id, 'trips_2024.csv' AS path"), lines, small=True)
+    (row,) = profile.collect()
+    assert (row.encoding, bytes(row.header_content), sorted(map(tuple, row.widths))) == ("ISO-8859-1", b"Bike", [(1, 1), (2, 1)])
+    plan = profile._jdf.queryExecution().executedPlan().toString()
+    assert not [step for step in plan.splitlines() if "SortAggregate" in step and "count(1)" in step]
